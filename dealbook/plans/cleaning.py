@@ -75,42 +75,50 @@ def _text_columns(table: str) -> dict[str, Column]:
     return {c: _corrected(table, c, _text(c)) for c in TEXT_COLUMNS[table]}
 
 
+def cleaning_expressions(table: str) -> dict[str, Column]:
+    """Cleaned value of every output column of `table`, as expressions over
+    the raw columns (headers already normalised)."""
+    cols = _text_columns(table)
+    if table == "opportunities":
+        cols["deal_stage"] = title_case(cols["deal_stage"])
+        cols["engage_date"] = parse_date(_text("engage_date"))
+        cols["close_date"] = parse_date(_text("close_date"))
+        cols["close_value"] = parse_double(_text("close_value"))
+        cols["extracted_at"] = F.col("extracted_at").cast("timestamp")
+        cols["ingested_at"] = F.col("ingested_at").cast("timestamp")
+    elif table == "accounts":
+        cols["year_established"] = parse_whole_long(_text("year_established"))
+        cols["revenue"] = parse_double(_text("revenue"))
+        cols["employees"] = parse_whole_long(_text("employees"))
+    elif table == "products":
+        cols["sales_price"] = parse_double(_text("sales_price"))
+    return {c: cols[c] for c in CLEAN_COLUMNS[table]}
+
+
+def clean_table(table: str, raw: DataFrame) -> DataFrame:
+    """One projection from a raw table to its cleaned form."""
+    exprs = cleaning_expressions(table)
+    return normalize_columns(raw).select([e.alias(c) for c, e in exprs.items()])
+
+
 def clean_opportunities(raw: DataFrame) -> DataFrame:
     """Trimmed, typed, standardised opportunity rows, one per raw row."""
-    df = normalize_columns(raw)
-    cols = _text_columns("opportunities")
-    cols["deal_stage"] = title_case(cols["deal_stage"])
-    cols["engage_date"] = parse_date(_text("engage_date")).alias("engage_date")
-    cols["close_date"] = parse_date(_text("close_date")).alias("close_date")
-    cols["close_value"] = parse_double(_text("close_value"))
-    cols["extracted_at"] = F.col("extracted_at").cast("timestamp")
-    cols["ingested_at"] = F.col("ingested_at").cast("timestamp")
-    return df.select([cols[c].alias(c) for c in CLEAN_COLUMNS["opportunities"]])
+    return clean_table("opportunities", raw)
 
 
 def clean_accounts(raw: DataFrame) -> DataFrame:
     """Account dimension with two spelling fixes and numeric typing."""
-    df = normalize_columns(raw)
-    cols = _text_columns("accounts")
-    cols["year_established"] = parse_whole_long(_text("year_established"))
-    cols["revenue"] = parse_double(_text("revenue"))
-    cols["employees"] = parse_whole_long(_text("employees"))
-    return df.select([cols[c].alias(c) for c in CLEAN_COLUMNS["accounts"]])
+    return clean_table("accounts", raw)
 
 
 def clean_products(raw: DataFrame) -> DataFrame:
     """Product dimension with a typed list price."""
-    df = normalize_columns(raw)
-    cols = _text_columns("products")
-    cols["sales_price"] = parse_double(_text("sales_price"))
-    return df.select([cols[c].alias(c) for c in CLEAN_COLUMNS["products"]])
+    return clean_table("products", raw)
 
 
 def clean_sales_teams(raw: DataFrame) -> DataFrame:
     """Sales team dimension: text stripped, null tokens turned into NULL."""
-    df = normalize_columns(raw)
-    cols = _text_columns("sales_teams")
-    return df.select([cols[c].alias(c) for c in CLEAN_COLUMNS["sales_teams"]])
+    return clean_table("sales_teams", raw)
 
 
 CLEANERS = {
