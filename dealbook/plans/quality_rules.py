@@ -83,11 +83,12 @@ FLAG_COLUMNS = [r.flag for r in OPPORTUNITY_RULES]
 
 
 def flag_opportunities(opps: DataFrame, accounts: DataFrame, products: DataFrame,
-                       sales_teams: DataFrame) -> DataFrame:
+                       sales_teams: DataFrame, count_repeats: bool = True) -> DataFrame:
     """All cleaned opportunity rows with the eleven rule flags added, each a
-    non-NULL boolean."""
+    non-NULL boolean. With `count_repeats` off (for a stream, where repeats
+    are counted in keyed state instead) the repeated-id flag r1 is omitted."""
     stage = F.col("deal_stage")
-    df = repeated_key(opps, ["opportunity_id"], "r1")
+    df = repeated_key(opps, ["opportunity_id"], "r1") if count_repeats else opps
     df = missing_parent(df, "product", products, "product", "r3")
     df = missing_parent(df, "sales_agent", sales_teams, "sales_agent", "r4")
     df = missing_parent(df, "account", accounts, "account", "r5")
