@@ -158,3 +158,90 @@ def clean_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def clean_sales_teams_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean the sales team dimension and store it."""
     return write_cleaned(spark, source_dir, "sales_teams")
+
+
+# ---------------------------------------------------------------- reference SQL
+# Independent DuckDB statements of the cleaning rules, over the raw tables
+# registered as views under their own names. Tests compare the cleaners with
+# them.
+
+_SQL_WS = (r"[\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+           r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
+_SQL_TOKENS = ", ".join("'" + t + "'" for t in (
+    "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan",
+    "#N/A", "#N/A N/A", "#NA", "<NA>", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"))
+_SQL_DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _sql_text(col: str) -> str:
+    s = f"regexp_replace(CAST({col} AS VARCHAR), '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')"
+    return f"(CASE WHEN {s} = '' OR {s} IN ({_SQL_TOKENS}) THEN NULL ELSE {s} END)"
+
+
+def _sql_double(col: str) -> str:
+    s = _sql_text(col)
+    return (f"(CASE WHEN regexp_full_match({s}, '{_SQL_DECIMAL}') AND isfinite(TRY_CAST({s} AS DOUBLE)) "
+            f"THEN TRY_CAST({s} AS DOUBLE) END)")
+
+
+def _sql_whole(col: str) -> str:
+    s = _sql_text(col)
+    d = f"TRY_CAST({s} AS DECIMAL(38,18))"
+    return (f"(CASE WHEN regexp_full_match({s}, '{_SQL_DECIMAL}') AND {d} = floor({d}) "
+            f"THEN TRY_CAST({d} AS BIGINT) END)")
+
+
+def _sql_date(col: str) -> str:
+    s = _sql_text(col)
+    return (f"(CASE WHEN regexp_full_match({s}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+            f"THEN CAST(try_strptime({s}, '%Y-%m-%d') AS DATE) END)")
+
+
+def _sql_title(expr: str) -> str:
+    return (f"array_to_string(list_transform(range(1, length({expr}) + 1), lambda i: "
+            f"CASE WHEN i = 1 OR NOT regexp_matches(substring({expr}, i - 1, 1), '\\p{{L}}') "
+            f"THEN upper(substring({expr}, i, 1)) ELSE lower(substring({expr}, i, 1)) END), '')")
+
+
+def _sql_fix(expr: str, fixes: dict[str, str]) -> str:
+    out = expr
+    for wrong, right in fixes.items():
+        out = f"(CASE WHEN {expr} = '{wrong}' THEN '{right}' ELSE {out} END)"
+    return out
+
+
+CLEAN_OPPORTUNITIES_SQL = f"""
+SELECT {_sql_text('opportunity_id')} AS opportunity_id,
+       {_sql_text('sales_agent')} AS sales_agent,
+       {_sql_fix(_sql_text('product'), {'GTXPro': 'GTX Pro'})} AS product,
+       {_sql_text('account')} AS account,
+       {_sql_title(_sql_text('deal_stage'))} AS deal_stage,
+       {_sql_date('engage_date')} AS engage_date,
+       {_sql_date('close_date')} AS close_date,
+       {_sql_double('close_value')} AS close_value,
+       extracted_at, ingested_at
+FROM opportunities
+"""
+
+CLEAN_ACCOUNTS_SQL = f"""
+SELECT {_sql_text('account')} AS account,
+       {_sql_fix(_sql_text('sector'), {'technolgy': 'technology'})} AS sector,
+       {_sql_whole('year_established')} AS year_established,
+       {_sql_double('revenue')} AS revenue,
+       {_sql_whole('employees')} AS employees,
+       {_sql_fix(_sql_text('office_location'), {'Philipines': 'Philippines'})} AS office_location,
+       {_sql_text('subsidiary_of')} AS subsidiary_of
+FROM accounts
+"""
+
+CLEAN_PRODUCTS_SQL = f"""
+SELECT {_sql_text('product')} AS product, {_sql_text('series')} AS series,
+       {_sql_double('sales_price')} AS sales_price
+FROM products
+"""
+
+CLEAN_SALES_TEAMS_SQL = f"""
+SELECT {_sql_text('sales_agent')} AS sales_agent, {_sql_text('manager')} AS manager,
+       {_sql_text('regional_office')} AS regional_office
+FROM sales_teams
+"""

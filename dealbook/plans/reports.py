@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 
 from dealbook.functions.numeric import money_round, money_sum, ratio_half_up
 from dealbook.operators.joins import left_join_dimension
-from dealbook.plans.cleaning import cleaned
-from dealbook.plans.snapshot import current
+from dealbook.plans.cleaning import (
+    CLEAN_ACCOUNTS_SQL,
+    CLEAN_PRODUCTS_SQL,
+    CLEAN_SALES_TEAMS_SQL,
+    cleaned,
+)
+from dealbook.plans.snapshot import CURRENT_OPPORTUNITIES_SQL, current
 
 ENRICHED_COLUMNS = [
     "opportunity_id", "sales_agent", "manager", "regional_office", "product", "series",
@@ -279,3 +284,61 @@ def sector_series_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame
 def top_accounts_by_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top ten accounts by closed-won revenue."""
     return top_accounts_by_revenue(current(spark, source_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Independent DuckDB statements of the enriched view and the KPI reports over
+# the raw tables registered under their own names. Ratios are rounded half up
+# in integer arithmetic; money is summed as DECIMAL(38,10).
+
+ENRICHED_OPPORTUNITIES_SQL = f"""
+SELECT c.opportunity_id, c.sales_agent, t.manager, t.regional_office, c.product, p.series,
+       p.sales_price, c.account, a.sector, a.revenue AS account_revenue,
+       a.employees AS account_employees, a.office_location, c.deal_stage, c.engage_date,
+       c.close_date, c.close_value,
+       CAST(CASE WHEN c.deal_stage = 'Won' THEN 1 ELSE 0 END AS INTEGER) AS is_won,
+       CAST(CASE WHEN c.deal_stage = 'Lost' THEN 1 ELSE 0 END AS INTEGER) AS is_lost,
+       CAST(CASE WHEN c.deal_stage IN ('Prospecting', 'Engaging') THEN 1 ELSE 0 END AS INTEGER) AS is_open,
+       CAST(CASE WHEN c.account IS NULL THEN 1 ELSE 0 END AS INTEGER) AS is_missing_account,
+       CAST(datediff('day', c.engage_date, c.close_date) AS INTEGER) AS days_to_close,
+       COALESCE(c.close_value, p.sales_price) AS estimated_opportunity_value
+FROM ({CURRENT_OPPORTUNITIES_SQL}) AS c
+LEFT JOIN ({CLEAN_SALES_TEAMS_SQL}) AS t ON c.sales_agent = t.sales_agent
+LEFT JOIN ({CLEAN_PRODUCTS_SQL}) AS p ON c.product = p.product
+LEFT JOIN ({CLEAN_ACCOUNTS_SQL}) AS a ON c.account = a.account
+"""
+
+
+def _sql_ratio(num: str, den: str, scale: int) -> str:
+    return (f"(CASE WHEN ({den}) > 0 THEN sign({num}) * "
+            f"CAST((2 * abs({num}) * {scale} + ({den})) // (2 * ({den})) AS DOUBLE) / {scale}.0 END)")
+
+
+_SQL_WON, _SQL_LOST = "SUM(is_won)", "SUM(is_lost)"
+_SQL_MEASURES = {
+    "total_opportunities": "CAST(COUNT(*) AS BIGINT)",
+    "won_opportunities": f"CAST({_SQL_WON} AS BIGINT)",
+    "lost_opportunities": f"CAST({_SQL_LOST} AS BIGINT)",
+    "open_opportunities": "CAST(SUM(is_open) AS BIGINT)",
+    "closed_won_revenue": "CAST(round(SUM(CASE WHEN is_won = 1 THEN CAST(close_value AS DECIMAL(38,10)) "
+                          "ELSE 0 END), 2) AS DOUBLE)",
+    "estimated_open_pipeline_value": "CAST(round(SUM(CASE WHEN is_open = 1 THEN "
+                                     "CAST(estimated_opportunity_value AS DECIMAL(38,10)) ELSE 0 END), 2) AS DOUBLE)",
+    "win_rate": _sql_ratio(_SQL_WON, f"{_SQL_WON} + {_SQL_LOST}", 10000),
+    "avg_days_to_close": _sql_ratio("SUM(CASE WHEN is_won + is_lost > 0 THEN days_to_close END)",
+                                    "COUNT(CASE WHEN is_won + is_lost > 0 THEN days_to_close END)", 100),
+    "opportunities_missing_account": "CAST(SUM(is_missing_account) AS BIGINT)",
+}
+
+
+def _sql_report(keys: list[str], measures: list[str]) -> str:
+    cols = ", ".join(keys + [f"{_SQL_MEASURES[m]} AS {m}" for m in measures])
+    group = f" GROUP BY {', '.join(keys)}" if keys else ""
+    return f"SELECT {cols} FROM ({ENRICHED_OPPORTUNITIES_SQL}) AS e{group}"
+
+
+EXECUTIVE_SUMMARY_SQL = _sql_report([], EXECUTIVE)
+SALES_PERFORMANCE_SQL = _sql_report(["sales_agent", "manager", "regional_office"], SEVEN)
+PRODUCT_PERFORMANCE_SQL = _sql_report(["product", "series"], SEVEN)
+MANAGER_PERFORMANCE_SQL = _sql_report(["manager", "regional_office"], SEVEN)
+ACCOUNT_PERFORMANCE_SQL = _sql_report(["account", "sector"], SEVEN)

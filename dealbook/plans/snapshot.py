@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealbook.operators.latest import latest_per_key, version_history
-from dealbook.plans.cleaning import cleaned
+from dealbook.plans.cleaning import CLEAN_OPPORTUNITIES_SQL, cleaned
 from dealbook.sources.store import job_dir, write_table
 
 HISTORY_COLUMNS = ["deal_stage", "sales_agent", "account", "close_value"]
@@ -63,3 +63,10 @@ def stage_transitions(history: DataFrame) -> DataFrame:
 def stage_transitions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage-to-stage transition counts over the export history."""
     return stage_transitions(stage_history(cleaned(spark, source_dir, "opportunities")))
+
+
+# Reference DuckDB statement of the current snapshot, for tests.
+CURRENT_OPPORTUNITIES_SQL = f"""
+SELECT * FROM ({CLEAN_OPPORTUNITIES_SQL}) AS cleaned
+QUALIFY row_number() OVER (PARTITION BY opportunity_id ORDER BY extracted_at DESC, ingested_at) = 1
+"""
