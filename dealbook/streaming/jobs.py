@@ -19,11 +19,9 @@ from __future__ import annotations
 import json
 from decimal import Decimal
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dealbook.functions.dates import hours_between, utc_date
 from dealbook.functions.numeric import money_round, ratio_half_up
@@ -220,68 +218,62 @@ def streaming_daily_extract_counts_job(spark: SparkSession, source_dir: str) ->
 
 # ------------------------------------------------------------ quality counts
 
-_RULE_COUNT_SCHEMA = T.StructType([T.StructField("rule_id", T.StringType()),
-                                   T.StructField("failed_count", T.LongType())])
-_DELTA_FIELDS = ["r1"] + FLAG_COLUMNS[1:]
-_DELTA_SCHEMA = T.StructType([T.StructField(f, T.LongType()) for f in _DELTA_FIELDS])
-_STATE_SCHEMA = T.StructType([T.StructField("rows", T.LongType())])
+_ID_COUNT_SCHEMA = T.StructType([T.StructField("opportunity_id", T.StringType()),
+                                 T.StructField("rows", T.LongType())])
 
 
-def _repeat_contribution(n: int) -> int:
+def _repeat_contribution(n: Column) -> Column:
     """Rows an id with n copies adds to the repeated-id rule: all copies once
     it repeats, none before."""
-    return n if n > 1 else 0
-
-
-def _count_per_id(key, batches, state: GroupState):
-    """Per opportunity id: update its row count and emit the change in
-    repeated-id failures plus this batch's other rule failures."""
-    total = {f: 0 for f in FLAG_COLUMNS[1:]}
-    rows = 0
-    for pdf in batches:
-        rows += len(pdf)
-        for f in total:
-            total[f] += int(pdf[f].sum())
-    before = state.get[0] if state.exists else 0
-    after = before + rows
-    state.update((after,))
-    out = {"r1": [_repeat_contribution(after) - _repeat_contribution(before)]}
-    out.update({f: [v] for f, v in total.items()})
-    yield pd.DataFrame(out)
+    return F.when(n > 1, n).otherwise(F.lit(0))
 
 
-def streaming_quality_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Opportunity rule failures, maintained as rows stream in. Rules R2-R11
-    are per-row flags against the static cleaned dimensions; R1 keeps a
-    per-id row count in the state store and emits only its change."""
-    root = job_dir(spark, source_dir, "streaming/quality_counts")
-    acc, prod, team = (cleaned(spark, source_dir, t) for t in ("accounts", "products", "sales_teams"))
-    rows = clean_opportunities(opportunity_stream(spark, source_dir))
-    flagged = flag_opportunities(rows, acc, prod, team, count_repeats=False)
-    per_id = (flagged.select("opportunity_id", *[F.col(f).cast("long").alias(f) for f in FLAG_COLUMNS[1:]])
-              .groupBy("opportunity_id")
-              .applyInPandasWithState(_count_per_id, _DELTA_SCHEMA, _STATE_SCHEMA, "update",
-                                      GroupStateTimeout.NoTimeout))
-    store = VersionedTable(spark, f"{root}/counts", _RULE_COUNT_SCHEMA)
-    rule_ids = [r.rule_id for r in OPPORTUNITY_RULES]
+def maintain_quality_counts(stream: DataFrame, dims: dict[str, DataFrame],
+                            store: VersionedTable, checkpoint: str) -> None:
+    """Keep per-id row counts (for the repeated-id rule) and the running
+    failure count of every opportunity rule. Each micro-batch is reduced to
+    one row per id before it meets the stored counts, and only the change in
+    each rule's count is added, all in JVM-side aggregates."""
+    others = FLAG_COLUMNS[1:]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if store.is_committed(batch_id):
             return
-        delta = batch.agg(*[F.coalesce(F.sum(f), F.lit(0)).alias(f) for f in _DELTA_FIELDS])
-        stacked = delta.select(F.inline(F.array(*[
-            F.struct(F.lit(r).alias("rule_id"), F.col(f).cast("bigint").alias("_d"))
-            for r, f in zip(rule_ids, _DELTA_FIELDS)])))
-        base = spark.createDataFrame([(r, 0) for r in rule_ids], _RULE_COUNT_SCHEMA)
-        prior = base.join(store.current().withColumnRenamed("failed_count", "_p"), "rule_id", "left")
-        new = (prior.join(stacked, "rule_id")
-               .select("rule_id", (F.coalesce("_p", F.lit(0)) + F.col("_d")).cast("bigint").alias("failed_count")))
-        store.commit(new, batch_id, str(batch_id))
-
-    run_until_caught_up(per_id.writeStream.outputMode("update").foreachBatch(apply), f"{root}/checkpoint")
-    base = spark.createDataFrame([(r, 0) for r in rule_ids], _RULE_COUNT_SCHEMA)
-    return (base.join(store.current().withColumnRenamed("failed_count", "_c"), "rule_id", "left")
-            .select("rule_id", F.coalesce("_c", F.lit(0)).cast("bigint").alias("failed_count")))
+        last = store.last_commit()
+        acc = json.loads(last.progress) if last and last.progress else {}
+        flagged = flag_opportunities(batch, dims["accounts"], dims["products"], dims["sales_teams"],
+                                     count_repeats=False)
+        per_id = flagged.groupBy("opportunity_id").agg(
+            F.count(F.lit(1)).alias("_b"), *[F.count_if(F.col(f)).alias(f) for f in others])
+        old = store.current()
+        joined = (per_id.join(old, "opportunity_id", "left")
+                  .withColumn("_old", F.coalesce("rows", F.lit(0)))
+                  .withColumn("_new", F.col("_old") + F.col("_b")))
+        delta = joined.agg(
+            F.coalesce(F.sum(_repeat_contribution(F.col("_new")) - _repeat_contribution(F.col("_old"))),
+                       F.lit(0)).alias("r1"),
+            *[F.coalesce(F.sum(f), F.lit(0)).alias(f) for f in others]).first()
+        totals = {f: int(acc.get(f, 0)) + int(delta[f]) for f in FLAG_COLUMNS}
+        counts = (old.join(per_id.select("opportunity_id"), "opportunity_id", "left_anti")
+                  .unionByName(joined.select("opportunity_id", F.col("_new").cast("long").alias("rows"))))
+        store.commit(counts, batch_id, json.dumps(totals))
+
+    rows = clean_opportunities(stream)
+    run_until_caught_up(rows.writeStream.foreachBatch(apply), checkpoint)
+
+
+def streaming_quality_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Opportunity rule failures, maintained as rows stream in: R2-R11 are
+    per-row flags against the static cleaned dimensions; R1 uses the stored
+    per-id row counts."""
+    root = job_dir(spark, source_dir, "streaming/quality_counts")
+    dims = {t: cleaned(spark, source_dir, t) for t in ("accounts", "products", "sales_teams")}
+    store = VersionedTable(spark, f"{root}/id_counts", _ID_COUNT_SCHEMA)
+    maintain_quality_counts(opportunity_stream(spark, source_dir), dims, store, f"{root}/checkpoint")
+    last = store.last_commit()
+    totals = json.loads(last.progress) if last and last.progress else {}
+    rows = [(r.rule_id, int(totals.get(r.flag, 0))) for r in OPPORTUNITY_RULES]
+    return spark.createDataFrame(rows, "rule_id string, failed_count bigint")
 
 
 # ------------------------------------------------------------ late rows
