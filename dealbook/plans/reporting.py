@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealbook.plans import quality_rules, reports
@@ -79,11 +79,9 @@ def _ensure_database(spark: SparkSession, location: str, database: str) -> None:
 
 def store_table(spark: SparkSession, df: DataFrame, database: str, name: str, path: str) -> int:
     """Replace a named table with exactly these rows; return rows stored."""
-    obs = Observation(f"store_{name}")
-    (df.observe(obs, F.count(F.lit(1)).alias("rows"))
-       .write.mode("overwrite").option("path", path).format("parquet")
-       .saveAsTable(f"{database}.{name}"))
-    return int(obs.get["rows"])
+    df.write.mode("overwrite").option("path", path).format("parquet").saveAsTable(f"{database}.{name}")
+    # Parquet row counts come from the file footers, without a scan.
+    return spark.table(f"{database}.{name}").count()
 
 
 def reporting_inputs(spark: SparkSession, source_dir: str, work: str) -> dict[str, DataFrame]:

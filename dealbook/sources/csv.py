@@ -14,8 +14,7 @@ export's many part files keep the read parallel).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -54,14 +53,11 @@ READ_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
     """Write `df` as headed CSV, replacing earlier output, and return the
-    number of data rows written (observed during the write, no second pass).
+    number of data rows written, counted from the files themselves.
     `single_file` coalesces to one part file, for small reports only."""
-    obs = Observation("csv_rows")
-    out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if single_file:
-        out = out.coalesce(1)
+    out = df.coalesce(1) if single_file else df
     out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
-    return int(obs.get["rows"])
+    return read_csv(df.sparkSession, path, df.schema).count()
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType,
