@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealbook.functions.text import fold_name
-from dealbook.plans.cleaning import cleaned
+from dealbook.plans.cleaning import (
+    CLEAN_ACCOUNTS_SQL,
+    CLEAN_OPPORTUNITIES_SQL,
+    CLEAN_PRODUCTS_SQL,
+    CLEAN_SALES_TEAMS_SQL,
+    cleaned,
+)
 from dealbook.plans.snapshot import current
 
 # Fact column -> (dimension table, dimension key column).
@@ -127,3 +133,27 @@ def team_structure_summary(roster: DataFrame) -> DataFrame:
 
 def team_structure_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return team_structure_summary(cleaned(spark, source_dir, "sales_teams"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Independent DuckDB statements over the raw tables, for tests.
+
+ORPHAN_KEYS_SQL = f"""
+WITH o AS ({CLEAN_OPPORTUNITIES_SQL}),
+f AS (SELECT 'product' AS key_column, product AS key_value FROM o
+      UNION ALL SELECT 'sales_agent', sales_agent FROM o
+      UNION ALL SELECT 'account', account FROM o),
+d AS (SELECT 'product' AS key_column, product AS key_value FROM ({CLEAN_PRODUCTS_SQL}) AS p
+      UNION ALL SELECT 'sales_agent', sales_agent FROM ({CLEAN_SALES_TEAMS_SQL}) AS t
+      UNION ALL SELECT 'account', account FROM ({CLEAN_ACCOUNTS_SQL}) AS a)
+SELECT key_column, key_value, CAST(COUNT(*) AS BIGINT) AS opportunity_rows
+FROM f WHERE key_value IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM d WHERE d.key_column = f.key_column AND d.key_value = f.key_value)
+GROUP BY key_column, key_value
+"""
+
+TEAM_STRUCTURE_SUMMARY_SQL = f"""
+SELECT regional_office, CAST(COUNT(DISTINCT manager) AS BIGINT) AS managers,
+       CAST(COUNT(DISTINCT sales_agent) AS BIGINT) AS agents, CAST(COUNT(*) AS BIGINT) AS roster_rows
+FROM ({CLEAN_SALES_TEAMS_SQL}) AS t GROUP BY regional_office
+"""

@@ -18,6 +18,7 @@ from dealbook.functions.text import is_null_token, normalize_header, strip_ws
 from dealbook.operators.profile import distinct_values, profile_tables
 from dealbook.plans.cleaning import (
     CLEAN_COLUMNS,
+    CLEAN_OPPORTUNITIES_SQL,
     TEXT_COLUMNS,
     cleaned,
     cleaning_expressions,
@@ -218,3 +219,30 @@ def late_row_report(raw_opps: DataFrame) -> DataFrame:
 def late_row_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_row_report(read_raw(spark, source_dir, "opportunities"))
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# Independent DuckDB statements over the raw tables registered under their
+# own names, for tests.
+
+DEAL_STAGE_VALUES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY deal_stage) AS INTEGER) AS position, deal_stage,
+       CAST(row_count AS BIGINT) AS row_count
+FROM (SELECT deal_stage, COUNT(*) AS row_count FROM ({CLEAN_OPPORTUNITIES_SQL}) AS o
+      WHERE deal_stage IS NOT NULL GROUP BY deal_stage) AS s
+"""
+
+MISSING_CLOSE_BY_STAGE_SQL = f"""
+SELECT deal_stage, CAST(COUNT(*) AS BIGINT) AS row_count,
+       CAST(COUNT(*) FILTER (WHERE close_date IS NULL) AS BIGINT) AS missing_close_date,
+       CAST(COUNT(*) FILTER (WHERE close_value IS NULL) AS BIGINT) AS missing_close_value
+FROM ({CLEAN_OPPORTUNITIES_SQL}) AS o WHERE deal_stage IS NOT NULL GROUP BY deal_stage
+"""
+
+LATE_ROW_REPORT_SQL = """
+SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS ingest_day, CAST(COUNT(*) AS BIGINT) AS rows,
+       CAST(COUNT(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(extracted_at) > 86400000000) AS BIGINT)
+           AS late_rows,
+       MAX((epoch_us(ingested_at) - epoch_us(extracted_at)) / 3600000000.0) AS max_delay_hours
+FROM opportunities GROUP BY 1
+"""

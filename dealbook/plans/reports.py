@@ -342,3 +342,25 @@ SALES_PERFORMANCE_SQL = _sql_report(["sales_agent", "manager", "regional_office"
 PRODUCT_PERFORMANCE_SQL = _sql_report(["product", "series"], SEVEN)
 MANAGER_PERFORMANCE_SQL = _sql_report(["manager", "regional_office"], SEVEN)
 ACCOUNT_PERFORMANCE_SQL = _sql_report(["account", "sector"], SEVEN)
+REGIONAL_PERFORMANCE_SQL = _sql_report(
+    ["regional_office"],
+    ["total_opportunities", "won_opportunities", "lost_opportunities", "open_opportunities",
+     "closed_won_revenue", "estimated_open_pipeline_value", "win_rate", "avg_days_to_close"])
+SECTOR_PERFORMANCE_SQL = (
+    "SELECT sector, CAST(COUNT(DISTINCT account) AS BIGINT) AS accounts, "
+    + ", ".join(f"{_SQL_MEASURES[m]} AS {m}" for m in SEVEN)
+    + f" FROM ({ENRICHED_OPPORTUNITIES_SQL}) AS e GROUP BY sector")
+SECTOR_SERIES_REVENUE_SQL = f"""
+SELECT sector, series, CAST(COUNT(*) AS BIGINT) AS won_opportunities,
+       CAST(round(SUM(CAST(close_value AS DECIMAL(38,10))), 2) AS DOUBLE) AS closed_won_revenue
+FROM ({ENRICHED_OPPORTUNITIES_SQL}) AS e WHERE is_won = 1 GROUP BY sector, series
+"""
+TOP_ACCOUNTS_BY_REVENUE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY rev DESC, account) AS INTEGER) AS rank, account,
+       CAST(round(rev, 2) AS DOUBLE) AS closed_won_revenue, won_opportunities
+FROM (SELECT account,
+             COALESCE(SUM(CASE WHEN deal_stage = 'Won' THEN CAST(close_value AS DECIMAL(38,10)) END), 0) AS rev,
+             CAST(COUNT(CASE WHEN deal_stage = 'Won' THEN 1 END) AS BIGINT) AS won_opportunities
+      FROM ({CURRENT_OPPORTUNITIES_SQL}) AS c WHERE account IS NOT NULL GROUP BY account) AS a
+ORDER BY rev DESC, account LIMIT 10
+"""

@@ -17,14 +17,20 @@ from dealbook.functions.dates import month_start, quarter_start, utc_date
 from dealbook.functions.numeric import money_round, money_sum, ratio_half_up
 from dealbook.plans.cleaning import cleaned
 from dealbook.plans.reports import enriched, sales_performance
-from dealbook.plans.snapshot import current, stage_history
+from dealbook.plans.snapshot import CURRENT_OPPORTUNITIES_SQL, current, stage_history
 
-WON = F.col("deal_stage") == "Won"
-LOST = F.col("deal_stage") == "Lost"
+
+
+def _won():
+    return F.col("deal_stage") == "Won"
+
+
+def _lost():
+    return F.col("deal_stage") == "Lost"
 
 
 def _closed_with_dates(snapshot: DataFrame) -> DataFrame:
-    return (snapshot.where((WON | LOST) & F.col("engage_date").isNotNull() & F.col("close_date").isNotNull())
+    return (snapshot.where((_won() | _lost()) & F.col("engage_date").isNotNull() & F.col("close_date").isNotNull())
                     .withColumn("days", F.datediff("close_date", "engage_date")))
 
 
@@ -41,7 +47,7 @@ def stalled_open_deals(snapshot: DataFrame, as_of_date: str = "2026-06-30",
 
 
 def monthly_closed_won_revenue(snapshot: DataFrame) -> DataFrame:
-    return (snapshot.where(WON & F.col("close_date").isNotNull())
+    return (snapshot.where(_won() & F.col("close_date").isNotNull())
             .groupBy(month_start(F.col("close_date")).alias("close_month"))
             .agg(F.count(F.lit(1)).alias("won_opportunities"),
                  money_round(money_sum(F.col("close_value"))).alias("closed_won_revenue")))
@@ -80,7 +86,7 @@ def agent_rank_in_office(perf: DataFrame) -> DataFrame:
 def running_revenue_by_agent(snapshot: DataFrame) -> DataFrame:
     """Daily closed-won revenue per agent and its running total. The window
     runs over one row per agent and day, partitioned by agent."""
-    daily = (snapshot.where(WON & F.col("close_date").isNotNull() & F.col("close_value").isNotNull())
+    daily = (snapshot.where(_won() & F.col("close_date").isNotNull() & F.col("close_value").isNotNull())
              .groupBy("sales_agent", "close_date")
              .agg(money_sum(F.col("close_value")).alias("_day")))
     w = (Window.partitionBy("sales_agent").orderBy("close_date")
@@ -94,7 +100,7 @@ def rolling_won_revenue_30d(snapshot: DataFrame) -> DataFrame:
     """Trailing 30-day won deals and revenue for each day with a won close.
     Rows are first reduced to one per calendar day, so the window holds one
     row per day of the calendar, whatever the data volume."""
-    daily = (snapshot.where(WON & F.col("close_date").isNotNull() & F.col("close_value").isNotNull())
+    daily = (snapshot.where(_won() & F.col("close_date").isNotNull() & F.col("close_value").isNotNull())
              .groupBy("close_date")
              .agg(F.count(F.lit(1)).alias("_n"), money_sum(F.col("close_value")).alias("_rev"))
              .withColumn("_day", F.unix_date("close_date")))
@@ -108,7 +114,7 @@ def days_to_close_distribution(snapshot: DataFrame) -> DataFrame:
     closed = _closed_with_dates(snapshot)
     bucket = (F.floor(F.col("days") / 7) * 7).cast("int")
     return (closed.groupBy(bucket.alias("bucket_start"))
-            .agg(F.count(F.lit(1)).alias("deals"), F.count_if(WON).alias("won_deals")))
+            .agg(F.count(F.lit(1)).alias("deals"), F.count_if(_won()).alias("won_deals")))
 
 
 def median_days_to_close_by_product(snapshot: DataFrame) -> DataFrame:
@@ -123,8 +129,8 @@ def median_days_to_close_by_product(snapshot: DataFrame) -> DataFrame:
 def account_first_win(snapshot: DataFrame) -> DataFrame:
     per_account = (snapshot.where(F.col("account").isNotNull()).groupBy("account")
                    .agg(F.min("engage_date").alias("first_engage_date"),
-                        F.min(F.when(WON, F.col("close_date"))).alias("first_won_date"),
-                        F.count_if(WON).alias("won_opportunities")))
+                        F.min(F.when(_won(), F.col("close_date"))).alias("first_won_date"),
+                        F.count_if(_won()).alias("won_opportunities")))
     return per_account.select(
         "account", "first_engage_date", "first_won_date",
         F.datediff("first_won_date", "first_engage_date").cast("int").alias("days_to_first_win"),
@@ -212,3 +218,54 @@ def account_first_win_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def month_end_open_book_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return month_end_open_book(stage_history(cleaned(spark, source_dir, "opportunities")))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Independent DuckDB statements over the raw tables, for tests.
+
+_SQL_CLOSED = (f"SELECT *, datediff('day', engage_date, close_date) AS days FROM ({CURRENT_OPPORTUNITIES_SQL}) AS c "
+               "WHERE deal_stage IN ('Won', 'Lost') AND engage_date IS NOT NULL AND close_date IS NOT NULL")
+
+MONTHLY_CLOSED_WON_REVENUE_SQL = f"""
+SELECT CAST(date_trunc('month', close_date) AS DATE) AS close_month, CAST(COUNT(*) AS BIGINT) AS won_opportunities,
+       CAST(round(SUM(CAST(close_value AS DECIMAL(38,10))), 2) AS DOUBLE) AS closed_won_revenue
+FROM ({CURRENT_OPPORTUNITIES_SQL}) AS c WHERE deal_stage = 'Won' AND close_date IS NOT NULL GROUP BY 1
+"""
+
+DAYS_TO_CLOSE_DISTRIBUTION_SQL = f"""
+SELECT CAST(7 * floor(days / 7) AS INTEGER) AS bucket_start, CAST(COUNT(*) AS BIGINT) AS deals,
+       CAST(COUNT(*) FILTER (WHERE deal_stage = 'Won') AS BIGINT) AS won_deals
+FROM ({_SQL_CLOSED}) AS k GROUP BY 1
+"""
+
+MEDIAN_DAYS_TO_CLOSE_BY_PRODUCT_SQL = f"""
+SELECT product, CAST(COUNT(*) AS BIGINT) AS closed_deals, CAST(median(days) AS DOUBLE) AS median_days
+FROM ({_SQL_CLOSED}) AS k GROUP BY product
+"""
+
+STALLED_OPEN_DEALS_SQL = f"""
+SELECT opportunity_id, sales_agent, account, product, engage_date,
+       CAST(datediff('day', engage_date, DATE '2026-06-30') AS INTEGER) AS days_open
+FROM ({CURRENT_OPPORTUNITIES_SQL}) AS c
+WHERE deal_stage = 'Engaging' AND engage_date IS NOT NULL AND engage_date <= DATE '2026-06-30'
+  AND datediff('day', engage_date, DATE '2026-06-30') > 365
+"""
+
+ACCOUNT_FIRST_WIN_SQL = f"""
+SELECT account, MIN(engage_date) AS first_engage_date,
+       MIN(CASE WHEN deal_stage = 'Won' THEN close_date END) AS first_won_date,
+       CAST(datediff('day', MIN(engage_date), MIN(CASE WHEN deal_stage = 'Won' THEN close_date END)) AS INTEGER)
+           AS days_to_first_win,
+       CAST(COUNT(*) FILTER (WHERE deal_stage = 'Won') AS BIGINT) AS won_opportunities
+FROM ({CURRENT_OPPORTUNITIES_SQL}) AS c WHERE account IS NOT NULL GROUP BY account
+"""
+
+ENGAGE_COHORT_CONVERSION_SQL = f"""
+SELECT CAST(date_trunc('month', engage_date) AS DATE) AS engage_month, CAST(COUNT(*) AS BIGINT) AS opportunities,
+       CAST(COUNT(*) FILTER (WHERE deal_stage = 'Won') AS BIGINT) AS won,
+       CAST(COUNT(*) FILTER (WHERE deal_stage = 'Lost') AS BIGINT) AS lost,
+       CAST(COUNT(*) FILTER (WHERE deal_stage IN ('Prospecting', 'Engaging')) AS BIGINT) AS still_open,
+       CAST((2 * COUNT(*) FILTER (WHERE deal_stage = 'Won') * 10000 + COUNT(*)) // (2 * COUNT(*)) AS DOUBLE)
+           / 10000.0 AS conversion_rate
+FROM ({CURRENT_OPPORTUNITIES_SQL}) AS c WHERE engage_date IS NOT NULL GROUP BY 1
+"""
