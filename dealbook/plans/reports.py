@@ -224,6 +224,41 @@ def top_accounts_by_revenue(snapshot: DataFrame, n: int = 10) -> DataFrame:
                       "won_opportunities")
 
 
+RECONCILED = ["total_opportunities", "won_opportunities", "lost_opportunities",
+              "open_opportunities", "closed_won_revenue"]
+
+
+def report_reconciliation(executive: DataFrame, agents: DataFrame, products: DataFrame) -> DataFrame:
+    """Whether the agent and product reports add up to the executive summary,
+    per measure. The three reports are stacked in long form and reduced in
+    one aggregate; revenue may differ by half a cent per report row."""
+    def long_form(df: DataFrame, source: str) -> DataFrame:
+        cells = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
+                          for m in RECONCILED])
+        return df.select(F.lit(source).alias("source"), F.inline(cells))
+
+    stacked = (long_form(executive, "executive").unionByName(long_form(agents, "agent"))
+               .unionByName(long_form(products, "product")))
+    src = F.col("source")
+    per_measure = stacked.groupBy("measure").agg(
+        F.max(F.when(src == "executive", F.col("value"))).alias("executive_value"),
+        F.sum(F.when(src == "agent", F.coalesce("value", F.lit(0.0)))).alias("agent_sum"),
+        F.sum(F.when(src == "product", F.coalesce("value", F.lit(0.0)))).alias("product_sum"),
+        F.count_if(src == "agent").alias("_agent_rows"),
+        F.count_if(src == "product").alias("_product_rows"))
+    expected = F.coalesce("executive_value", F.lit(0.0))
+    agent_sum = F.coalesce("agent_sum", F.lit(0.0))
+    product_sum = F.coalesce("product_sum", F.lit(0.0))
+    is_money = F.col("measure") == "closed_won_revenue"
+    agrees = F.when(
+        is_money,
+        (F.abs(agent_sum - expected) <= F.col("_agent_rows") * 0.005)
+        & (F.abs(product_sum - expected) <= F.col("_product_rows") * 0.005),
+    ).otherwise((agent_sum == expected) & (product_sum == expected))
+    return per_measure.select("measure", "executive_value", agent_sum.alias("agent_sum"),
+                              product_sum.alias("product_sum"), agrees.alias("agrees"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def executive_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -281,6 +316,12 @@ def sector_series_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame
     return sector_series_revenue(enriched(spark, source_dir))
 
 
+def report_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check that agent and product reports add up to the executive summary."""
+    enr = enriched(spark, source_dir)
+    return report_reconciliation(executive_summary(enr), sales_performance(enr), product_performance(enr))
+
+
 def top_accounts_by_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top ten accounts by closed-won revenue."""
     return top_accounts_by_revenue(current(spark, source_dir))
