@@ -47,9 +47,22 @@ def default_manifest(source_dir: str, names: Iterable[str] = RAW_TABLES) -> dict
     return {n: table_path(source_dir, n) for n in names}
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has task
+    slots (a table written as one large row group reads as one task) so the
+    row-wise work after it runs in parallel. Large tables already arrive in
+    many splits and pass through untouched, with no shuffle added."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(source_dir, name))
+    """Read one raw table with its declared schema. The fact table is spread
+    over the available task slots when its files give too few splits."""
+    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(source_dir, name))
+    return spread_small_scan(df) if name == "opportunities" else df
 
 
 def read_stored(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
