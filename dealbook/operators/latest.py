@@ -32,16 +32,16 @@ def version_history(df: DataFrame, key: str, version_col: str,
     """One row per key and distinct version: version (1 = oldest), valid_from,
     valid_to (the next version's start, NULL for the last) and is_current,
     plus the version's `keep` columns. Exact repeats count once."""
-    # One shuffle: sort each key's rows by version once, drop consecutive
-    # repeats of a version, then number the versions and link each to the next
-    # over the same ordering (the second window reuses the partitioning).
+    # Exact repeats are collapsed first by a grouping on (key, version), which
+    # combines copies inside each map task, so even one row copied a million
+    # times reaches the shuffle as one row per task. The window then numbers
+    # each key's versions and links each to the next.
     w = Window.partitionBy(key).orderBy(version_col)
     one_per_version = (
         df.select(key, version_col, *keep)
           .where(F.col(version_col).isNotNull())
-          .withColumn("_prev", F.lag(version_col).over(w))
-          .where(F.col("_prev").isNull() | (F.col("_prev") != F.col(version_col)))
-          .drop("_prev")
+          .groupBy(key, version_col)
+          .agg(*[F.first(c).alias(c) for c in keep])
     )
     return (one_per_version
             .withColumn("version", F.row_number().over(w).cast("int"))
