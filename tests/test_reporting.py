@@ -82,3 +82,33 @@ def test_raw_to_reports_end_to_end_and_rerun(spark, sf001, tmp_path):
     assert second == first
     parts = os.listdir(f"{work}/exports/vw_executive_summary")
     assert len([p for p in parts if p.endswith(".csv")]) == 1
+
+
+def test_csv_exports_stage_into_a_source_folder(spark, tmp_path):
+    import datetime as dt
+
+    from dealbook.sources.exports import stage_csv_exports
+
+    # Made-up CSV exports for the test: CRLF endings, padded headers, doubled
+    # quotes, a dictionary with its own header spelling, no export timestamps.
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    (raw / "sales_pipeline.csv").write_bytes(
+        b"opportunity_id,sales_agent,product,account,deal_stage,engage_date,close_date,close_value\r\n"
+        b"X1,Ann Bee,GTXPro,Acme,won,2017-3-1,2017-03-05,1054\r\n"
+        b"X2,Ann Bee,GTX Basic,,Engaging,2017-02-30,,\r\n")
+    (raw / "accounts.csv").write_bytes(
+        b" Account ,sector,year_established,revenue,employees,office_location,subsidiary_of\r\n"
+        b"Acme,technolgy,1996,1100.04,2822,Philipines,\r\n")
+    (raw / "products.csv").write_bytes(b"product,series,sales_price\r\nGTX Pro,GTX,4821\r\n")
+    (raw / "sales_teams.csv").write_bytes(b"sales_agent,manager,regional_office\r\nAnn Bee,Cy Dee,Central\r\n")
+    (raw / "data_dictionary.csv").write_bytes(
+        b'Table,Field,Description\r\naccounts,account,"the ""company"" name, as typed"\r\n')
+    src = str(tmp_path / "src")
+    staged = stage_csv_exports(spark, str(raw), src, dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc))
+    assert sorted(staged) == sorted(["opportunities", "accounts", "products", "sales_teams", "data_dictionary"])
+    ex = reports.executive_summary_job(spark, src).first()
+    assert (ex.total_opportunities, ex.won_opportunities, ex.open_opportunities) == (2, 1, 1)
+    assert ex.closed_won_revenue == 1054.0 and ex.estimated_open_pipeline_value == 0.0
+    desc = spark.read.parquet(f"{src}/data_dictionary.parquet").first()
+    assert desc.table_name == "accounts" and desc.description == 'the "company" name, as typed'
