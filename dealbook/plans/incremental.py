@@ -17,11 +17,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealbook.functions.dates import utc_date
 from dealbook.plans.cleaning import clean_opportunities
 from dealbook.plans.snapshot import current_snapshot
 from dealbook.sources.store import VersionedTable, job_dir
 from dealbook.sources.tables import read_raw
 
+# Version of the store layout; a new number starts a fresh store.
+STORE_FORMAT = 1
+
 SNAPSHOT_SCHEMA_DDL = (
     "opportunity_id string, sales_agent string, product string, account string, "
     "deal_stage string, engage_date date, close_date date, close_value double, "
@@ -29,14 +33,13 @@ SNAPSHOT_SCHEMA_DDL = (
 
 
 def _micros(ts: dt.datetime) -> int:
-    if ts.tzinfo is None:
-        ts = ts.replace(tzinfo=dt.timezone.utc)
+    """Microseconds since the epoch of an aware datetime."""
     return int(ts.timestamp()) * 1_000_000 + ts.microsecond
 
 
 def snapshot_store(spark: SparkSession, root: str) -> VersionedTable:
-    from pyspark.sql.types import _parse_datatype_string
-    return VersionedTable(spark, root, _parse_datatype_string(SNAPSHOT_SCHEMA_DDL))
+    schema = spark.createDataFrame([], SNAPSHOT_SCHEMA_DDL).schema
+    return VersionedTable(spark, root, schema)
 
 
 def merge_newer(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -66,11 +69,13 @@ def run_cutoffs(raw: DataFrame, period_months: int = 3) -> list[int]:
     """Run cutoffs covering all landed rows: the start of every period of
     `period_months` calendar months after the first arrival, then the last
     arrival. Only the two bounds are read to the driver."""
-    b = raw.agg(F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi")).first()
-    if b["lo"] is None:
+    # Bounds are taken as epoch microseconds and a UTC date inside Spark, so
+    # the driver's local time zone plays no part.
+    b = raw.agg(F.min(utc_date(F.col("ingested_at"))).alias("first_day"),
+                F.max(F.unix_micros("ingested_at")).alias("hi")).first()
+    if b["first_day"] is None:
         return []
-    lo = b["lo"].astimezone(dt.timezone.utc) if b["lo"].tzinfo else b["lo"]
-    hi_micros = _micros(b["hi"].astimezone(dt.timezone.utc) if b["hi"].tzinfo else b["hi"])
+    lo, hi_micros = b["first_day"], int(b["hi"])
     cuts = []
     y, m = lo.year, lo.month
     while True:
@@ -95,4 +100,5 @@ def upsert_opportunity_extracts(spark: SparkSession, raw: DataFrame, root: str,
 
 def upsert_opportunity_extracts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = read_raw(spark, source_dir, "opportunities")
-    return upsert_opportunity_extracts(spark, raw, job_dir(spark, source_dir, "upsert_opportunity_extracts"))
+    root = job_dir(spark, source_dir, f"upsert_opportunity_extracts/format-{STORE_FORMAT}")
+    return upsert_opportunity_extracts(spark, raw, root)

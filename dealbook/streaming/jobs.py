@@ -35,6 +35,16 @@ from dealbook.sources.store import VersionedTable, job_dir
 from dealbook.sources.tables import RAW_SCHEMAS
 
 
+# Version of the layout of checkpoints and stores kept by these jobs. A job
+# whose state layout changes gets a new number, so it starts from fresh
+# folders instead of resuming from state written by an older plan.
+STATE_FORMAT = 1
+
+
+def _state_root(spark: SparkSession, source_dir: str, job: str) -> str:
+    return job_dir(spark, source_dir, f"streaming/{job}/format-{STATE_FORMAT}")
+
+
 def stream_path(source_dir: str, name: str) -> str:
     """A glob naming exactly one table, so a single file and a folder of part
     files both stream."""
@@ -69,7 +79,7 @@ def maintain_snapshot(stream: DataFrame, store: VersionedTable, checkpoint: str)
 
 
 def streaming_current_opportunities_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = job_dir(spark, source_dir, "streaming/current_opportunities")
+    root = _state_root(spark, source_dir, "current_opportunities")
     store = snapshot_store(spark, f"{root}/table")
     maintain_snapshot(opportunity_stream(spark, source_dir), store, f"{root}/checkpoint")
     return store.current()
@@ -168,7 +178,7 @@ def maintain_executive_summary(stream: DataFrame, dims: dict[str, DataFrame],
 
 
 def streaming_executive_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = job_dir(spark, source_dir, "streaming/executive_summary")
+    root = _state_root(spark, source_dir, "executive_summary")
     store = snapshot_store(spark, f"{root}/table")
     dims = {t: cleaned(spark, source_dir, t) for t in ("accounts", "products", "sales_teams")}
     maintain_executive_summary(opportunity_stream(spark, source_dir), dims, store, f"{root}/checkpoint")
@@ -198,7 +208,7 @@ def streaming_daily_extract_counts_job(spark: SparkSession, source_dir: str) ->
     """Rows and distinct opportunities per UTC export day. The per-day totals
     are small keyed tables; the distinct count keeps one state entry per
     (day, opportunity) in the streaming state store."""
-    root = job_dir(spark, source_dir, "streaming/daily_extract_counts")
+    root = _state_root(spark, source_dir, "daily_extract_counts")
     stream = opportunity_stream(spark, source_dir).select(
         utc_date(F.col("extracted_at")).alias("extract_day"), "opportunity_id")
     rows_store = VersionedTable(spark, f"{root}/rows", _DAY_SCHEMA)
@@ -266,7 +276,7 @@ def streaming_quality_counts_job(spark: SparkSession, source_dir: str) -> DataFr
     """Opportunity rule failures, maintained as rows stream in: R2-R11 are
     per-row flags against the static cleaned dimensions; R1 uses the stored
     per-id row counts."""
-    root = job_dir(spark, source_dir, "streaming/quality_counts")
+    root = _state_root(spark, source_dir, "quality_counts")
     dims = {t: cleaned(spark, source_dir, t) for t in ("accounts", "products", "sales_teams")}
     store = VersionedTable(spark, f"{root}/id_counts", _ID_COUNT_SCHEMA)
     maintain_quality_counts(opportunity_stream(spark, source_dir), dims, store, f"{root}/checkpoint")
@@ -287,7 +297,7 @@ def late_row_alerts(stream: DataFrame, hours: float = 24.0) -> DataFrame:
 def streaming_late_row_alerts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append an alert per row landing over a day late; Spark's file sink
     commits each batch's files in its log, so replays add no duplicates."""
-    root = job_dir(spark, source_dir, "streaming/late_row_alerts")
+    root = _state_root(spark, source_dir, "late_row_alerts")
     alerts = late_row_alerts(opportunity_stream(spark, source_dir))
     run_until_caught_up(alerts.writeStream.format("parquet").outputMode("append")
                         .option("path", f"{root}/alerts"), f"{root}/checkpoint")
