@@ -25,7 +25,13 @@ from dealbook.operators.quality import (
     required_when,
     summary_counts,
 )
-from dealbook.plans.cleaning import cleaned
+from dealbook.plans.cleaning import (
+    CLEAN_ACCOUNTS_SQL,
+    CLEAN_OPPORTUNITIES_SQL,
+    CLEAN_PRODUCTS_SQL,
+    CLEAN_SALES_TEAMS_SQL,
+    cleaned,
+)
 from dealbook.sources.store import job_dir, write_table
 
 STAGES = ("Prospecting", "Engaging", "Won", "Lost")
@@ -238,3 +244,71 @@ def quality_trust_indicators_job(spark: SparkSession, source_dir: str) -> DataFr
 def daily_quality_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Opportunity rule failure rates per export day."""
     return daily_quality_trend(flagged_tables(spark, source_dir)["opportunities"])
+
+
+# ---------------------------------------------------------------- reference SQL
+# Independent DuckDB statements of the rule counts and reports over the raw
+# tables registered under their own names, for tests.
+
+def _sql_literal(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+RULE_FAILURE_COUNTS_SQL = f"""
+WITH o AS ({CLEAN_OPPORTUNITIES_SQL}), a AS ({CLEAN_ACCOUNTS_SQL}),
+p AS ({CLEAN_PRODUCTS_SQL}), t AS ({CLEAN_SALES_TEAMS_SQL}),
+n AS (SELECT opportunity_id, COUNT(*) AS c FROM o GROUP BY opportunity_id)
+SELECT 'R1' AS rule_id, (SELECT COALESCE(SUM(c), 0) FROM n WHERE c > 1) AS failed_count
+UNION ALL SELECT 'R2', (SELECT COUNT(*) FROM o WHERE deal_stage IS NULL
+    OR deal_stage NOT IN ('Prospecting', 'Engaging', 'Won', 'Lost'))
+UNION ALL SELECT 'R3', (SELECT COUNT(*) FROM o WHERE product IS NOT NULL
+    AND product NOT IN (SELECT product FROM p WHERE product IS NOT NULL))
+UNION ALL SELECT 'R4', (SELECT COUNT(*) FROM o WHERE sales_agent IS NOT NULL
+    AND sales_agent NOT IN (SELECT sales_agent FROM t WHERE sales_agent IS NOT NULL))
+UNION ALL SELECT 'R5', (SELECT COUNT(*) FROM o WHERE account IS NOT NULL
+    AND account NOT IN (SELECT account FROM a WHERE account IS NOT NULL))
+UNION ALL SELECT 'R6', (SELECT COUNT(*) FROM o WHERE account IS NULL)
+UNION ALL SELECT 'R7', (SELECT COUNT(*) FROM o WHERE deal_stage IN ('Engaging', 'Won', 'Lost')
+    AND engage_date IS NULL)
+UNION ALL SELECT 'R8', (SELECT COUNT(*) FROM o WHERE deal_stage = 'Won' AND close_date IS NULL)
+UNION ALL SELECT 'R9', (SELECT COUNT(*) FROM o WHERE deal_stage = 'Lost' AND close_date IS NULL)
+UNION ALL SELECT 'R10', (SELECT COUNT(*) FROM o WHERE deal_stage = 'Won'
+    AND (close_value IS NULL OR close_value <= 0))
+UNION ALL SELECT 'R11', (SELECT COUNT(*) FROM o WHERE close_date < engage_date)
+UNION ALL SELECT 'R12', (SELECT COUNT(*) FROM a WHERE account IN
+    (SELECT account FROM a GROUP BY account HAVING COUNT(*) > 1))
+UNION ALL SELECT 'R13', (SELECT COUNT(*) FROM p WHERE product IN
+    (SELECT product FROM p GROUP BY product HAVING COUNT(*) > 1))
+UNION ALL SELECT 'R14', (SELECT COUNT(*) FROM t WHERE sales_agent IN
+    (SELECT sales_agent FROM t GROUP BY sales_agent HAVING COUNT(*) > 1))
+UNION ALL SELECT 'R15', (SELECT COUNT(*) FROM p WHERE sales_price IS NULL OR sales_price <= 0)
+"""
+
+_SQL_RULE_CATALOGUE = " UNION ALL ".join(
+    f"SELECT {_sql_literal(r.rule_id)} AS rule_id, {r.number} AS num, {_sql_literal(r.rule_name)} AS rule_name, "
+    f"{_sql_literal(r.table)} AS table_name, {_sql_literal(r.severity)} AS severity, "
+    f"{SEVERITY_RANK[r.severity]} AS sev_rank, {_sql_literal(r.recommended_action)} AS recommended_action"
+    for r in RULES)
+
+DATA_QUALITY_SUMMARY_SQL = f"""
+SELECT k.rule_id, k.rule_name, k.table_name, k.severity,
+       CASE WHEN c.failed_count > 0 THEN 'Fail' ELSE 'Pass' END AS status,
+       CAST(c.failed_count AS BIGINT) AS failed_count, k.recommended_action,
+       CAST(row_number() OVER (ORDER BY CASE WHEN c.failed_count > 0 THEN 0 ELSE 1 END, k.sev_rank,
+                                        c.failed_count DESC, k.num) AS INTEGER) AS position
+FROM ({_SQL_RULE_CATALOGUE}) AS k JOIN ({RULE_FAILURE_COUNTS_SQL}) AS c ON k.rule_id = c.rule_id
+"""
+
+DATA_QUALITY_MONITOR_SQL = f"""
+SELECT rule_id, rule_name, table_name, severity, status, failed_count, recommended_action
+FROM ({DATA_QUALITY_SUMMARY_SQL}) AS s
+"""
+
+QUALITY_TRUST_INDICATORS_SQL = f"""
+SELECT table_name, severity, CAST(COUNT(*) AS BIGINT) AS rules,
+       CAST(COUNT(*) FILTER (WHERE status = 'Pass') AS BIGINT) AS passing_rules,
+       CAST((2 * COUNT(*) FILTER (WHERE status = 'Pass') * 10000 + COUNT(*)) // (2 * COUNT(*)) AS DOUBLE)
+           / 10000.0 AS pass_rate,
+       CAST(SUM(failed_count) AS BIGINT) AS failed_rows
+FROM ({DATA_QUALITY_SUMMARY_SQL}) AS s GROUP BY table_name, severity
+"""

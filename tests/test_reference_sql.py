@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from conftest import as_multiset, duckdb_over
 
-from dealbook.plans import cleaning, keys, profiling, reports, snapshot, trends
+from dealbook.plans import cleaning, keys, profiling, quality_rules, reports, snapshot, trends
 
 PAIRS = {
     "clean_opportunities": (cleaning.CLEAN_OPPORTUNITIES_SQL, lambda s, d: cleaning.cleaned(s, d, "opportunities")),
@@ -28,6 +28,10 @@ PAIRS = {
     "stalled_open_deals": (trends.STALLED_OPEN_DEALS_SQL, trends.stalled_open_deals_job),
     "account_first_win": (trends.ACCOUNT_FIRST_WIN_SQL, trends.account_first_win_job),
     "engage_cohort_conversion": (trends.ENGAGE_COHORT_CONVERSION_SQL, trends.engage_cohort_conversion_job),
+    "data_quality_summary": (quality_rules.DATA_QUALITY_SUMMARY_SQL, quality_rules.data_quality_summary_job),
+    "data_quality_monitor": (quality_rules.DATA_QUALITY_MONITOR_SQL, quality_rules.data_quality_monitor_job),
+    "quality_trust_indicators": (quality_rules.QUALITY_TRUST_INDICATORS_SQL,
+                                 quality_rules.quality_trust_indicators_job),
 }
 
 
