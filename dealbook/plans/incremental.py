@@ -4,10 +4,11 @@ Each run reads only the rows that landed (by ingested_at) after the last
 committed run and up to the run's cutoff, cleans them, and merges them into
 the stored current table: per opportunity_id the row with the greatest
 extracted_at wins, so a late but older row changes nothing and an exact
-repeat changes nothing. The merged table and the run's progress marker (its
-cutoff) are committed together as one new version of a versioned table; a
-run that stops before that commit leaves no visible trace, and its rerun
-neither loses nor applies rows twice.
+repeat changes nothing. The table is stored in hash buckets of
+opportunity_id; a run rewrites only the buckets its rows fall in, and those
+buckets and the run's progress marker (its cutoff) are committed together as
+one new version. A run that stops before that commit leaves no visible
+trace, and its rerun neither loses nor applies rows twice.
 """
 
 from __future__ import annotations
@@ -20,11 +21,14 @@ from pyspark.sql import functions as F
 from dealbook.functions.dates import utc_date
 from dealbook.plans.cleaning import clean_opportunities
 from dealbook.plans.snapshot import current_snapshot
-from dealbook.sources.store import VersionedTable, job_dir
+from dealbook.sources.store import BucketedTable, ensure_checkpoint_dir, job_dir
 from dealbook.sources.tables import read_raw
 
 # Version of the store layout; a new number starts a fresh store.
-STORE_FORMAT = 1
+STORE_FORMAT = 2
+# Hash buckets of the stored snapshot; each merge rewrites only the buckets
+# its rows touch.
+SNAPSHOT_BUCKETS = 16
 
 SNAPSHOT_SCHEMA_DDL = (
     "opportunity_id string, sales_agent string, product string, account string, "
@@ -37,9 +41,23 @@ def _micros(ts: dt.datetime) -> int:
     return int(ts.timestamp()) * 1_000_000 + ts.microsecond
 
 
-def snapshot_store(spark: SparkSession, root: str) -> VersionedTable:
+def snapshot_store(spark: SparkSession, root: str, buckets: int = SNAPSHOT_BUCKETS) -> BucketedTable:
+    """The stored current snapshot, bucketed by opportunity_id so a merge
+    rewrites only the buckets its new rows fall in."""
     schema = spark.createDataFrame([], SNAPSHOT_SCHEMA_DDL).schema
-    return VersionedTable(spark, root, schema)
+    return BucketedTable(spark, root, schema, "opportunity_id", buckets)
+
+
+def merge_into(store: BucketedTable, changes: DataFrame, version: int, progress: str) -> None:
+    """Merge cleaned `changes` into the stored snapshot: only the buckets the
+    changes fall in are read, merged and written as the new version."""
+    # The changes are read twice (their buckets, then the merge), so they are
+    # checkpointed once to the cluster's checkpoint folder.
+    ensure_checkpoint_dir(store.spark)
+    changes = changes.checkpoint()
+    buckets = store.touched_buckets(changes)
+    merged = merge_newer(store.read_buckets(buckets), changes)
+    store.commit_buckets(merged, buckets, version, progress)
 
 
 def merge_newer(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -47,7 +65,7 @@ def merge_newer(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return current_snapshot(stored.unionByName(changes))
 
 
-def upsert_run(spark: SparkSession, raw: DataFrame, store: VersionedTable,
+def upsert_run(spark: SparkSession, raw: DataFrame, store: BucketedTable,
                cutoff_micros: int) -> bool:
     """Merge rows with ingested_at after the committed marker and at or before
     `cutoff_micros` (microseconds since the epoch). Returns False when the
@@ -60,8 +78,7 @@ def upsert_run(spark: SparkSession, raw: DataFrame, store: VersionedTable,
     new_rows = raw.where(landed <= cutoff_micros)
     if done is not None:
         new_rows = new_rows.where(landed > done)
-    merged = merge_newer(store.current(), clean_opportunities(new_rows))
-    store.commit(merged, (last.version + 1) if last else 1, str(cutoff_micros))
+    merge_into(store, clean_opportunities(new_rows), (last.version + 1) if last else 1, str(cutoff_micros))
     return True
 
 

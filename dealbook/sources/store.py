@@ -20,7 +20,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,6 +65,7 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
     T.StructField("progress", T.StringType(), True),
     T.StructField("committed_at", T.TimestampType(), False),
+    T.StructField("buckets", T.StringType(), True),
 ])
 
 
@@ -122,7 +123,70 @@ class VersionedTable:
         marker in one append to the commit log."""
         df.select([f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
             self._data(version))
+        self._append_log(version, progress, None)
+
+    def _append_log(self, version: int, progress: str | None, buckets: str | None) -> None:
         entry = self.spark.createDataFrame(
-            [(version, progress)], "version bigint, progress string"
-        ).withColumn("committed_at", F.current_timestamp())
+            [(version, progress, buckets)], "version bigint, progress string, buckets string"
+        ).select("version", "progress", F.current_timestamp().alias("committed_at"), "buckets")
         entry.coalesce(1).write.mode("append").parquet(self._log)
+
+
+class BucketedTable(VersionedTable):
+    """A versioned table keyed on one column, stored copy-on-write by hash
+    bucket: a commit writes only the buckets its rows fall in, under a new
+    version folder, and its commit-log entry names those buckets. A reader
+    takes each bucket from the newest committed version that wrote it, so a
+    merge of a small batch into a large table rewrites a few buckets instead
+    of the whole table, and data and progress still commit together."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str,
+                 buckets: int = 16):
+        super().__init__(spark, root, schema)
+        self.key = key
+        self.buckets = buckets
+
+    def bucket(self) -> Column:
+        """The bucket of a row, from its key."""
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+
+    def touched_buckets(self, df: DataFrame) -> list[int]:
+        """Buckets holding rows of `df` (at most `buckets` values reach the
+        driver)."""
+        return sorted(r[0] for r in df.select(self.bucket().alias("b")).distinct().collect())
+
+    def _layout(self) -> dict[int, int]:
+        """Bucket -> newest committed version that wrote it."""
+        try:
+            log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log)
+            rows = log.where(F.col("buckets").isNotNull()).select("version", "buckets").collect()
+        except Exception:
+            return {}
+        layout: dict[int, int] = {}
+        for r in sorted(rows, key=lambda r: r["version"]):
+            for b in filter(None, r["buckets"].split(",")):
+                layout[int(b)] = r["version"]
+        return layout
+
+    def read_buckets(self, buckets) -> DataFrame:
+        """Current rows of the given buckets: one scan of exactly the bucket
+        folders of their newest committed versions (every committed bucket
+        holds at least one row, so each folder exists)."""
+        layout = self._layout()
+        paths = [f"{self._data(layout[b])}/_bucket={b}" for b in sorted(set(buckets)) if b in layout]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def current(self) -> DataFrame:
+        return self.read_buckets(range(self.buckets))
+
+    def commit_buckets(self, rows: DataFrame, buckets, version: int, progress: str | None) -> None:
+        """Write the complete new contents of `buckets` as version `version`,
+        then publish them with the progress marker in one log append."""
+        # Rows of one bucket go to one task, so each bucket is one file per
+        # version rather than one file per task and bucket.
+        (rows.select(*[f.name for f in self.schema.fields], self.bucket().alias("_bucket"))
+             .repartition(max(1, len(buckets)), "_bucket")
+             .write.mode("overwrite").partitionBy("_bucket").parquet(self._data(version)))
+        self._append_log(version, progress, ",".join(str(b) for b in sorted(buckets)))

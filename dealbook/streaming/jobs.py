@@ -3,7 +3,8 @@
 Every job reads the export table as a file stream with its declared schema,
 keeps its progress in a checkpoint folder, and writes through either Spark's
 exactly-once file sink or ``foreachBatch`` into a versioned table whose
-version number is the micro-batch id. A batch replayed after a stop finds
+version number is the micro-batch id. Tables keyed by opportunity are
+bucketed by its hash, so a micro-batch rewrites only the buckets it touches. A batch replayed after a stop finds
 its version already committed and is skipped, so a restart neither loses nor
 double-counts rows. Late rows are never dropped: no job sets a watermark
 that would discard them, because every rule here must count a row however
@@ -27,18 +28,18 @@ from dealbook.functions.dates import hours_between, utc_date
 from dealbook.functions.numeric import money_round, ratio_half_up
 from dealbook.functions.parse import MONEY
 from dealbook.plans.cleaning import clean_opportunities, cleaned
-from dealbook.plans.incremental import merge_newer, snapshot_store
+from dealbook.plans.incremental import merge_into, snapshot_store
 from dealbook.plans.quality_rules import FLAG_COLUMNS, OPPORTUNITY_RULES, flag_opportunities
 from dealbook.plans.reports import EXECUTIVE, enrich
 from dealbook.plans.snapshot import current_snapshot
-from dealbook.sources.store import VersionedTable, job_dir
+from dealbook.sources.store import BucketedTable, VersionedTable, job_dir
 from dealbook.sources.tables import RAW_SCHEMAS
 
 
 # Version of the layout of checkpoints and stores kept by these jobs. A job
 # whose state layout changes gets a new number, so it starts from fresh
 # folders instead of resuming from state written by an older plan.
-STATE_FORMAT = 1
+STATE_FORMAT = 2
 
 
 def _state_root(spark: SparkSession, source_dir: str, job: str) -> str:
@@ -68,12 +69,12 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
 
 # ------------------------------------------------------------ current snapshot
 
-def maintain_snapshot(stream: DataFrame, store: VersionedTable, checkpoint: str) -> None:
+def maintain_snapshot(stream: DataFrame, store: BucketedTable, checkpoint: str) -> None:
     """Keep `store` equal to the newest version of every opportunity seen."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         if store.is_committed(batch_id):
             return
-        store.commit(merge_newer(store.current(), batch), batch_id, str(batch_id))
+        merge_into(store, batch, batch_id, str(batch_id))
 
     run_until_caught_up(clean_opportunities(stream).writeStream.foreachBatch(merge), checkpoint)
 
@@ -151,7 +152,7 @@ def summary_from_components(spark: SparkSession, acc: dict) -> DataFrame:
 
 
 def maintain_executive_summary(stream: DataFrame, dims: dict[str, DataFrame],
-                               store: VersionedTable, checkpoint: str) -> None:
+                               store: BucketedTable, checkpoint: str) -> None:
     """Keep the snapshot and the additive KPI components current. A newer
     version of an opportunity retracts its old version's contribution and
     adds its own; the components ride in the same commit as the snapshot."""
@@ -160,7 +161,8 @@ def maintain_executive_summary(stream: DataFrame, dims: dict[str, DataFrame],
             return
         last = store.last_commit()
         acc = json.loads(last.progress) if last and last.progress else {}
-        prior = store.current()
+        buckets = store.touched_buckets(batch)
+        prior = store.read_buckets(buckets)
         incoming = current_snapshot(batch)
         prev = prior.select("opportunity_id", F.col("extracted_at").alias("_prev_at"))
         winners = (incoming.join(prev, "opportunity_id", "left")
@@ -171,8 +173,8 @@ def maintain_executive_summary(stream: DataFrame, dims: dict[str, DataFrame],
         plus = _signed_components(enrich(winners, dims["accounts"], dims["products"], dims["sales_teams"]), 1)
         minus = _signed_components(enrich(replaced, dims["accounts"], dims["products"], dims["sales_teams"]), -1)
         acc = _add(_add(acc, plus.first()), minus.first())
-        snapshot = prior.join(ids, "opportunity_id", "left_anti").unionByName(winners)
-        store.commit(snapshot, batch_id, json.dumps(acc))
+        rows = prior.join(ids, "opportunity_id", "left_anti").unionByName(winners)
+        store.commit_buckets(rows, buckets, batch_id, json.dumps(acc))
 
     run_until_caught_up(clean_opportunities(stream).writeStream.foreachBatch(apply), checkpoint)
 
@@ -239,7 +241,7 @@ def _repeat_contribution(n: Column) -> Column:
 
 
 def maintain_quality_counts(stream: DataFrame, dims: dict[str, DataFrame],
-                            store: VersionedTable, checkpoint: str) -> None:
+                            store: BucketedTable, checkpoint: str) -> None:
     """Keep per-id row counts (for the repeated-id rule) and the running
     failure count of every opportunity rule. Each micro-batch is reduced to
     one row per id before it meets the stored counts, and only the change in
@@ -255,7 +257,8 @@ def maintain_quality_counts(stream: DataFrame, dims: dict[str, DataFrame],
                                      count_repeats=False)
         per_id = flagged.groupBy("opportunity_id").agg(
             F.count(F.lit(1)).alias("_b"), *[F.count_if(F.col(f)).alias(f) for f in others])
-        old = store.current()
+        buckets = store.touched_buckets(batch)
+        old = store.read_buckets(buckets)
         joined = (per_id.join(old, "opportunity_id", "left")
                   .withColumn("_old", F.coalesce("rows", F.lit(0)))
                   .withColumn("_new", F.col("_old") + F.col("_b")))
@@ -266,7 +269,7 @@ def maintain_quality_counts(stream: DataFrame, dims: dict[str, DataFrame],
         totals = {f: int(acc.get(f, 0)) + int(delta[f]) for f in FLAG_COLUMNS}
         counts = (old.join(per_id.select("opportunity_id"), "opportunity_id", "left_anti")
                   .unionByName(joined.select("opportunity_id", F.col("_new").cast("long").alias("rows"))))
-        store.commit(counts, batch_id, json.dumps(totals))
+        store.commit_buckets(counts, buckets, batch_id, json.dumps(totals))
 
     rows = clean_opportunities(stream)
     run_until_caught_up(rows.writeStream.foreachBatch(apply), checkpoint)
@@ -278,7 +281,7 @@ def streaming_quality_counts_job(spark: SparkSession, source_dir: str) -> DataFr
     per-id row counts."""
     root = _state_root(spark, source_dir, "quality_counts")
     dims = {t: cleaned(spark, source_dir, t) for t in ("accounts", "products", "sales_teams")}
-    store = VersionedTable(spark, f"{root}/id_counts", _ID_COUNT_SCHEMA)
+    store = BucketedTable(spark, f"{root}/id_counts", _ID_COUNT_SCHEMA, "opportunity_id")
     maintain_quality_counts(opportunity_stream(spark, source_dir), dims, store, f"{root}/checkpoint")
     last = store.last_commit()
     totals = json.loads(last.progress) if last and last.progress else {}

@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dealbook.plans import cleaning, incremental, quality_rules, reports, snapshot
-from dealbook.sources.store import VersionedTable
+from dealbook.sources.store import BucketedTable
 from dealbook.sources.tables import read_raw
 from dealbook.streaming import jobs
 
@@ -61,7 +61,8 @@ def test_upsert_stopped_before_commit_leaves_no_trace(spark, sf001, tmp_path):
     incremental.upsert_run(spark, raw, store, cuts[0])
     # A run that wrote its data but stopped before the commit log entry.
     partial = incremental.merge_newer(store.current(), cleaning.clean_opportunities(raw))
-    partial.write.mode("overwrite").parquet(f"{root}/data/version=2")
+    partial.select("*", store.bucket().alias("_bucket")).write.mode("overwrite") \
+        .partitionBy("_bucket").parquet(f"{root}/data/version=2")
     assert store.last_commit().version == 1
     got = incremental.upsert_opportunity_extracts(spark, raw, root, period_months=3)
     assert as_multiset(got.collect()) == as_multiset(snapshot.current(spark, sf001).collect())
@@ -95,7 +96,7 @@ def test_streaming_reports_equal_batch(spark, sf001, dropped, tmp_path):
     got = jobs.summary_from_components(spark, json.loads(store.last_commit().progress))
     assert as_multiset(got.collect()) == as_multiset(reports.executive_summary_job(spark, sf001).collect())
 
-    counts = VersionedTable(spark, str(tmp_path / "q"), jobs._ID_COUNT_SCHEMA)
+    counts = BucketedTable(spark, str(tmp_path / "q"), jobs._ID_COUNT_SCHEMA, "opportunity_id")
     jobs.maintain_quality_counts(_stream(spark, dropped), dims, counts, str(tmp_path / "ck2"))
     totals = json.loads(counts.last_commit().progress)
     summary = {r.rule_id: r.failed_count
@@ -117,3 +118,21 @@ def test_streaming_jobs_on_a_folder(spark, dropped):
     pdf = raw.select(jobs.utc_date(F.col("extracted_at")).alias("d"), "opportunity_id").toPandas()
     expect = {d: (len(g), g.opportunity_id.nunique()) for d, g in pdf.groupby("d")}
     assert daily == expect
+
+
+def test_small_merge_rewrites_only_its_bucket(spark, sf001, tmp_path):
+    import os
+
+    root = str(tmp_path / "bucketed")
+    store = incremental.snapshot_store(spark, root)
+    snap = snapshot.current(spark, sf001)
+    incremental.merge_into(store, snap, 1, "first")
+    one = snap.orderBy("opportunity_id").limit(1).withColumn(
+        "extracted_at", F.col("extracted_at") + F.expr("INTERVAL 1 DAY")).withColumn("deal_stage", F.lit("Lost"))
+    incremental.merge_into(store, one, 2, "second")
+    written = [d for d in os.listdir(f"{root}/data/version=2") if d.startswith("_bucket=")]
+    assert len(written) == 1
+    got = store.current()
+    assert got.count() == snap.count()
+    first_id = one.first().opportunity_id
+    assert got.where(F.col("opportunity_id") == first_id).first().deal_stage == "Lost"
