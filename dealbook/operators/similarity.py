@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealbook.sources.store import ensure_checkpoint_dir
+
 
 def _deletion_variants(s: Column, k: int) -> Column:
     """Distinct strings obtained from `s` by deleting up to k (1 or 2)
@@ -43,17 +45,26 @@ def similar_pairs(names: DataFrame, col: str, max_distance: int = 2,
     `max_distance` edits; distance is that edit distance."""
     if max_distance not in (1, 2):
         raise ValueError("max_distance must be 1 or 2")
-    base = names.where(F.col(col).isNotNull()).select(F.col(col).alias("name")).distinct()
+    # Each distinct name gets a numeric id (checkpointed, so both sides of the
+    # self-join see the same ids). Names then meet on a 64-bit hash of each
+    # variant, so the shuffle carries two 8-byte numbers per variant instead of
+    # long strings; a hash collision only adds a candidate pair, which the
+    # distance check on the real names rejects.
+    ensure_checkpoint_dir(names.sparkSession)
+    base = (names.where(F.col(col).isNotNull()).select(F.col(col).alias("name")).distinct()
+            .withColumn("nid", F.monotonically_increasing_id()).checkpoint())
     form = F.lower(F.col("name")) if fold else F.col("name")
-    keyed = base.select("name", form.alias("form"),
-                        F.explode(_deletion_variants(form, max_distance)).alias("variant"))
-    left = keyed.select(F.col("name").alias("name_a"), F.col("form").alias("form_a"), "variant")
-    right = keyed.select(F.col("name").alias("name_b"), F.col("form").alias("form_b"), "variant")
-    candidates = (left.join(right, "variant")
-                  .where(F.col("name_a") < F.col("name_b"))
-                  .select("name_a", "name_b", "form_a", "form_b")
-                  .distinct())
-    dist = F.levenshtein("form_a", "form_b", max_distance)
-    return (candidates.select("name_a", "name_b", dist.alias("distance"))
+    keyed = base.select("nid", F.explode(_deletion_variants(form, max_distance)).alias("variant")) \
+        .select("nid", F.xxhash64("variant").alias("vh"))
+    left = keyed.select(F.col("nid").alias("nid_a"), "vh")
+    right = keyed.select(F.col("nid").alias("nid_b"), "vh")
+    pairs = left.join(right, "vh").where(F.col("nid_a") != F.col("nid_b")).select("nid_a", "nid_b").distinct()
+    a = base.select(F.col("nid").alias("nid_a"), F.col("name").alias("name_a"))
+    b = base.select(F.col("nid").alias("nid_b"), F.col("name").alias("name_b"))
+    named = pairs.join(a, "nid_a").join(b, "nid_b").where(F.col("name_a") < F.col("name_b"))
+    form_a = F.lower("name_a") if fold else F.col("name_a")
+    form_b = F.lower("name_b") if fold else F.col("name_b")
+    dist = F.levenshtein(form_a, form_b, max_distance)
+    return (named.select("name_a", "name_b", dist.alias("distance"))
             .where(F.col("distance") >= 0)
             .select("name_a", "name_b", F.col("distance").cast("int").alias("distance")))

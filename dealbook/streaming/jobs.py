@@ -159,6 +159,13 @@ def maintain_executive_summary(stream: DataFrame, dims: dict[str, DataFrame],
     def apply(batch: DataFrame, batch_id: int) -> None:
         if store.is_committed(batch_id):
             return
+        batch = batch.persist()
+        try:
+            _apply_summary_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _apply_summary_batch(batch: DataFrame, batch_id: int) -> None:
         last = store.last_commit()
         acc = json.loads(last.progress) if last and last.progress else {}
         buckets = store.touched_buckets(batch)
@@ -251,6 +258,13 @@ def maintain_quality_counts(stream: DataFrame, dims: dict[str, DataFrame],
     def apply(batch: DataFrame, batch_id: int) -> None:
         if store.is_committed(batch_id):
             return
+        batch = batch.persist()
+        try:
+            _apply_counts_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _apply_counts_batch(batch: DataFrame, batch_id: int) -> None:
         last = store.last_commit()
         acc = json.loads(last.progress) if last and last.progress else {}
         flagged = flag_opportunities(batch, dims["accounts"], dims["products"], dims["sales_teams"],
