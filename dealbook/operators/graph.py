@@ -7,13 +7,13 @@ Two operators:
   its pointer's pointer, so a chain of length d resolves in about log2(d)
   rounds. Nodes that never resolve sit on, or lead into, a cycle.
 * ``connected_components`` labels every node with the smallest name in its
-  undirected component by minimum-label propagation combined with pointer
-  jumping (each node also takes its label's label), which shortcuts long
-  paths.
+  undirected component by alternating large-star and small-star steps, which
+  need a number of rounds logarithmic in the number of nodes however long the
+  chains are.
 
-Each round's state is checkpointed to the cluster's checkpoint folder, so
-lineage stays one round deep and a lost executor costs one round, not the
-whole walk. The driver only receives one count per round.
+Each round's state is written to shared storage and read back, so lineage and
+size estimates start afresh and a lost executor costs one round, not the whole
+walk. The driver only receives one row per round.
 """
 
 from __future__ import annotations
@@ -21,9 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealbook.sources.store import ensure_checkpoint_dir
-
-MAX_ROUNDS = 64
+from dealbook.sources.store import materialize
 
 
 def resolve_chains(parents: DataFrame, node: str = "node", parent: str = "parent") -> DataFrame:
@@ -33,21 +31,18 @@ def resolve_chains(parents: DataFrame, node: str = "node", parent: str = "parent
     Returns node, ultimate (the last name reached), depth (steps taken),
     known (the last name is itself a node) and in_cycle (a name would
     repeat; ultimate and depth are then NULL)."""
-    spark = parents.sparkSession
-    ensure_checkpoint_dir(spark)
     nodes = parents.select(F.col(node).alias("_n")).withColumn("_is_node", F.lit(True))
     base = parents.select(F.col(node).alias("node"), F.col(parent).alias("ptr"))
     # Initial state: a root points at itself after 0 steps; a node whose parent
     # is no node ends there after 1 step; otherwise one step has been taken.
-    state = (base.join(nodes, base["ptr"] == nodes["_n"], "left")
-             .select("node",
+    state = materialize(base.join(nodes, base["ptr"] == nodes["_n"], "left")
+                        .select("node",
                      F.coalesce("ptr", "node").alias("ptr"),
                      F.when(F.col("ptr").isNull(), 0).otherwise(1).alias("steps"),
                      (F.col("ptr").isNull() | F.col("_is_node").isNull()).alias("done"),
-                     (F.col("ptr").isNull() | F.col("_is_node").isNotNull()).alias("known"))
-             .checkpoint())
+                     (F.col("ptr").isNull() | F.col("_is_node").isNotNull()).alias("known")))
     done_before = state.where("done").count()
-    for _ in range(MAX_ROUNDS):
+    while True:
         nxt = state.select(F.col("node").alias("_k"), F.col("ptr").alias("_ptr"),
                            F.col("steps").alias("_steps"), F.col("done").alias("_done"),
                            F.col("known").alias("_known"))
@@ -58,7 +53,7 @@ def resolve_chains(parents: DataFrame, node: str = "node", parent: str = "parent
                          (F.col("steps") + F.col("_steps")).alias("steps"),
                          F.col("_done").alias("done"),
                          F.col("_known").alias("known")))
-        state = state.where("done").unionByName(moved).checkpoint()
+        state = materialize(state.where("done").unionByName(moved))
         done_now = state.where("done").count()
         if done_now == done_before:
             break
@@ -76,29 +71,44 @@ def connected_components(edges: DataFrame, nodes: DataFrame, src: str = "src",
     """Label each node with the smallest name of its connected component.
 
     `edges` are undirected links (src, dst); `nodes` lists every node,
-    including isolated ones. Returns node and component."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a is not null and b is not null")
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = (nodes.select(F.col(node).alias("node")).distinct()
-              .join(both.groupBy("a").agg(F.min("b").alias("_m")), F.col("node") == F.col("a"), "left")
-              .select("node", F.least("node", F.coalesce("_m", "node")).alias("label"))
-              .checkpoint())
-    for _ in range(MAX_ROUNDS):
-        # Propagate: a node takes the smallest label among its neighbours.
-        nbr = (both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("_l")), "b")
-               .groupBy("a").agg(F.min("_l").alias("_nl")))
-        step = (labels.join(nbr, labels["node"] == nbr["a"], "left")
-                .select("node", F.least("label", F.coalesce("_nl", "label")).alias("label")))
-        # Jump: a node takes its label's label.
-        jump = step.select(F.col("node").alias("_j"), F.col("label").alias("_jl"))
-        new = (step.join(jump, step["label"] == jump["_j"], "left")
-               .select("node", F.least("label", F.coalesce("_jl", "label")).alias("label"))
-               .checkpoint())
-        changed = (new.join(labels.select("node", F.col("label").alias("_old")), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = new
-        if changed == 0:
+    including isolated ones. Returns node and component.
+
+    Links are held as (hi, lo) with hi > lo. The large-star step moves each
+    node's larger neighbours to its smallest neighbour, the small-star step
+    its smaller ones; when neither changes the links, every node points at the
+    smallest node of its component. The walk ends only then."""
+    a, b = F.col(src), F.col(dst)
+    links = materialize(edges.where(a.isNotNull() & b.isNotNull() & (a != b))
+                        .select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct())
+    state = _link_state(links)
+    while state[0]:
+        links = materialize(_small_star(_large_star(links)))
+        new_state = _link_state(links)
+        if new_state == state:
             break
-    return labels.select("node", F.col("label").alias("component"))
+        state = new_state
+    names = nodes.select(F.col(node).alias("node")).distinct()
+    roots = links.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("_root"))
+    return (names.join(roots, "node", "left")
+            .select("node", F.coalesce("_root", "node").alias("component")))
+
+
+def _link_state(links: DataFrame) -> tuple:
+    """Number and order-free checksum of the links: equal before and after a
+    round only when the round changed nothing."""
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(20,0)")))
+                 .first())
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    smallest = (links.select(F.col("hi").alias("lo"), F.col("lo").alias("_m"))
+                .unionByName(links.select("lo", F.col("lo").alias("_m")))
+                .groupBy("lo").agg(F.min("_m").alias("_m")))
+    return links.join(smallest, "lo").select("hi", F.col("_m").alias("lo")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    smallest = links.groupBy("hi").agg(F.min("lo").alias("_m"))
+    moved = (links.join(smallest, "hi").where(F.col("lo") != F.col("_m"))
+             .select(F.col("lo").alias("hi"), F.col("_m").alias("lo")))
+    return moved.unionByName(smallest.select("hi", F.col("_m").alias("lo"))).distinct()

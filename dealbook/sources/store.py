@@ -18,6 +18,7 @@ Two write disciplines are offered:
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,6 +62,16 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write an intermediate result to a new folder of the workspace and read
+    it back. This cuts lineage on storage every executor shares and gives the
+    planner the real size, where a checkpointed frame keeps an estimate that
+    multiplies with each join of an iterated plan."""
+    path = f"{workspace_dir(df.sparkSession)}/intermediate/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
     T.StructField("progress", T.StringType(), True),
