@@ -190,24 +190,20 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> Addi
     return fit(x, rows.column("quality").to_numpy().astype(float))
 
 
-def score(docs: DataFrame, model: AdditiveModel) -> DataFrame:
-    """doc_id and score, the probability (0 to 1) that a document is good.
-    Null and empty texts are scored like any other, from zero features."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches):
-        for batch in batches:
-            yield pa.record_batch([batch.column("doc_id"),
-                                   pa.array(shared.value.score(features(batch.column("text"))))],
-                                  names=["doc_id", "score"])
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id bigint, score double")
+def score(text: Column, model: AdditiveModel) -> Column:
+    """Probability (0 to 1) that a document is good, from its text. Null and
+    empty texts are scored like any other, from zero features."""
+    @F.arrow_udf("double")
+    def of(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(features(texts)))
+    return of(text)
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality score of every document of the corpus; 0.3 or more is kept."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     labels = spark.read.parquet(f"{source_dir}/labels.parquet")
-    return score(docs, train(docs, labels)).select(
+    scored = docs.select("doc_id", score(F.col("text"), train(docs, labels)).alias("score"))
+    return scored.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -170,7 +170,7 @@ def _subtree(window: int):
     return run
 
 
-def _remove(batches):
+def _remove(batches, rejoin: bool):
     for batch in batches:
         cuts, out = batch.column("cuts"), []
         for a, b, data, bounds in text_blocks(batch.column("text")):
@@ -186,11 +186,15 @@ def _remove(batches):
             removed = np.r_[0, np.cumsum(gone)]
             for i in range(b - a):
                 f, t = int(words.first[i]), int(words.first[i + 1])
-                part = words.data[int(bounds[i]):int(bounds[i + 1])].split()
                 k = int(removed[t] - removed[f])
-                if k:
-                    part = [part[j] for j in np.flatnonzero(~gone[f:t]).tolist()]
-                out.append((b" ".join(part).decode("utf-8", "replace"), t - f, k))
+                if k or rejoin:
+                    part = words.data[int(bounds[i]):int(bounds[i + 1])].split()
+                    if k:
+                        part = [part[j] for j in np.flatnonzero(~gone[f:t]).tolist()]
+                    text = b" ".join(part).decode()
+                else:
+                    text = batch.column("text")[a + i].as_py()
+                out.append((text, t - f, k))
         text, total, removed = zip(*out) if out else ((), (), ())
         yield pa.record_batch([batch.column("doc_id"), pa.array(text, pa.string()),
                                pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
@@ -199,7 +203,8 @@ def _remove(batches):
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   window: int = 35, group_rows: int = 30_000, frequent: int = 1_000) -> DataFrame:
+                   window: int = 35, group_rows: int = 30_000, frequent: int = 1_000,
+                   rejoin: bool = True) -> DataFrame:
     """Remove every word covered by `window` consecutive words that also start
     anywhere else, the same document included; all occurrences are removed, and
     repeats are judged on the texts as given.
@@ -208,7 +213,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     `frequent` times is lengthened. Returns one row per input row: doc_id, text
     (the kept words joined by a space), n_words, n_removed and `others`, a
     struct of the remaining columns. A null or empty text gives an empty text
-    and zeros; a repeated row is another copy of its document."""
+    and zeros; a repeated row is another copy of its document. Without `rejoin`,
+    a text that loses no word stays as it was given."""
     if window < PREFIX_WORDS:
         raise ValueError(f"window must be at least {PREFIX_WORDS} words")
     docs = packed(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("bigint"))
@@ -235,8 +241,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     cuts = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("cuts"))
     joined = docs.join(cuts, "doc_id", "left")
     others = joined.schema["others"].dataType.simpleString()
-    return joined.mapInArrow(_remove, f"doc_id bigint, text string, n_words bigint, "
-                                      f"n_removed bigint, others {others}")
+    return joined.mapInArrow(lambda batches: _remove(batches, rejoin),
+                             f"doc_id bigint, text string, n_words bigint, "
+                             f"n_removed bigint, others {others}")
 
 
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -75,7 +75,8 @@ def text_blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tupl
         row = stop
 
 
-def _power(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers 0 to n - 1 or more of the hash base and of its inverse."""
     if len(_powers[0]) < n:
         for i, base in enumerate((_BASE, _INVERSE)):
             steps = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
@@ -104,7 +105,7 @@ def split_words(data: bytes, bounds: np.ndarray, fold: bytes = PLAIN) -> Words:
     starts[edges] = inside[edges + 1]
     ends[edges - 1] = inside[edges]
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    power, inverse = _power(n + 1)
+    power, inverse = powers(n + 1)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * power[:n], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))

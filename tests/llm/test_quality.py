@@ -37,7 +37,7 @@ def test_held_out_accuracy_and_odd_rows(spark):
     rows += [(1000, None, 0), (1001, "", 0), (1002, "a" * 500_000, 0), (5, rows[5][1], 0)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, score int")
     truth = spark.createDataFrame(labels + [(1000, None)], "doc_id bigint, quality int")
-    result = score(docs, train(docs, truth))
+    result = docs.select("doc_id", score(docs.text, train(docs, truth)).alias("score"))
     assert result.count() == len(rows)
     assert result.where("score is null or score < 0 or score > 1").count() == 0
     tested = result.where(held_out(result.doc_id)).join(truth.where("quality is not null"), "doc_id").collect()
@@ -48,5 +48,6 @@ def test_held_out_accuracy_and_odd_rows(spark):
 def test_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, "text")], "doc_id bigint, text string")
     none = spark.createDataFrame([], "doc_id bigint, quality int")
-    assert score(docs, train(docs, none)).first().score == 0.5
-    assert score(docs.limit(0), train(docs, none)).collect() == []
+    model = train(docs, none)
+    assert docs.select(score(docs.text, model)).first()[0] == 0.5
+    assert docs.limit(0).select(score(docs.text, model)).collect() == []
