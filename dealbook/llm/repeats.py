@@ -203,14 +203,13 @@ def _remove(batches, rejoin: bool):
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   window: int = 35, group_rows: int = 30_000, frequent: int = 1_000,
-                   rejoin: bool = True) -> DataFrame:
+                   window: int = 35, group_rows: int = 30_000, rejoin: bool = True) -> DataFrame:
     """Remove every word covered by `window` consecutive words that also start
     anywhere else, the same document included; all occurrences are removed, and
     repeats are judged on the texts as given.
 
-    `group_rows` bounds the passages of a group; a prefix occurring more than
-    `frequent` times is lengthened. Returns one row per input row: doc_id, text
+    A group holds about `group_rows` passages; a prefix that alone has more is
+    lengthened. Returns one row per input row: doc_id, text
     (the kept words joined by a space), n_words, n_removed and `others`, a
     struct of the remaining columns. A null or empty text gives an empty text
     and zeros; a repeated row is another copy of its document. Without `rejoin`,
@@ -229,11 +228,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         # Left joins throughout: the texts are then shuffled once and read by all three.
         return docs.join(places, "doc_id", "left")
 
-    repeated = (marked(f"n <= {frequent}")
+    repeated = (marked(f"n <= {group_rows}")
                 .mapInArrow(_passages(window, groups),
                             "part int, doc_id bigint, start int, windows int, passage binary")
                 .groupBy("part").applyInArrow(_subtree(window), "doc_id bigint, start int, stop int"))
-    whole = marked(f"n > {frequent}").mapInArrow(
+    whole = marked(f"n > {group_rows}").mapInArrow(
         _whole_windows(window), "doc_id bigint, start int, words bigint")
     often = whole.groupBy("words").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("words")
     repeated = repeated.unionByName(
