@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from dealbook.llm.words import mix, powers
 
 SPACE = "▁"
-_BLOCK_CHARS = 1 << 21
+_BLOCK_CHARS = 1 << 20
 
 
 _TOP_BITS = 18
