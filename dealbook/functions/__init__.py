@@ -1,35 +1 @@
-"""Column expressions: text cleaning, strict parsing and exact rounding."""
-
-from dealbook.functions.numeric import money_round, money_sum, ratio_half_up
-from dealbook.functions.parse import (
-    parse_date,
-    parse_double,
-    parse_long_strict,
-    parse_whole_long,
-)
-from dealbook.functions.text import (
-    NULL_TOKENS,
-    clean_text,
-    fold_name,
-    is_null_token,
-    normalize_header,
-    strip_ws,
-    title_case,
-)
-
-__all__ = [
-    "NULL_TOKENS",
-    "clean_text",
-    "fold_name",
-    "is_null_token",
-    "money_round",
-    "money_sum",
-    "normalize_header",
-    "parse_date",
-    "parse_double",
-    "parse_long_strict",
-    "parse_whole_long",
-    "ratio_half_up",
-    "strip_ws",
-    "title_case",
-]
+"""Column expressions: text, numbers, dates and exact rounding."""

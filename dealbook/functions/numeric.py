@@ -33,6 +33,17 @@ def money_sum(c: Column) -> Column:
     return F.sum(c.try_cast(MONEY))
 
 
+def money_total(c: Column) -> Column:
+    """Sum of a DOUBLE amount column, rounded half up to cents, as a DOUBLE;
+    NULL when no non-NULL value is summed. Amounts below 1e15 are summed exactly
+    as decimals; larger ones, which a double no longer holds to the cent, are
+    added as doubles, so none is lost."""
+    small = F.abs(c) < F.lit(1e15)
+    exact = F.round(money_sum(F.when(small, c)), 2).cast("double")
+    large = F.sum(F.when(~small, c))
+    return F.when(large.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + large)
+
+
 def money_round(total: Column, digits: int = 2) -> Column:
     """Round an exact decimal total half up and return it as a DOUBLE."""
     return F.round(total, digits).cast("double")

@@ -52,8 +52,3 @@ def parse_date(s: Column, pattern: str = LOOSE_DATE_PATTERN) -> Column:
     """A DATE when the text matches the pattern and names a real calendar day
     ('2025-02-30' and '2017' give NULL)."""
     return F.when(s.rlike(pattern), F.try_to_date(s, "yyyy-M-d"))
-
-
-def to_money(c: Column) -> Column:
-    """Exact decimal form of a double amount (its shortest decimal spelling)."""
-    return c.try_cast(MONEY)

@@ -96,8 +96,11 @@ def cleaning_expressions(table: str) -> dict[str, Column]:
 
 
 def clean_table(table: str, raw: DataFrame) -> DataFrame:
-    """One projection from a raw table to its cleaned form."""
+    """One projection from a raw table to its cleaned form; cleaned rows stay
+    as they are."""
     exprs = cleaning_expressions(table)
+    if raw.columns == list(exprs) and dict(raw.dtypes).get("close_date") == "date":
+        return raw  # a raw export has text there, so these rows are cleaned already
     return normalize_columns(raw).select([e.alias(c) for c, e in exprs.items()])
 
 

@@ -32,7 +32,7 @@ CLEANED_TABLES = ("opportunities", "accounts", "sales_teams", "products")
 
 def profile_raw_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shape, NULLs and repeated rows of the five raw tables as stored."""
-    return profile_tables({n: read_raw(spark, source_dir, n) for n in RAW_TABLES})
+    return profile_tables({n: read_stored(spark, source_dir, n) for n in RAW_TABLES})
 
 
 def profile_cleaned_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def infer_column_types(name: str, df: DataFrame) -> DataFrame:
 def inferred_column_types_job(spark: SparkSession, source_dir: str) -> DataFrame:
     out = None
     for n in RAW_TABLES:
-        part = infer_column_types(n, read_raw(spark, source_dir, n))
+        part = infer_column_types(n, read_stored(spark, source_dir, n))
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealbook.functions.numeric import money_round, money_sum, ratio_half_up
+from dealbook.functions.numeric import money_round, money_sum, money_total, ratio_half_up
 from dealbook.operators.joins import left_join_dimension
 from dealbook.plans.cleaning import (
     CLEAN_ACCOUNTS_SQL,
@@ -94,10 +94,10 @@ def measure(name: str) -> Column:
         "won_opportunities": won,
         "lost_opportunities": lost,
         "open_opportunities": F.sum("is_open"),
-        "closed_won_revenue": money_round(money_sum(
-            F.when(F.col("is_won") == 1, F.col("close_value")).otherwise(F.lit(0.0)))),
-        "estimated_open_pipeline_value": money_round(money_sum(
-            F.when(F.col("is_open") == 1, F.col("estimated_opportunity_value")).otherwise(F.lit(0.0)))),
+        "closed_won_revenue": money_total(
+            F.when(F.col("is_won") == 1, F.col("close_value")).otherwise(F.lit(0.0))),
+        "estimated_open_pipeline_value": money_total(
+            F.when(F.col("is_open") == 1, F.col("estimated_opportunity_value")).otherwise(F.lit(0.0))),
         "win_rate": ratio_half_up(won, won + lost, 4),
         "avg_days_to_close": ratio_half_up(F.sum(days), F.count(days), 2),
         "opportunities_missing_account": F.sum("is_missing_account"),
@@ -191,7 +191,7 @@ def deal_size_summary(enriched_df: DataFrame) -> DataFrame:
     """Total pipeline value and average won deal size, one row."""
     won_value = F.when(F.col("is_won") == 1, F.col("close_value"))
     return enriched_df.agg(
-        money_round(money_sum(F.col("estimated_opportunity_value"))).alias("total_pipeline_value"),
+        money_total(F.col("estimated_opportunity_value")).alias("total_pipeline_value"),
         F.count(won_value).alias("won_deals_with_value"),
         ratio_half_up(money_sum(won_value), F.count(won_value), 2).alias("average_deal_size"))
 
@@ -201,18 +201,17 @@ def sector_series_revenue(enriched_df: DataFrame) -> DataFrame:
     return (enriched_df.where(F.col("is_won") == 1)
             .groupBy("sector", "series")
             .agg(F.count(F.lit(1)).alias("won_opportunities"),
-                 money_round(money_sum(F.col("close_value"))).alias("closed_won_revenue")))
+                 money_total(F.col("close_value")).alias("closed_won_revenue")))
 
 
 def top_accounts_by_revenue(snapshot: DataFrame, n: int = 10) -> DataFrame:
     """The n accounts with the highest closed-won revenue, ranked 1..n
-    (ties broken by account name in binary order)."""
+    (as shown, in cents; ties broken by account name in binary order)."""
     from pyspark.sql import Window
     won = F.col("deal_stage") == "Won"
     per_account = (snapshot.where(F.col("account").isNotNull())
                    .groupBy("account")
-                   .agg(F.coalesce(money_sum(F.when(won, F.col("close_value"))),
-                                   F.lit(0).cast("decimal(38,10)")).alias("_rev"),
+                   .agg(F.coalesce(money_total(F.when(won, F.col("close_value"))), F.lit(0.0)).alias("_rev"),
                         F.sum(F.when(won, 1).otherwise(0)).cast("bigint").alias("won_opportunities")))
     # The ranking window sees one row per account; a global top-n is the
     # feature here, and Spark plans it as a per-partition top-n before a single
@@ -220,7 +219,7 @@ def top_accounts_by_revenue(snapshot: DataFrame, n: int = 10) -> DataFrame:
     top = per_account.orderBy(F.col("_rev").desc(), F.col("account").asc()).limit(n)
     w = Window.orderBy(F.col("_rev").desc(), F.col("account").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "account",
-                      money_round(F.col("_rev")).alias("closed_won_revenue"),
+                      F.col("_rev").alias("closed_won_revenue"),
                       "won_opportunities")
 
 

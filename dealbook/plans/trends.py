@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealbook.functions.dates import month_start, quarter_start, utc_date
-from dealbook.functions.numeric import money_round, money_sum, ratio_half_up
+from dealbook.functions.numeric import money_round, money_sum, money_total, ratio_half_up
 from dealbook.plans.cleaning import cleaned
 from dealbook.plans.reports import enriched, sales_performance
 from dealbook.plans.snapshot import CURRENT_OPPORTUNITIES_SQL, current, stage_history
@@ -50,7 +50,7 @@ def monthly_closed_won_revenue(snapshot: DataFrame) -> DataFrame:
     return (snapshot.where(_won() & F.col("close_date").isNotNull())
             .groupBy(month_start(F.col("close_date")).alias("close_month"))
             .agg(F.count(F.lit(1)).alias("won_opportunities"),
-                 money_round(money_sum(F.col("close_value"))).alias("closed_won_revenue")))
+                 money_total(F.col("close_value")).alias("closed_won_revenue")))
 
 
 def quarterly_win_rate_by_office(enriched_df: DataFrame) -> DataFrame:

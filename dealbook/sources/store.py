@@ -21,6 +21,7 @@ import hashlib
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,20 +108,22 @@ class VersionedTable:
     def _data(self, version: int) -> str:
         return f"{self.root}/data/version={version}"
 
-    def last_commit(self) -> Commit | None:
+    def _commits(self) -> DataFrame:
+        """The commit log, empty before the first commit. Any other failure to
+        read it is raised: taken for an empty log, it would lose stored rows."""
         try:
-            log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log)
-        except Exception:
-            return None
-        row = log.orderBy(F.col("version").desc()).select("version", "progress").first()
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(self._log)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], _LOG_SCHEMA)
+
+    def last_commit(self) -> Commit | None:
+        row = self._commits().orderBy(F.col("version").desc()).select("version", "progress").first()
         return Commit(row["version"], row["progress"]) if row else None
 
     def is_committed(self, version: int) -> bool:
-        try:
-            log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log)
-        except Exception:
-            return False
-        return log.where(F.col("version") == version).limit(1).count() > 0
+        return self._commits().where(F.col("version") == version).limit(1).count() > 0
 
     def current(self) -> DataFrame:
         """Rows of the latest committed version; empty before the first."""
@@ -168,11 +171,7 @@ class BucketedTable(VersionedTable):
 
     def _layout(self) -> dict[int, int]:
         """Bucket -> newest committed version that wrote it."""
-        try:
-            log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log)
-            rows = log.where(F.col("buckets").isNotNull()).select("version", "buckets").collect()
-        except Exception:
-            return {}
+        rows = self._commits().where(F.col("buckets").isNotNull()).select("version", "buckets").collect()
         layout: dict[int, int] = {}
         for r in sorted(rows, key=lambda r: r["version"]):
             for b in filter(None, r["buckets"].split(",")):

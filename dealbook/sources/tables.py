@@ -10,8 +10,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dealbook.functions.text import normalize_header
+
 RAW_TABLES = ("opportunities", "accounts", "sales_teams", "products", "data_dictionary")
 DIMENSIONS = ("accounts", "sales_teams", "products")
 
@@ -47,22 +50,15 @@ def default_manifest(source_dir: str, names: Iterable[str] = RAW_TABLES) -> dict
     return {n: table_path(source_dir, n) for n in names}
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has task
-    slots (a table written as one large row group reads as one task) so the
-    row-wise work after it runs in parallel. Large tables already arrive in
-    many splits and pass through untouched, with no shuffle added."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
-
-
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema. The fact table is spread
-    over the available task slots when its files give too few splits."""
-    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(source_dir, name))
-    return spread_small_scan(df) if name == "opportunities" else df
+    """Read one raw table under its declared column names and types. A stored
+    header counts as the declared name it normalises to (` Account ` is
+    account); a declared column that no header names is NULL."""
+    df = read_stored(spark, source_dir, name)
+    headers = {normalize_header(c): c for c in reversed(df.columns)}
+    return df.select([
+        (F.col(f"`{headers[f.name]}`") if f.name in headers else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in RAW_SCHEMAS[name].fields])
 
 
 def read_stored(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -70,12 +66,6 @@ def read_stored(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
-def load_raw_tables(spark: SparkSession, source_dir: str,
-                    names: Iterable[str] = RAW_TABLES) -> dict[str, DataFrame]:
-    """The named raw tables, each read with its declared schema."""
-    return {n: read_raw(spark, source_dir, n) for n in names}
-
-
 def _readable(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
