@@ -2,7 +2,8 @@
 
 Pages are written as response records; a page whose payload equals that of a
 page with a smaller id becomes a revisit record that refers to it and carries no
-payload. Archives are plain WARC 1.1 files of a bounded number of records.
+payload. Archives hold a bounded number of WARC 1.1 records, each a gzip member
+of its own.
 
 The reader checks every record: its version line, its header, its length, the
 blank lines after it and its payload's digest. Where a check fails it searches
@@ -13,20 +14,24 @@ the bytes it passed over as a gap, so one damaged record costs only itself.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import uuid
 import zlib
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dealbook.sources.store import workspace_dir
 
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _MARK = re.compile(rb"WARC/1\.|\x1f\x8b\x08")
+_EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -41,6 +46,17 @@ def sha1_base32(payload: Column) -> Column:
     return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(31)), character), "")
 
 
+@F.pandas_udf(T.BinaryType())
+def _members(records: pd.Series) -> pd.Series:
+    """Each record as a gzip member without its last byte, which is zero: it is
+    the top byte of the record's length. Where that is not zero, from 16 MB on,
+    an empty member follows."""
+    def member(record: bytes) -> bytes:
+        packed = gzip.compress(record, 6, mtime=0)
+        return (packed if packed[-1] == 0 else packed + _EMPTY_MEMBER)[:-1]
+    return records.map(member)
+
+
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url",
                    payload_col: str = "html", date: str = "1970-01-01T00:00:00Z",
                    records_per_file: int = 1_000) -> None:
@@ -76,10 +92,10 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
             field("WARC-Refers-To", "<urn:page:", F.col("first").cast("string"), ">"))).otherwise(nothing),
         field("Content-Type", "application/http;msgtype=response"),
         field("Content-Length", F.octet_length("block").cast("string")),
-        # The writer ends each row with a line feed, the last byte of the record.
-        F.lit("\r\n"), F.col("block"), F.lit("\r\n\r"))
-    (pages.withColumn("block", block).select(record.alias("value"))
-     .write.option("maxRecordsPerFile", records_per_file).text(path))
+        F.lit("\r\n"), F.col("block"), F.lit("\r\n\r\n"))
+    # The writer ends each row with the separator, here the last byte of the member.
+    (pages.withColumn("block", block).select(_members(record.cast("binary")).cast("string").alias("value"))
+     .write.option("maxRecordsPerFile", records_per_file).option("lineSep", "\0").text(path))
 
 
 def _record(data: bytes, at: int) -> tuple[dict, bytes, int]:
@@ -116,18 +132,28 @@ def _record(data: bytes, at: int) -> tuple[dict, bytes, int]:
 
 
 def _member(data: bytes, at: int) -> tuple[dict, bytes, int]:
-    """The record in the gzip member at `at`."""
-    unzip = zlib.decompressobj(31)
+    """The record in the gzip member at `at`, with the empty members after it."""
+    content, end = _unzipped(data, at)
+    header, block, size = _record(content, 0)
+    if size != len(content):
+        raise ValueError("gzip member holds more than its record")
+    while data.startswith(_EMPTY_MEMBER, end):
+        end += len(_EMPTY_MEMBER)
+    return header, block, end
+
+
+def _unzipped(data: bytes, at: int, step: int = 1 << 16) -> tuple[bytes, int]:
+    """Content and end of the gzip member at `at`."""
+    unzip, parts = zlib.decompressobj(31), []
     try:
-        content = unzip.decompress(memoryview(data)[at:])
+        while not unzip.eof and at < len(data):
+            parts.append(unzip.decompress(data[at:at + step]))
+            at = min(at + step, len(data))
     except zlib.error as e:
         raise ValueError(f"damaged gzip member: {e}") from None
     if not unzip.eof:
         raise ValueError("gzip member without end")
-    header, block, end = _record(content, 0)
-    if end != len(content):
-        raise ValueError("gzip member holds more than its record")
-    return header, block, len(data) - len(unzip.unused_data)
+    return b"".join(parts), at - len(unzip.unused_data)
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict | None, bytes | str]]:

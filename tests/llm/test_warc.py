@@ -11,7 +11,7 @@ from dealbook.llm.warc import read_archives, salvage, write_archives
 from dealbook.sources.store import workspace_dir
 
 HTML = ["<p>é</p>", "", None, "WARC/1.1\r\nWARC-Type: response\r\n\r\n", "a\r\n\r\nb\n", "x" * 300_000, "<p>é</p>", None,
-        "\x00\x1f tail\n\r"]
+        "\x00\x1f tail\n\r", "y" * 17_000_000]
 
 
 def written(spark, rows):
