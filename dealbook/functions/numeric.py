@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from dealbook.functions.parse import MONEY
 
+# Amounts from here on are added as doubles, which no longer hold them to the cent.
+LARGE_AMOUNT = 1e15
+
 
 def ratio_half_up(num: Column, den: Column, digits: int) -> Column:
     """num / den rounded half up to `digits` decimals as a DOUBLE; NULL when
@@ -38,7 +41,7 @@ def money_total(c: Column) -> Column:
     NULL when no non-NULL value is summed. Amounts below 1e15 are summed exactly
     as decimals; larger ones, which a double no longer holds to the cent, are
     added as doubles, so none is lost."""
-    small = F.abs(c) < F.lit(1e15)
+    small = F.abs(c) < F.lit(LARGE_AMOUNT)
     exact = F.round(money_sum(F.when(small, c)), 2).cast("double")
     large = F.sum(F.when(~small, c))
     return F.when(large.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + large)

@@ -24,15 +24,16 @@ NULL_KEY_BUCKETS = 1024
 
 
 def left_join_dimension(fact: DataFrame, dim: DataFrame, key: str,
-                        attributes: Sequence[tuple[str, str]]) -> DataFrame:
+                        attributes: Sequence[tuple[str, str]], row_id: str) -> DataFrame:
     """fact LEFT JOIN dim ON fact.key = dim.key, adding the dimension's
-    `attributes` as (source column, output name) pairs. A dimension key listed
+    `attributes` as (source column, output name) pairs. Rows without a key are
+    spread by the fact's `row_id`, the only column this reads besides. A dimension key listed
     twice yields two rows; NULL and unmatched keys yield NULL attributes."""
     dim_cols = dim.where(F.col(key).isNotNull()).select(
         F.col(key).alias("_dim_key"), F.lit(0).alias("_dim_spread"),
         *[F.col(src).alias(out) for src, out in attributes])
     spread = F.when(F.col(key).isNull(),
-                    F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(NULL_KEY_BUCKETS))
+                    F.pmod(F.xxhash64(row_id), F.lit(NULL_KEY_BUCKETS))
                     ).otherwise(F.lit(0)).cast("int")
     left = fact.withColumn("_spread", spread)
     cond = (left[key] == dim_cols["_dim_key"]) & (left["_spread"] == dim_cols["_dim_spread"])

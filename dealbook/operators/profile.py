@@ -52,12 +52,6 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def duplicate_row_count(df: DataFrame) -> DataFrame:
-    """Rows equal to an earlier row in every column (NULLs equal), one row."""
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-              .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows")))
-
-
 def distinct_values(df: DataFrame, col: str) -> DataFrame:
     """Sorted distinct non-NULL values of a column with their row counts and
     a 1-based position in ascending binary order."""

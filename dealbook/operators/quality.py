@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealbook.operators.joins import left_join_dimension
+
 SEVERITY_RANK = {"Critical": 1, "High": 2, "Medium": 3, "Low": 4}
 
 
@@ -42,16 +44,13 @@ def not_accepted(c: Column, values: Sequence[str]) -> Column:
 
 
 def missing_parent(df: DataFrame, col: str, parent: DataFrame, parent_key: str,
-                   flag: str) -> DataFrame:
+                   flag: str, row_id: str) -> DataFrame:
     """Add `flag`: true when `col` is set but equals no `parent_key` value.
     Parent keys are deduplicated first, so repeated parents cannot multiply
-    fact rows, and NULL keys never meet the join."""
-    keys = (parent.where(F.col(parent_key).isNotNull())
-                  .select(F.col(parent_key).alias("_pk")).distinct()
-                  .withColumn("_found", F.lit(True)))
-    joined = df.join(keys, df[col] == keys["_pk"], "left")
-    return joined.withColumn(
-        flag, F.col(col).isNotNull() & F.col("_found").isNull()).drop("_pk", "_found")
+    fact rows; rows without a key are spread by `row_id`."""
+    keys = parent.select(F.col(parent_key).alias(col)).distinct().withColumn("_known", F.lit(True))
+    joined = left_join_dimension(df, keys, col, [("_known", "_found")], row_id)
+    return joined.withColumn(flag, F.col(col).isNotNull() & F.col("_found").isNull()).drop("_found")
 
 
 def required_when(c: Column, cond: Column) -> Column:
@@ -88,9 +87,20 @@ class Rule:
 
 
 def summary_counts(flagged: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row per rule with its failed_count, from one aggregate over the
-    flagged table."""
-    counts = flagged.agg(*[F.count_if(F.col(r.flag)).alias(r.rule_id) for r in rules])
+    """One row per rule with its failed_count, from one pass over the flagged
+    table. A rule whose flag the table lacks is the one on repeated record ids:
+    rows and failures are then counted per id first, and added up."""
+    counted = [r for r in rules if r.flag in flagged.columns]
+    repeats = [r for r in rules if r.flag not in flagged.columns]
+    counts = flagged
+    if repeats:
+        counts = flagged.groupBy(repeats[0].record_id).agg(
+            F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(r.flag)).alias(r.flag) for r in counted])
+        totals = [F.sum(r.flag).alias(r.rule_id) for r in counted]
+        totals += [F.sum(F.when(F.col("_rows") > 1, F.col("_rows"))).alias(r.rule_id) for r in repeats]
+    else:
+        totals = [F.count_if(F.col(r.flag)).alias(r.rule_id) for r in counted]
+    counts = counts.agg(*totals).na.fill(0)
     stack = F.inline(F.array(*[
         F.struct(F.lit(r.rule_id).alias("rule_id"), F.col(r.rule_id).alias("failed_count"))
         for r in rules]))
@@ -111,12 +121,3 @@ def detail_rows(flagged: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         for r in rules]
     failing = F.filter(F.array(*entries), lambda e: e.isNotNull())
     return flagged.select(F.inline(failing))
-
-
-def rules_frame(spark, rules: Sequence[Rule]) -> DataFrame:
-    """The rule catalogue as a small DataFrame."""
-    rows = [(r.rule_id, r.number, r.rule_name, r.table, r.severity,
-             SEVERITY_RANK[r.severity], r.recommended_action) for r in rules]
-    return spark.createDataFrame(
-        rows, "rule_id string, _number int, rule_name string, table_name string, "
-              "severity string, _severity_rank int, recommended_action string")

@@ -25,7 +25,7 @@ from dealbook.sources.store import BucketedTable, ensure_checkpoint_dir, job_dir
 from dealbook.sources.tables import read_raw
 
 # Version of the store layout; a new number starts a fresh store.
-STORE_FORMAT = 2
+STORE_FORMAT = 3
 # Hash buckets of the stored snapshot; each merge rewrites only the buckets
 # its rows touch.
 SNAPSHOT_BUCKETS = 16
@@ -74,10 +74,11 @@ def upsert_run(spark: SparkSession, raw: DataFrame, store: BucketedTable,
     done = int(last.progress) if last is not None and last.progress is not None else None
     if done is not None and done >= cutoff_micros:
         return False
-    landed = F.unix_micros("ingested_at")
-    new_rows = raw.where(landed <= cutoff_micros)
+    # Compared as timestamps, the bounds reach the Parquet scan.
+    landed = F.col("ingested_at")
+    new_rows = raw.where(landed <= F.timestamp_micros(F.lit(cutoff_micros)))
     if done is not None:
-        new_rows = new_rows.where(landed > done)
+        new_rows = new_rows.where(landed > F.timestamp_micros(F.lit(done)))
     merge_into(store, clean_opportunities(new_rows), (last.version + 1) if last else 1, str(cutoff_micros))
     return True
 

@@ -91,13 +91,13 @@ FLAG_COLUMNS = [r.flag for r in OPPORTUNITY_RULES]
 def flag_opportunities(opps: DataFrame, accounts: DataFrame, products: DataFrame,
                        sales_teams: DataFrame, count_repeats: bool = True) -> DataFrame:
     """All cleaned opportunity rows with the eleven rule flags added, each a
-    non-NULL boolean. With `count_repeats` off (for a stream, where repeats
-    are counted in keyed state instead) the repeated-id flag r1 is omitted."""
+    non-NULL boolean. With `count_repeats` off (where repeats are counted per
+    id instead: in a summary or a stream) the repeated-id flag r1 is omitted."""
     stage = F.col("deal_stage")
     df = repeated_key(opps, ["opportunity_id"], "r1") if count_repeats else opps
-    df = missing_parent(df, "product", products, "product", "r3")
-    df = missing_parent(df, "sales_agent", sales_teams, "sales_agent", "r4")
-    df = missing_parent(df, "account", accounts, "account", "r5")
+    df = missing_parent(df, "product", products, "product", "r3", "opportunity_id")
+    df = missing_parent(df, "sales_agent", sales_teams, "sales_agent", "r4", "opportunity_id")
+    df = missing_parent(df, "account", accounts, "account", "r5", "opportunity_id")
     return df.select(
         "*",
         not_accepted(stage, STAGES).alias("r2"),
@@ -123,14 +123,15 @@ def flag_sales_teams(sales_teams: DataFrame) -> DataFrame:
     return repeated_key(sales_teams, ["sales_agent"], "r14")
 
 
-def flagged_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """Each cleaned table with its rule flags."""
+def flagged_tables(spark: SparkSession, source_dir: str, count_repeats: bool = True) -> dict[str, DataFrame]:
+    """Each cleaned table with its rule flags; a summary needs no flag on
+    repeated opportunities."""
     opps = cleaned(spark, source_dir, "opportunities")
     acc = cleaned(spark, source_dir, "accounts")
     prod = cleaned(spark, source_dir, "products")
     team = cleaned(spark, source_dir, "sales_teams")
     return {
-        "opportunities": flag_opportunities(opps, acc, prod, team),
+        "opportunities": flag_opportunities(opps, acc, prod, team, count_repeats),
         "accounts": flag_accounts(acc),
         "products": flag_products(prod),
         "sales_teams": flag_sales_teams(team),
@@ -213,7 +214,7 @@ def opportunity_rule_flags_job(spark: SparkSession, source_dir: str) -> DataFram
 
 def data_quality_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the fifteen rules and store the ranked summary."""
-    summary = quality_summary(flagged_tables(spark, source_dir))
+    summary = quality_summary(flagged_tables(spark, source_dir, count_repeats=False))
     path = job_dir(spark, source_dir, "data_quality_summary")
     return write_table(summary.orderBy("position").coalesce(1), path)
 
@@ -238,7 +239,7 @@ def data_quality_monitor_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_trust_indicators_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rule pass rates by table and severity."""
-    return trust_indicators(quality_summary(flagged_tables(spark, source_dir)))
+    return trust_indicators(quality_summary(flagged_tables(spark, source_dir, count_repeats=False)))
 
 
 def daily_quality_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -35,6 +35,10 @@ STORED_TABLES = ("accounts", "products", "sales_teams", "opportunities",
 VIEWS = ("vw_data_quality_summary", "vw_executive_summary", "vw_product_performance",
          "vw_sales_performance", "vw_sales_pipeline_enriched")
 
+# Reports exported in the order of their keys.
+EXPORT_ORDER = {"vw_product_performance": ["product", "series"],
+                "vw_sales_performance": ["sales_agent", "manager", "regional_office"]}
+
 
 # ------------------------------------------------------------ inputs
 
@@ -92,8 +96,10 @@ def reporting_inputs(spark: SparkSession, source_dir: str, work: str) -> dict[st
     clean = {n: spark.read.parquet(f"{work}/cleaned/{n}") for n in CLEANERS}
     snapshot = write_table(current_snapshot(clean["opportunities"]), f"{work}/current_opportunities")
     flagged = {
-        "opportunities": quality_rules.flag_opportunities(
+        # Written once for the summary and the detail.
+        "opportunities": write_table(quality_rules.flag_opportunities(
             clean["opportunities"], clean["accounts"], clean["products"], clean["sales_teams"]),
+            f"{work}/flagged_opportunities"),
         "accounts": quality_rules.flag_accounts(clean["accounts"]),
         "products": quality_rules.flag_products(clean["products"]),
         "sales_teams": quality_rules.flag_sales_teams(clean["sales_teams"]),
@@ -122,11 +128,16 @@ def load_reporting_tables_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 # ------------------------------------------------------------ views
 
-def publish_reporting_views(spark: SparkSession, database: str = REPORTING_DATABASE) -> DataFrame:
+def publish_reporting_views(spark: SparkSession, database: str = REPORTING_DATABASE,
+                            enriched_path: str | None = None) -> DataFrame:
     """Define the five reporting views over the stored tables, replacing older
-    definitions, and list them in name order."""
+    definitions, and list them in name order. With `enriched_path` the enriched
+    opportunities are written there, and the views read them instead of joining
+    again each time."""
     t = {n: spark.table(f"{database}.{n}") for n in STORED_TABLES}
     enriched = reports.enrich(t["opportunities"], t["accounts"], t["products"], t["sales_teams"])
+    if enriched_path:
+        enriched = write_table(enriched, enriched_path)
     enriched.createOrReplaceTempView("vw_sales_pipeline_enriched")
     base = spark.table("vw_sales_pipeline_enriched")
     reports.executive_summary(base).createOrReplaceTempView("vw_executive_summary")
@@ -158,8 +169,12 @@ def export_reporting_views(spark: SparkSession, export_dir: str, views=VIEWS) ->
     if missing:
         raise MissingInputError("missing reporting views: " + ", ".join(missing))
     small = {"vw_executive_summary", "vw_data_quality_summary"}
-    rows = [(v, write_csv(spark.table(v), f"{export_dir}/{v}", single_file=v in small))
-            for v in sorted(views)]
+    rows = []
+    for v in sorted(views):
+        df = spark.table(v)
+        if v in EXPORT_ORDER:
+            df = df.orderBy(*EXPORT_ORDER[v])
+        rows.append((v, write_csv(df, f"{export_dir}/{v}", single_file=v in small)))
     return spark.createDataFrame(rows, "view_name string, row_count bigint")
 
 
@@ -176,7 +191,7 @@ def raw_to_reports(spark: SparkSession, source_dir: str, work: str,
     require_inputs(spark, default_manifest(source_dir, RAW_TABLES))
     tables = reporting_inputs(spark, source_dir, work)
     load_reporting_tables(spark, tables, work, database)
-    publish_reporting_views(spark, database)
+    publish_reporting_views(spark, database, f"{work}/enriched_opportunities")
     exported = export_reporting_views(spark, f"{work}/exports")
     return exported.select(F.col("view_name").alias("report_name"), "row_count")
 

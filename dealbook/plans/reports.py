@@ -44,13 +44,13 @@ def enrich(snapshot: DataFrame, accounts: DataFrame, products: DataFrame,
     flags, days to close and estimated value. Left joins keep every
     opportunity; a dimension key listed twice multiplies its rows."""
     df = left_join_dimension(snapshot, sales_teams, "sales_agent",
-                             [("manager", "manager"), ("regional_office", "regional_office")])
+                             [("manager", "manager"), ("regional_office", "regional_office")], "opportunity_id")
     df = left_join_dimension(df, products, "product",
-                             [("series", "series"), ("sales_price", "sales_price")])
+                             [("series", "series"), ("sales_price", "sales_price")], "opportunity_id")
     df = left_join_dimension(df, accounts, "account",
                              [("sector", "sector"), ("revenue", "account_revenue"),
                               ("employees", "account_employees"),
-                              ("office_location", "office_location")])
+                              ("office_location", "office_location")], "opportunity_id")
     stage = F.col("deal_stage")
     return df.select(
         *[c for c in ENRICHED_COLUMNS[:16]],

@@ -149,8 +149,8 @@ class VersionedTable:
 class BucketedTable(VersionedTable):
     """A versioned table keyed on one column, stored copy-on-write by hash
     bucket: a commit writes only the buckets its rows fall in, under a new
-    version folder, and its commit-log entry names those buckets. A reader
-    takes each bucket from the newest committed version that wrote it, so a
+    version folder, and its commit-log entry lists every bucket with the newest
+    version that wrote it. A reader needs the newest entry alone, so a
     merge of a small batch into a large table rewrites a few buckets instead
     of the whole table, and data and progress still commit together."""
 
@@ -170,13 +170,11 @@ class BucketedTable(VersionedTable):
         return sorted(r[0] for r in df.select(self.bucket().alias("b")).distinct().collect())
 
     def _layout(self) -> dict[int, int]:
-        """Bucket -> newest committed version that wrote it."""
-        rows = self._commits().where(F.col("buckets").isNotNull()).select("version", "buckets").collect()
-        layout: dict[int, int] = {}
-        for r in sorted(rows, key=lambda r: r["version"]):
-            for b in filter(None, r["buckets"].split(",")):
-                layout[int(b)] = r["version"]
-        return layout
+        """Bucket -> newest committed version that wrote it, as the newest log
+        entry lists them."""
+        row = self._commits().orderBy(F.col("version").desc()).select("buckets").first()
+        entries = row["buckets"].split(",") if row and row["buckets"] else []
+        return {int(b): int(v) for b, v in (e.split(":") for e in entries)}
 
     def read_buckets(self, buckets) -> DataFrame:
         """Current rows of the given buckets: one scan of exactly the bucket
@@ -194,9 +192,10 @@ class BucketedTable(VersionedTable):
     def commit_buckets(self, rows: DataFrame, buckets, version: int, progress: str | None) -> None:
         """Write the complete new contents of `buckets` as version `version`,
         then publish them with the progress marker in one log append."""
-        # Rows of one bucket go to one task, so each bucket is one file per
-        # version rather than one file per task and bucket.
+        layout = self._layout() | dict.fromkeys(buckets, version)
+        # Rows are gathered by bucket to write few files; Spark splits a bucket
+        # too large for one task.
         (rows.select(*[f.name for f in self.schema.fields], self.bucket().alias("_bucket"))
-             .repartition(max(1, len(buckets)), "_bucket")
+             .hint("rebalance", F.col("_bucket"))
              .write.mode("overwrite").partitionBy("_bucket").parquet(self._data(version)))
-        self._append_log(version, progress, ",".join(str(b) for b in sorted(buckets)))
+        self._append_log(version, progress, ",".join(f"{b}:{v}" for b, v in sorted(layout.items())))

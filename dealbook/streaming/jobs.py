@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dealbook.functions.dates import hours_between, utc_date
-from dealbook.functions.numeric import money_round, ratio_half_up
+from dealbook.functions.numeric import LARGE_AMOUNT, money_round, money_sum, ratio_half_up
 from dealbook.functions.parse import MONEY
 from dealbook.plans.cleaning import clean_opportunities, cleaned
 from dealbook.plans.incremental import merge_into, snapshot_store
@@ -39,7 +39,7 @@ from dealbook.sources.tables import RAW_SCHEMAS
 # Version of the layout of checkpoints and stores kept by these jobs. A job
 # whose state layout changes gets a new number, so it starts from fresh
 # folders instead of resuming from state written by an older plan.
-STATE_FORMAT = 2
+STATE_FORMAT = 3
 
 
 def _state_root(spark: SparkSession, source_dir: str, job: str) -> str:
@@ -88,8 +88,25 @@ def streaming_current_opportunities_job(spark: SparkSession, source_dir: str) ->
 
 # ------------------------------------------------------------ executive summary
 
-_COMPONENTS = ["n", "won", "lost", "open", "missing", "rev_sum", "rev_terms",
-               "pipe_sum", "pipe_terms", "days_sum", "days_n"]
+# Money is kept as the batch reports add it: amounts below 1e15 exactly (_sum),
+# larger ones as doubles (_large, with their number).
+_COUNTS = ["n", "won", "lost", "open", "missing", "rev_terms", "rev_large_terms", "pipe_terms",
+           "pipe_large_terms", "days_sum", "days_n"]
+_EXACT = ["rev_sum", "pipe_sum"]
+_LARGE = ["rev_large", "pipe_large"]
+
+
+def _money_parts(value: Column, name: str, s: Column) -> list[Column]:
+    small = F.abs(value) < F.lit(LARGE_AMOUNT)
+    return [(F.coalesce(money_sum(F.when(small, value)), F.lit(0).cast(MONEY)) * s).alias(f"{name}_sum"),
+            (F.count(value) * s).alias(f"{name}_terms"),
+            (F.coalesce(F.sum(F.when(~small, value)), F.lit(0.0)) * s).alias(f"{name}_large"),
+            (F.count_if(~small) * s).alias(f"{name}_large_terms")]
+
+
+def _money(name: str) -> Column:
+    large = F.when(F.col(f"{name}_large_terms") > 0, F.col(f"{name}_large")).otherwise(F.lit(0.0))
+    return F.when(F.col(f"{name}_terms") > 0, money_round(F.col(f"{name}_sum").cast(MONEY)) + large)
 
 
 def _signed_components(enriched: DataFrame, sign: int) -> DataFrame:
@@ -97,8 +114,8 @@ def _signed_components(enriched: DataFrame, sign: int) -> DataFrame:
     s = F.lit(sign)
     won, open_ = F.col("is_won") == 1, F.col("is_open") == 1
     closed = (F.col("is_won") + F.col("is_lost")) > 0
-    rev = F.when(won, F.col("close_value")).otherwise(F.lit(0.0)).try_cast(MONEY)
-    pipe = F.when(open_, F.col("estimated_opportunity_value")).otherwise(F.lit(0.0)).try_cast(MONEY)
+    rev = F.when(won, F.col("close_value")).otherwise(F.lit(0.0))
+    pipe = F.when(open_, F.col("estimated_opportunity_value")).otherwise(F.lit(0.0))
     days = F.when(closed, F.col("days_to_close"))
     return enriched.agg(
         (F.count(F.lit(1)) * s).alias("n"),
@@ -106,35 +123,25 @@ def _signed_components(enriched: DataFrame, sign: int) -> DataFrame:
         (F.coalesce(F.sum("is_lost"), F.lit(0)) * s).alias("lost"),
         (F.coalesce(F.sum("is_open"), F.lit(0)) * s).alias("open"),
         (F.coalesce(F.sum("is_missing_account"), F.lit(0)) * s).alias("missing"),
-        (F.coalesce(F.sum(rev), F.lit(0).cast(MONEY)) * s).alias("rev_sum"),
-        (F.count(rev) * s).alias("rev_terms"),
-        (F.coalesce(F.sum(pipe), F.lit(0).cast(MONEY)) * s).alias("pipe_sum"),
-        (F.count(pipe) * s).alias("pipe_terms"),
+        *_money_parts(rev, "rev", s),
+        *_money_parts(pipe, "pipe", s),
         (F.coalesce(F.sum(days), F.lit(0)) * s).alias("days_sum"),
         (F.count(days) * s).alias("days_n"))
 
 
 def _add(acc: dict, row) -> dict:
-    out = dict(acc)
-    for k in _COMPONENTS:
-        v = row[k]
-        if k in ("rev_sum", "pipe_sum"):
-            out[k] = str(Decimal(out.get(k, "0")) + Decimal(str(v)))
-        else:
-            out[k] = int(out.get(k, 0)) + int(v)
-    return out
+    return ({k: int(acc.get(k, 0)) + int(row[k]) for k in _COUNTS}
+            | {k: str(Decimal(acc.get(k, "0")) + row[k]) for k in _EXACT}
+            | {k: acc.get(k, 0.0) + row[k] for k in _LARGE})
 
 
 def summary_from_components(spark: SparkSession, acc: dict) -> DataFrame:
     """The executive summary row from accumulated components, with the same
     NULL and rounding rules as the batch report."""
-    row = {k: acc.get(k, 0) for k in _COMPONENTS}
-    df = spark.createDataFrame(
-        [(int(row["n"]), int(row["won"]), int(row["lost"]), int(row["open"]), int(row["missing"]),
-          str(row["rev_sum"]), int(row["rev_terms"]), str(row["pipe_sum"]), int(row["pipe_terms"]),
-          int(row["days_sum"]), int(row["days_n"]))],
-        "n bigint, won bigint, lost bigint, open bigint, missing bigint, rev_sum string, "
-        "rev_terms bigint, pipe_sum string, pipe_terms bigint, days_sum bigint, days_n bigint")
+    row = ([int(acc.get(k, 0)) for k in _COUNTS] + [acc.get(k, "0") for k in _EXACT]
+           + [float(acc.get(k, 0.0)) for k in _LARGE])
+    df = spark.createDataFrame([tuple(row)], ", ".join(
+        [f"{k} bigint" for k in _COUNTS] + [f"{k} string" for k in _EXACT] + [f"{k} double" for k in _LARGE]))
     empty = F.col("n") == 0
     won, lost = F.col("won"), F.col("lost")
     return df.select(
@@ -142,9 +149,8 @@ def summary_from_components(spark: SparkSession, acc: dict) -> DataFrame:
         F.when(~empty, won).alias("won_opportunities"),
         F.when(~empty, lost).alias("lost_opportunities"),
         F.when(~empty, F.col("open")).alias("open_opportunities"),
-        F.when(F.col("rev_terms") > 0, money_round(F.col("rev_sum").cast(MONEY))).alias("closed_won_revenue"),
-        F.when(F.col("pipe_terms") > 0, money_round(F.col("pipe_sum").cast(MONEY)))
-        .alias("estimated_open_pipeline_value"),
+        _money("rev").alias("closed_won_revenue"),
+        _money("pipe").alias("estimated_open_pipeline_value"),
         ratio_half_up(won, won + lost, 4).alias("win_rate"),
         ratio_half_up(F.col("days_sum"), F.col("days_n"), 2).alias("avg_days_to_close"),
         F.when(~empty, F.col("missing")).alias("opportunities_missing_account"),
@@ -207,9 +213,12 @@ def _keyed_replace(store: VersionedTable, key: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         if store.is_committed(batch_id):
             return
-        fresh = batch.select(key, "value")
-        kept = store.current().join(fresh.select(key), key, "left_anti")
-        store.commit(kept.unionByName(fresh), batch_id, str(batch_id))
+        fresh = batch.select(key, "value").persist()
+        try:
+            kept = store.current().join(fresh.select(key), key, "left_anti")
+            store.commit(kept.unionByName(fresh), batch_id, str(batch_id))
+        finally:
+            fresh.unpersist()
     return apply
 
 
