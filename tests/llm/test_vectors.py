@@ -58,6 +58,20 @@ def test_large_groups_of_close_directions(spark):
         assert len(got) == 300 and len({r.component_id for r in got}) <= groups
 
 
+def test_all_links_of_many_unequal_near_copies(spark):
+    rng = np.random.default_rng(4)
+    x = rng.standard_normal((6_000, 64))
+    x[:5_000] = x[0] + 0.08 * x[:5_000]  # every two of them link
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.98).sum(1) - 1
+    assert expected[:5_000].min() == 4_999
+    table = spark.createDataFrame([(i, v, 0) for i, v in enumerate(x.tolist())],
+                                  "vec_id bigint, embedding array<double>, label int")
+    got = {r.vec_id: r for r in near_duplicates(table).collect()}
+    assert [got[i].n_links for i in range(6_000)] == expected.tolist()
+    assert {got[i].component_id for i in range(5_000)} == {0}
+
+
 def test_empty_table(spark):
     table = spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")
     assert near_duplicates(table).collect() == []
