@@ -102,7 +102,8 @@ class Parser:
                 for c, to in out.items():
                     self.next[begin + state, c] = begin + to
         self.start = starts[:-1].astype(np.int32)
-        self.bits = np.array([math.log2(len(t)) for t in joined])
+        # A phrase is a place in the sample or else a letter, which keeps tiny samples from looking close.
+        self.bits = np.array([math.log2(len(t) + len(self.alphabet)) for t in joined])
 
     def symbols(self, codes: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.alphabet, codes), len(self.alphabet) - 1)
@@ -152,15 +153,21 @@ class Parser:
 
 
 def train(docs: DataFrame, texts_per_language: int = 40, most_chars: int = 5_000) -> Parser:
-    """Build a parser from up to `texts_per_language` labelled texts of at most
-    `most_chars` characters per language, outside the held-out fifth."""
-    usable = docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id"))
-                        & F.length("text").between(20, most_chars))
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (usable.select("doc_id", "lang").withColumn("nth", F.row_number().over(by_hash))
+    """Build a parser from up to `texts_per_language` labelled texts per
+    language, outside the held-out fifth. Texts of 20 to `most_chars` characters
+    are preferred. A language with too few of them is also learnt from its longer
+    texts, up to `most_chars` characters of each from its first letter on, and
+    then from its shorter ones."""
+    size = F.length("text")
+    usable = docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id")) & F.col("text").rlike(r"\p{L}"))
+    usable = usable.withColumn("_choice", F.when(size > most_chars, 1).when(size < 20, 2).otherwise(0))
+    by_hash = Window.partitionBy("lang").orderBy("_choice", F.xxhash64("doc_id"), "doc_id")
+    chosen = (usable.select("doc_id", "lang", "_choice").withColumn("nth", F.row_number().over(by_hash))
               .where(F.col("nth") <= texts_per_language).select("doc_id", "lang"))
     samples: dict[str, list[str]] = {}
-    rows = docs.select("doc_id", "text", "lang").join(
+    stretch = F.regexp_extract("text", rf"(?s)\p{{L}}.{{0,{most_chars - 1}}}", 0)
+    text = F.when(size > most_chars, stretch).otherwise(F.col("text")).alias("text")
+    rows = usable.select("doc_id", text, "lang").join(
         F.broadcast(chosen), ["doc_id", "lang"], "left_semi")  # texts_per_language ids a language
     for r in rows.orderBy("doc_id", "text").toLocalIterator():
         samples.setdefault(r["lang"], []).append(r["text"])

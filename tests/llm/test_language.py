@@ -59,6 +59,22 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_languages_with_only_long_or_only_short_texts(spark):
+    """Syllables stand for languages here; the texts are made up."""
+    rng = random.Random(5)
+    kinds = {"usual": (["ka", "lo", "mi", "tu"], 20), "long": (["sch", "ein", "ung", "lo"], 1_000),
+             "short": (["что", "это", "не"], 2)}
+    rows = [(i, " ".join("".join(rng.choices(syllables, k=3)) for _ in range(words))[:19 if words == 2 else None], k)
+            for i in range(300) for k in [list(kinds)[i % 3]] for syllables, words in [kinds[k]]]
+    rows = [(i, "7 " * 6_000 + t if k == "long" else t, k) for i, t, k in rows]
+    rows += [(1_000 + i, "k", "tiny") for i in range(5)] + [(2_000 + i, "12 !", "none") for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    parser = train(docs)
+    assert parser.languages == ["long", "short", "tiny", "usual"]
+    got = {r.doc_id: r.lang_pred for r in identify(docs, parser).collect()}
+    assert all(got[i] == k for i, _, k in rows if i < 1_000)
+
+
 def test_nothing_learnt_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "text", None)], "doc_id bigint, text string, lang string")
     parser = train(docs)
