@@ -131,15 +131,16 @@ def _record(data: bytes, at: int) -> tuple[dict, bytes, int]:
     return header, block, end + 4
 
 
-def _member(data: bytes, at: int) -> tuple[dict, bytes, int]:
-    """The record in the gzip member at `at`, with the empty members after it."""
+def _member(data: bytes, at: int) -> tuple[list[tuple[dict | None, bytes | str]], int]:
+    """Records and gaps in the gzip member at `at`, and its end, with the empty
+    members after it. ValueError if it holds no valid record."""
     content, end = _unzipped(data, at)
-    header, block, size = _record(content, 0)
-    if size != len(content):
-        raise ValueError("gzip member holds more than its record")
+    found = [(header, block) for _, _, header, block in salvage(content)]
+    if all(header is None for header, _ in found):
+        raise ValueError(found[0][1] if found else "empty gzip member")
     while data.startswith(_EMPTY_MEMBER, end):
         end += len(_EMPTY_MEMBER)
-    return header, block, end
+    return found, end
 
 
 def _unzipped(data: bytes, at: int, step: int = 1 << 16) -> tuple[bytes, int]:
@@ -158,11 +159,16 @@ def _unzipped(data: bytes, at: int, step: int = 1 << 16) -> tuple[bytes, int]:
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict | None, bytes | str]]:
     """Records of an archive as (from, to, header, block), and the gaps between
-    them as (from, to, None, reason)."""
+    them as (from, to, None, reason). What lies in one gzip member has the
+    bounds of that member."""
     at, gap, reason = 0, None, ""
     while at < len(data):
         try:
-            header, block, end = (_member if data.startswith(b"\x1f\x8b", at) else _record)(data, at)
+            if data.startswith(b"\x1f\x8b", at):
+                found, end = _member(data, at)
+            else:
+                header, block, end = _record(data, at)
+                found = [(header, block)]
         except ValueError as e:
             if gap is None:
                 gap, reason = at, str(e)
@@ -172,7 +178,8 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, dict | None, bytes | str]]:
         if gap is not None:
             yield gap, at, None, reason
             gap = None
-        yield at, end, header, block
+        for header, block in found:
+            yield at, end, header, block
         at = end
     if gap is not None:
         yield gap, len(data), None, reason

@@ -64,3 +64,13 @@ def test_salvage_goes_on_after_damage():
         assert spans[0][0] == 0 and spans[-1][1] == len(data)
         assert all(x[1] == y[0] for x, y in zip(spans, spans[1:]))  # every byte is in a record or a gap
         assert [b - a for a, b, h, _ in found if not h] == [len(flipped), 4, 50, len(packed[7]) - 9]
+
+
+def test_member_of_several_records():
+    """One of the records is damaged on purpose for this test."""
+    parts = [record(i, b"payload %d" % i) for i in range(5)]
+    data = gzip.compress(b"".join(parts))
+    assert [h["warc-record-id"] for _, _, h, _ in salvage(data)] == [f"<urn:page:{i}>" for i in range(5)]
+    parts[2] = parts[2].replace(b"payload 2", b"payload 3")
+    found = list(salvage(gzip.compress(b"".join(parts)) + gzip.compress(record(7, b"next"))))
+    assert [h and h["warc-record-id"][10:-1] for _, _, h, _ in found] == ["0", "1", None, "3", "4", "7"]
