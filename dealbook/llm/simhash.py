@@ -93,7 +93,7 @@ def _links(radius: int):
         label = np.arange(len(order))
         for i, j in close_pairs(keys[order], prints[order], radius):
             join_labels(label, i, j)
-        ids = table.column("first_id").to_numpy()[order]
+        ids = table.column("fingerprint").to_numpy()[order]
         linked = np.flatnonzero(label != np.arange(len(label)))
         return pa.table([pa.array(ids[linked]), pa.array(ids[label[linked]])], schema=schema)
     return run
@@ -104,7 +104,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Group documents whose fingerprints link, directly or through others.
 
     Returns one row per input row: doc_id, fingerprint (signed 64-bit) and
-    component_id, the smallest doc_id of the group. Null and empty texts share
+    component_id, the smallest doc_id of the group, null if none of its
+    documents has one. Null and empty texts share
     the fingerprint zero and link with each other. `task_rows` bounds the
     fingerprints compared in one task."""
     prints = materialize(fingerprints(
@@ -116,17 +117,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.shiftrightunsigned("fingerprint", i * bits) if i == radius else
         F.shiftrightunsigned("fingerprint", i * bits).bitwiseAND(F.lit((1 << bits) - 1))
         for i in range(parts)])).alias("part", "value")
-    rows = (distinct.select("fingerprint", "first_id", part)
+    rows = (distinct.select("fingerprint", part)
             .withColumn("share", F.xxhash64("part", "value")).drop("part", "value"))
     rows = in_chunk_pairs(rows, "share", "fingerprint", task_rows // 2)
     tasks = max(1, math.ceil(distinct.count() * parts / task_rows))
     links = (rows.withColumn("key", F.xxhash64("share", "pair"))
              .withColumn("task", spread("key", tasks))
-             .select("task", "key", "fingerprint", "first_id")
+             .select("task", "key", "fingerprint")
              .groupBy("task").applyInArrow(_links(radius), "src bigint, dst bigint"))
-    groups = connected_components(links, distinct.select(F.col("first_id").alias("node")))
-    named = (distinct.join(groups, F.col("first_id") == F.col("node"))
-             .select("fingerprint", F.col("component").alias("component_id")))
+    groups = connected_components(links, distinct.select(F.col("fingerprint").alias("node")))
+    groups = materialize(distinct.join(groups, F.col("fingerprint") == F.col("node")).drop("node"))
+    names = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = groups.join(names, "component").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 

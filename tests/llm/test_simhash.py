@@ -69,6 +69,15 @@ def test_empty_table_and_repeated_rows(spark):
     assert [r.component_id for r in near_duplicates(twice).collect()] == [4, 4]
 
 
+def test_documents_without_id(spark):
+    base = [str(i) for i in range(400)]
+    near = " ".join(base[:-1] + ["x"])
+    assert 0 < (fingerprint(" ".join(base).encode()) ^ fingerprint(near.encode())).bit_count() <= 3
+    rows = [(None, "only this one"), (None, "a b c d"), (8, "a b c d"), (None, near), (5, " ".join(base))]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 5), (0, 8), (5, 5), (8, 8)]
+
+
 def test_tiles_find_every_close_pair():
     rng = np.random.default_rng(3)
     prints = rng.integers(0, 1 << 63, 900, dtype=np.uint64)
