@@ -207,26 +207,32 @@ def divergence(docs: DataFrame, min_docs: int = 3, top: int = 200, text_col: str
         all_sources[r.lang][r.source] = r.total
 
     def compare(batches):
+        sums, best = {}, defaultdict(list)
         for batch in batches:
             for volume in batch.to_pylist():
                 lang, known = volume["lang"], all_sources[volume["lang"]]
-                names, line = list(known), {s: i for i, s in enumerate(known)}
-                counts = np.zeros((len(names), volume["terms"]), np.int64)
+                line = {s: i for i, s in enumerate(known)}
+                counts = np.zeros((len(known), volume["terms"]), np.int64)
                 counts[[line[s] for s in volume["sources"]]] = np.frombuffer(volume["counts"], np.int64).reshape(
                     -1, volume["terms"])
                 total = np.array(list(known.values()), np.int64)
                 p = _shares(counts, total[:, None], terms[lang])
                 q = _shares(counts.sum(axis=0), total.sum(), terms[lang])
-                automaton, found = Transducer(volume["automaton"]), []
-                for i, name in enumerate(names):
-                    sums = ((p[i] - p) ** 2 // p).sum(axis=1).tolist()
-                    found += [(lang, name, "pair", names[j], s, None) for j, s in enumerate(sums) if j != i]
+                sums[lang] = sums.get(lang, 0) + np.array([((own - p) ** 2 // p).sum(axis=1) for own in p])
+                automaton, offset = Transducer(volume["automaton"]), offsets[lang, volume["first"]]
+                for i, name in enumerate(known):
                     more = np.flatnonzero((counts[i] > 0) & (p[i] > q))
                     weight = (p[i, more] - q[more]) ** 2 // q[more]
-                    best = np.argsort(-weight, kind="stable")[:top]  # no other can be among the top of all volumes
-                    found += [(lang, name, "term", automaton.spell(t), w, offsets[lang, volume["first"]] + t)
-                              for t, w in zip(more[best].tolist(), weight[best].tolist())]
-                yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*found), _FINDINGS)], schema=_FINDINGS)
+                    new = np.argsort(-weight, kind="stable")[:top]
+                    ahead = sorted(best[lang, name] + [(-w, offset + t, None) for w, t in zip(
+                        weight[new].tolist(), more[new].tolist())], key=lambda x: x[:2])[:top]
+                    best[lang, name] = [(w, t, automaton.spell(t - offset) if term is None else term)
+                                        for w, t, term in ahead]
+        found = [(lang, name, "pair", other, int(sums[lang][i, j]), None) for lang in sums
+                 for i, name in enumerate(all_sources[lang]) for j, other in enumerate(all_sources[lang]) if i != j]
+        found += [(*group, "term", term, -w, t) for group, ahead in best.items() for w, t, term in ahead]
+        if found:
+            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*found), _FINDINGS)], schema=_FINDINGS)
     found = materialize(counted.mapInArrow(compare, "lang string, source string, part string, item string, "
                                                     "value bigint, place bigint"))
     other = sizes.select("lang", F.col("source").alias("item"))
