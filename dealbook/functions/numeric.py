@@ -36,15 +36,35 @@ def money_sum(c: Column) -> Column:
     return F.sum(c.try_cast(MONEY))
 
 
+def money_parts(c: Column) -> Column:
+    """Sum of a DOUBLE amount column in two parts, which can be added up further
+    before `money_value` rounds them: amounts below 1e15 exactly, as a decimal,
+    and larger ones, which a double no longer holds to the cent, as a DOUBLE. A
+    part without amounts is NULL."""
+    small = F.abs(c) < F.lit(LARGE_AMOUNT)
+    return F.struct(money_sum(F.when(small, c)).alias("exact"), F.sum(F.when(~small, c)).alias("large"))
+
+
+def money_value(exact: Column, large: Column) -> Column:
+    """A total in two parts, rounded half up to cents, as a DOUBLE; NULL when
+    both parts are."""
+    rounded = money_round(exact)
+    return F.when(large.isNull(), rounded).otherwise(F.coalesce(rounded, F.lit(0.0)) + large)
+
+
+def money_mean(parts: Column, count: Column) -> Column:
+    """A total of `money_parts` over `count`, rounded half up to cents; NULL when
+    count is 0."""
+    exact, large = parts["exact"], parts["large"]
+    total = F.coalesce(exact.cast("double"), F.lit(0.0)) + large
+    return F.when(large.isNull(), ratio_half_up(exact, count, 2)).otherwise(F.round(total / count, 2))
+
+
 def money_total(c: Column) -> Column:
     """Sum of a DOUBLE amount column, rounded half up to cents, as a DOUBLE;
-    NULL when no non-NULL value is summed. Amounts below 1e15 are summed exactly
-    as decimals; larger ones, which a double no longer holds to the cent, are
-    added as doubles, so none is lost."""
-    small = F.abs(c) < F.lit(LARGE_AMOUNT)
-    exact = F.round(money_sum(F.when(small, c)), 2).cast("double")
-    large = F.sum(F.when(~small, c))
-    return F.when(large.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + large)
+    NULL when no non-NULL value is summed. No amount is lost, however large."""
+    parts = money_parts(c)
+    return money_value(parts["exact"], parts["large"])
 
 
 def money_round(total: Column, digits: int = 2) -> Column:

@@ -6,6 +6,8 @@ codegen on the executors; no Python runs per row.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -65,3 +67,18 @@ def fold_name(c: Column) -> Column:
 def normalize_header(name: str) -> str:
     """Header normalisation: strip, lower-case, each space becomes '_'."""
     return name.strip().lower().replace(" ", "_")
+
+
+class ColumnCollisionError(ValueError):
+    """Raised when two headers normalise to the same name."""
+
+
+def normalize_headers(names: Sequence[str], aliases: Mapping[str, str] | None = None) -> list[str]:
+    """Every header normalised, then replaced by its alias if it has one; fails
+    when that gives two columns one name."""
+    found = [normalize_header(n) for n in names]
+    found = [(aliases or {}).get(n, n) for n in found]
+    repeated = sorted({n for n in found if found.count(n) > 1})
+    if repeated:
+        raise ColumnCollisionError(f"several headers stand for {', '.join(repeated)}: {list(names)}")
+    return found

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealbook.functions.parse import parse_date, parse_double, parse_whole_long
-from dealbook.functions.text import clean_text, normalize_header, title_case
+from dealbook.functions.text import clean_text, normalize_headers, title_case
 from dealbook.sources.store import job_dir, write_table
 from dealbook.sources.tables import read_raw
 
@@ -45,16 +45,9 @@ TEXT_COLUMNS = {
 }
 
 
-class ColumnCollisionError(ValueError):
-    """Raised when two headers normalise to the same name."""
-
-
 def normalize_columns(df: DataFrame) -> DataFrame:
     """Strip and lower-case headers, each space becoming '_'."""
-    names = [normalize_header(c) for c in df.columns]
-    if len(set(names)) != len(names):
-        raise ColumnCollisionError(f"headers collide after normalising: {names}")
-    return df.toDF(*names)
+    return df.toDF(*normalize_headers(df.columns))
 
 
 def _text(c: str) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealbook.functions.numeric import money_round, money_sum
+from dealbook.functions.numeric import money_parts, money_value
 from dealbook.operators.graph import connected_components, resolve_chains
 from dealbook.operators.similarity import similar_pairs
 from dealbook.plans.cleaning import cleaned
@@ -39,13 +39,13 @@ def group_revenue_rollup(parents: DataFrame, snapshot: DataFrame) -> DataFrame:
     members = parents.where(F.col("ultimate_parent").isNotNull()).select("account", "ultimate_parent")
     won = (snapshot.where((F.col("deal_stage") == "Won") & F.col("account").isNotNull())
            .groupBy("account")
-           .agg(F.count(F.lit(1)).alias("_won"), money_sum(F.col("close_value")).alias("_rev")))
+           .agg(F.count(F.lit(1)).alias("_won"), money_parts(F.col("close_value")).alias("_rev")))
     per_member = members.join(won, "account", "left")
-    zero = F.lit(0).cast("decimal(38,10)")
     return (per_member.groupBy("ultimate_parent")
             .agg(F.count(F.lit(1)).alias("member_accounts"),
                  F.coalesce(F.sum("_won"), F.lit(0)).cast("bigint").alias("won_opportunities"),
-                 money_round(F.coalesce(F.sum("_rev"), zero)).alias("closed_won_revenue")))
+                 F.coalesce(money_value(F.sum("_rev.exact"), F.sum("_rev.large")), F.lit(0.0))
+                 .alias("closed_won_revenue")))
 
 
 def corporate_groups(accounts: DataFrame) -> DataFrame:

@@ -1,25 +1,28 @@
 """The reporting layer: stored tables, named views, CSV exports and the
 end-to-end job from raw exports to reports.
 
-``raw_to_reports`` runs the whole chain. It writes each intermediate once
-(cleaned tables, current snapshot, quality reports) and reads the written
-files back for the next step, so nothing upstream is computed twice and
-lineage stays short. Every output is replaced in full on each run, so a
+``raw_to_reports`` and ``csv_to_reports`` run the whole chain. They write each
+table once (cleaned tables, current snapshot, quality reports) and read the
+written files back for the next step, so nothing upstream is computed twice and
+lineage stays short; the stored tables are names for these same files. Every output is replaced in full on each run, so a
 rerun after a stop leaves the same tables and exports as an uninterrupted
 run.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealbook.plans import quality_rules, reports
-from dealbook.plans.cleaning import CLEANERS, write_cleaned
+from dealbook.plans.cleaning import CLEANERS
 from dealbook.plans.snapshot import current_snapshot
-from dealbook.sources.csv import read_csv, write_csv
+from dealbook.sources.csv import read_csv, read_lines, write_csv
+from dealbook.sources.exports import read_csv_exports
 from dealbook.sources.store import job_dir, write_table
 from dealbook.sources.tables import (
     RAW_TABLES,
@@ -29,7 +32,6 @@ from dealbook.sources.tables import (
     require_inputs,
 )
 
-REPORTING_DATABASE = "crm_reporting"
 STORED_TABLES = ("accounts", "products", "sales_teams", "opportunities",
                  "data_quality_summary", "data_quality_detail")
 VIEWS = ("vw_data_quality_summary", "vw_executive_summary", "vw_product_performance",
@@ -77,24 +79,20 @@ def csv_round_trip_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ stored tables
 
-def _ensure_database(spark: SparkSession, location: str, database: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+def reporting_database(work: str) -> str:
+    """Name of the database for the tables stored under `work`; every folder has
+    its own, so runs over different inputs don't replace each other's tables."""
+    return f"crm_reporting_{hashlib.sha1(work.rstrip('/').encode('utf-8')).hexdigest()[:12]}"
 
 
-def store_table(spark: SparkSession, df: DataFrame, database: str, name: str, path: str) -> int:
-    """Replace a named table with exactly these rows; return rows stored."""
-    df.write.mode("overwrite").option("path", path).format("parquet").saveAsTable(f"{database}.{name}")
-    # Parquet row counts come from the file footers, without a scan.
-    return spark.table(f"{database}.{name}").count()
-
-
-def reporting_inputs(spark: SparkSession, source_dir: str, work: str) -> dict[str, DataFrame]:
-    """Cleaned dimensions, current snapshot and quality reports, each written
-    once under `work` and read back from there."""
-    for name in CLEANERS:
-        write_cleaned(spark, source_dir, name, f"{work}/cleaned/{name}")
-    clean = {n: spark.read.parquet(f"{work}/cleaned/{n}") for n in CLEANERS}
-    snapshot = write_table(current_snapshot(clean["opportunities"]), f"{work}/current_opportunities")
+def write_reporting_tables(raw: Mapping[str, DataFrame], work: str) -> None:
+    """Write the cleaned tables, the current snapshot and both quality reports
+    from the raw tables by name, each once, replacing earlier ones. The six that
+    reports read go to `work`/tables."""
+    places = {name: f"{work}/tables/{name}" for name in STORED_TABLES}
+    clean = {name: write_table(clean(raw[name]), f"{work}/cleaned_opportunities" if name == "opportunities"
+                               else places[name]) for name, clean in CLEANERS.items()}
+    write_table(current_snapshot(clean["opportunities"]), places["opportunities"])
     flagged = {
         # Written once for the summary and the detail.
         "opportunities": write_table(quality_rules.flag_opportunities(
@@ -104,40 +102,47 @@ def reporting_inputs(spark: SparkSession, source_dir: str, work: str) -> dict[st
         "products": quality_rules.flag_products(clean["products"]),
         "sales_teams": quality_rules.flag_sales_teams(clean["sales_teams"]),
     }
-    summary = write_table(quality_rules.quality_summary(flagged).orderBy("position").coalesce(1),
-                          f"{work}/data_quality_summary")
-    detail = write_table(quality_rules.quality_detail(flagged), f"{work}/data_quality_detail")
-    return {"accounts": clean["accounts"], "products": clean["products"],
-            "sales_teams": clean["sales_teams"], "opportunities": snapshot,
-            "data_quality_summary": summary, "data_quality_detail": detail}
-
-
-def load_reporting_tables(spark: SparkSession, tables: Mapping[str, DataFrame], work: str,
-                          database: str = REPORTING_DATABASE) -> DataFrame:
-    """Store the six reporting tables by name and report rows stored."""
-    _ensure_database(spark, f"{work}/database", database)
-    rows = [(name, store_table(spark, tables[name], database, name, f"{work}/database/{name}"))
-            for name in STORED_TABLES]
+    write_table(quality_rules.quality_summary(flagged).orderBy("position").coalesce(1),
+                places["data_quality_summary"])
+    write_table(quality_rules.quality_detail(flagged), places["data_quality_detail"])
+
+
+def load_reporting_tables(spark: SparkSession, work: str) -> DataFrame:
+    """Name the six reporting tables written under `work` in its database,
+    replacing older definitions, and report the rows of each."""
+    database = reporting_database(work)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    rows = []
+    for name in STORED_TABLES:
+        path = f"{work}/tables/{name}"
+        # The table is only a name for the files, so dropping it keeps them.
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        stored = spark.catalog.createTable(f"{database}.{name}", path, "parquet", spark.read.parquet(path).schema)
+        rows.append((name, stored.count()))  # from the file footers, without a scan
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def _raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {name: read_raw(spark, source_dir, name) for name in CLEANERS}
+
+
 def load_reporting_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
     work = job_dir(spark, source_dir, "reporting")
-    return load_reporting_tables(spark, reporting_inputs(spark, source_dir, work), work)
+    write_reporting_tables(_raw_tables(spark, source_dir), work)
+    return load_reporting_tables(spark, work)
 
 
 # ------------------------------------------------------------ views
 
-def publish_reporting_views(spark: SparkSession, database: str = REPORTING_DATABASE,
-                            enriched_path: str | None = None) -> DataFrame:
-    """Define the five reporting views over the stored tables, replacing older
-    definitions, and list them in name order. With `enriched_path` the enriched
-    opportunities are written there, and the views read them instead of joining
-    again each time."""
-    t = {n: spark.table(f"{database}.{n}") for n in STORED_TABLES}
+def publish_reporting_views(spark: SparkSession, work: str, store_enriched: bool = False) -> DataFrame:
+    """Define the five reporting views over the tables stored under `work`,
+    replacing older definitions, and list them in name order. With
+    `store_enriched` the enriched opportunities are written too, and the views
+    read them instead of joining again each time."""
+    t = {n: spark.table(f"{reporting_database(work)}.{n}") for n in STORED_TABLES}
     enriched = reports.enrich(t["opportunities"], t["accounts"], t["products"], t["sales_teams"])
-    if enriched_path:
-        enriched = write_table(enriched, enriched_path)
+    if store_enriched:
+        enriched = write_table(enriched, f"{work}/enriched_opportunities")
     enriched.createOrReplaceTempView("vw_sales_pipeline_enriched")
     base = spark.table("vw_sales_pipeline_enriched")
     reports.executive_summary(base).createOrReplaceTempView("vw_executive_summary")
@@ -153,7 +158,7 @@ def publish_reporting_views(spark: SparkSession, database: str = REPORTING_DATAB
 
 def publish_reporting_views_job(spark: SparkSession, source_dir: str) -> DataFrame:
     load_reporting_tables_job(spark, source_dir)
-    return publish_reporting_views(spark)
+    return publish_reporting_views(spark, job_dir(spark, source_dir, "reporting"))
 
 
 # ------------------------------------------------------------ exports
@@ -179,32 +184,37 @@ def export_reporting_views(spark: SparkSession, export_dir: str, views=VIEWS) ->
 
 
 def export_reporting_views_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    publish_reporting_views_job(spark, source_dir)
+    load_reporting_tables_job(spark, source_dir)
+    publish_reporting_views(spark, job_dir(spark, source_dir, "reporting"), store_enriched=True)
     return export_reporting_views(spark, job_dir(spark, source_dir, "exports"))
 
 
 # ------------------------------------------------------------ end to end
 
-def raw_to_reports(spark: SparkSession, source_dir: str, work: str,
-                   database: str = REPORTING_DATABASE) -> DataFrame:
-    """Raw exports to stored tables, quality reports and five CSV reports."""
-    require_inputs(spark, default_manifest(source_dir, RAW_TABLES))
-    tables = reporting_inputs(spark, source_dir, work)
-    load_reporting_tables(spark, tables, work, database)
-    publish_reporting_views(spark, database, f"{work}/enriched_opportunities")
+def _reports(spark: SparkSession, raw: Mapping[str, DataFrame], work: str) -> DataFrame:
+    write_reporting_tables(raw, work)
+    load_reporting_tables(spark, work)
+    publish_reporting_views(spark, work, store_enriched=True)
     exported = export_reporting_views(spark, f"{work}/exports")
     return exported.select(F.col("view_name").alias("report_name"), "row_count")
 
 
+def raw_to_reports(spark: SparkSession, source_dir: str, work: str) -> DataFrame:
+    """Raw exports to stored tables, quality reports and five CSV reports."""
+    require_inputs(spark, default_manifest(source_dir, RAW_TABLES))
+    return _reports(spark, _raw_tables(spark, source_dir), work)
+
+
 def raw_to_reports_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return raw_to_reports(spark, source_dir, job_dir(spark, source_dir, "raw_to_reports"))
 
 
-__all__ = [
-    "check_inputs_present",
-    "csv_round_trip",
-    "export_reporting_views",
-    "load_reporting_tables",
-    "publish_reporting_views",
-    "raw_to_reports",
-]
+def csv_to_reports(spark: SparkSession, csv_dir: str, work: str,
+                   extracted_at: dt.datetime | None = None,
+                   file_names: Mapping[str, str] | None = None) -> DataFrame:
+    """The same from a folder of raw CSV exports, which are cleaned as they are
+    read. Fails first if one of the five is absent. Returns the exported agent
+    report, read back line by line: position (from 1) and its columns."""
+    raw = read_csv_exports(spark, csv_dir, extracted_at, file_names)
+    _reports(spark, raw, work)
+    return read_lines(spark, f"{work}/exports/vw_sales_performance", spark.table("vw_sales_performance").schema)

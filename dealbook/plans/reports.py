@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealbook.functions.numeric import money_round, money_sum, money_total, ratio_half_up
+from dealbook.functions.numeric import money_mean, money_parts, money_total, money_value, ratio_half_up
 from dealbook.operators.joins import left_join_dimension
 from dealbook.plans.cleaning import (
     CLEAN_ACCOUNTS_SQL,
@@ -176,15 +176,15 @@ def stage_analysis(enriched_df: DataFrame) -> DataFrame:
     est = F.col("estimated_opportunity_value")
     per_stage = enriched_df.groupBy("deal_stage").agg(
         F.count(F.lit(1)).alias("opportunities"),
-        money_sum(est).alias("_sum"),
+        money_parts(est).alias("_sum"),
         F.count(est).alias("_n"))
     total = F.sum("opportunities").over(Window.partitionBy())
     return per_stage.select(
         "deal_stage",
         "opportunities",
         ratio_half_up(F.col("opportunities"), total, 4).alias("share_of_rows"),
-        money_round(F.col("_sum")).alias("estimated_value"),
-        ratio_half_up(F.col("_sum"), F.col("_n"), 2).alias("avg_estimated_value"))
+        money_value(F.col("_sum.exact"), F.col("_sum.large")).alias("estimated_value"),
+        money_mean(F.col("_sum"), F.col("_n")).alias("avg_estimated_value"))
 
 
 def deal_size_summary(enriched_df: DataFrame) -> DataFrame:
@@ -193,7 +193,7 @@ def deal_size_summary(enriched_df: DataFrame) -> DataFrame:
     return enriched_df.agg(
         money_total(F.col("estimated_opportunity_value")).alias("total_pipeline_value"),
         F.count(won_value).alias("won_deals_with_value"),
-        ratio_half_up(money_sum(won_value), F.count(won_value), 2).alias("average_deal_size"))
+        money_mean(money_parts(won_value), F.count(won_value)).alias("average_deal_size"))
 
 
 def sector_series_revenue(enriched_df: DataFrame) -> DataFrame:

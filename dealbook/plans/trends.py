@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealbook.functions.dates import month_start, quarter_start, utc_date
-from dealbook.functions.numeric import money_round, money_sum, money_total, ratio_half_up
+from dealbook.functions.numeric import money_parts, money_total, money_value, ratio_half_up
 from dealbook.plans.cleaning import cleaned
 from dealbook.plans.reports import enriched, sales_performance
 from dealbook.plans.snapshot import CURRENT_OPPORTUNITIES_SQL, current, stage_history
@@ -88,12 +88,12 @@ def running_revenue_by_agent(snapshot: DataFrame) -> DataFrame:
     runs over one row per agent and day, partitioned by agent."""
     daily = (snapshot.where(_won() & F.col("close_date").isNotNull() & F.col("close_value").isNotNull())
              .groupBy("sales_agent", "close_date")
-             .agg(money_sum(F.col("close_value")).alias("_day")))
+             .agg(money_parts(F.col("close_value")).alias("_day")))
     w = (Window.partitionBy("sales_agent").orderBy("close_date")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return daily.select("sales_agent", "close_date",
-                        money_round(F.col("_day")).alias("day_revenue"),
-                        money_round(F.sum("_day").over(w)).alias("cumulative_revenue"))
+                        money_value(F.col("_day.exact"), F.col("_day.large")).alias("day_revenue"),
+                        money_value(F.sum("_day.exact").over(w), F.sum("_day.large").over(w)).alias("cumulative_revenue"))
 
 
 def rolling_won_revenue_30d(snapshot: DataFrame) -> DataFrame:
@@ -102,12 +102,12 @@ def rolling_won_revenue_30d(snapshot: DataFrame) -> DataFrame:
     row per day of the calendar, whatever the data volume."""
     daily = (snapshot.where(_won() & F.col("close_date").isNotNull() & F.col("close_value").isNotNull())
              .groupBy("close_date")
-             .agg(F.count(F.lit(1)).alias("_n"), money_sum(F.col("close_value")).alias("_rev"))
+             .agg(F.count(F.lit(1)).alias("_n"), money_parts(F.col("close_value")).alias("_rev"))
              .withColumn("_day", F.unix_date("close_date")))
     w = Window.orderBy("_day").rangeBetween(-29, 0)
     return daily.select("close_date",
                         F.sum("_n").over(w).cast("bigint").alias("won_opportunities_30d"),
-                        money_round(F.sum("_rev").over(w)).alias("revenue_30d"))
+                        money_value(F.sum("_rev.exact").over(w), F.sum("_rev.large").over(w)).alias("revenue_30d"))
 
 
 def days_to_close_distribution(snapshot: DataFrame) -> DataFrame:

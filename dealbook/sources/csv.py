@@ -14,7 +14,8 @@ export's many part files keep the read parallel).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -65,3 +66,17 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
     """Read headed CSV with a declared schema."""
     return (spark.read.schema(schema).options(**READ_OPTIONS)
             .option("multiLine", "true" if multiline else "false").csv(path))
+
+
+def read_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read headed CSV in the order it was written: `position` numbers the data
+    lines from 1, part file after part file. Lines are counted within each file;
+    only one row per file is added up over all of them."""
+    lines = read_csv(spark, path, schema).select(
+        F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_line"), "*")
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = lines.groupBy("_file").count().select(
+        "_file", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    rank = F.row_number().over(Window.partitionBy("_file").orderBy("_line"))
+    return lines.withColumn("_rank", rank).join(starts, "_file").select(
+        (F.col("_start") + F.col("_rank")).cast("int").alias("position"), *schema.names)

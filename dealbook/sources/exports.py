@@ -1,22 +1,28 @@
 """Raw CRM exports delivered as headed CSV files.
 
 CSV exports carry every value as text, headers that may be padded or
-capitalised, doubled quotes inside quoted fields and CRLF line endings.
-``read_export_csv`` reads one such file into the declared raw schema, and
-``stage_csv_exports`` turns a folder of them into the Parquet source folder
-that every job reads. A fact export without export timestamps is treated as
-one export taken at a given instant.
+capitalised, doubled quotes inside quoted fields and CRLF or LF line ends.
+``read_export_csv`` reads one export, a file or a folder of part files, into the
+declared raw schema, ``read_csv_exports`` a whole delivery, and
+``stage_csv_exports`` turns a delivery into the Parquet source folder that every
+job reads. A fact export without export timestamps is treated as one export
+taken at a given instant.
+
+A quoted value may hold line breaks, so a file can only be read from its start:
+one task reads each file, and large exports should come as several.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealbook.functions.text import normalize_header
-from dealbook.sources.tables import RAW_SCHEMAS, RAW_TABLES, table_path
+from dealbook.functions.text import normalize_headers
+from dealbook.sources.tables import RAW_TABLES, MissingInputError, as_declared, table_path
 
 # Header spellings of the CSV exports that differ from the declared column
 # names, per table, after header normalisation.
@@ -38,6 +44,7 @@ CSV_READ_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
+    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "inferSchema": "false",
@@ -46,48 +53,56 @@ CSV_READ_OPTIONS = {
 }
 
 
+def _line_end(spark: SparkSession, path: str) -> str:
+    """How the lines of an export end, told by its header. A reader that is not
+    told changes the line breaks inside values."""
+    header = spark.read.option("lineSep", "\n").text(path).first()
+    return "\r\n" if header and header[0].endswith("\r") else "\n"
+
+
 def read_export_csv(spark: SparkSession, path: str, name: str,
-                    extracted_at: dt.datetime | None = None,
-                    multiline: bool = False) -> DataFrame:
+                    extracted_at: dt.datetime | None = None) -> DataFrame:
     """One CSV export as the declared raw table `name`: headers normalised and
-    mapped, every business column text, missing columns NULL. For the fact
-    table, absent export timestamps are filled with `extracted_at` (required
-    then). `multiline` allows line breaks inside quoted values at the cost of
-    reading each file in one task."""
-    df = (spark.read.options(**CSV_READ_OPTIONS)
-          .option("multiLine", "true" if multiline else "false").csv(path))
-    aliases = HEADER_ALIASES.get(name, {})
-    names = [aliases.get(normalize_header(c), normalize_header(c)) for c in df.columns]
-    df = df.toDF(*names)
-    cols = []
-    for field in RAW_SCHEMAS[name].fields:
-        if field.name in df.columns:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        elif field.name in ("extracted_at", "ingested_at"):
+    mapped, every business column text, missing columns NULL. Commas, quotes and
+    line breaks inside quoted values are kept. For the fact table, absent export
+    timestamps are filled with `extracted_at` (required then)."""
+    stored = spark.read.options(**CSV_READ_OPTIONS).option("lineSep", _line_end(spark, path)).csv(path)
+    df = as_declared(stored, name, HEADER_ALIASES.get(name))
+    if name != "opportunities":
+        return df
+    given = normalize_headers(stored.columns)
+    for column in ("extracted_at", "ingested_at"):
+        if column not in given:
             if extracted_at is None:
-                raise ValueError(f"{path} has no {field.name}; pass the export's extracted_at")
-            cols.append(F.lit(extracted_at).cast("timestamp").alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(cols)
+                raise ValueError(f"{path} has no {column}; pass the export's extracted_at")
+            df = df.withColumn(column, F.lit(extracted_at).cast("timestamp"))
+    return df
+
+
+def read_csv_exports(spark: SparkSession, csv_dir: str, extracted_at: dt.datetime | None = None,
+                     file_names: Mapping[str, str] | None = None, partial: bool = False) -> dict[str, DataFrame]:
+    """The raw tables of a CSV export folder by name. Absent files are left out
+    when `partial`; else one error names them all."""
+    files = {**CSV_FILE_NAMES, **(file_names or {})}
+    found, missing = {}, []
+    for name in RAW_TABLES:
+        try:
+            found[name] = read_export_csv(spark, f"{csv_dir.rstrip('/')}/{files[name]}", name, extracted_at)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            missing.append(files[name])
+    if missing and not partial:
+        raise MissingInputError("missing CSV exports: " + ", ".join(sorted(missing)))
+    return found
 
 
 def stage_csv_exports(spark: SparkSession, csv_dir: str, source_dir: str,
                       extracted_at: dt.datetime | None = None,
-                      file_names: dict[str, str] | None = None) -> list[str]:
+                      file_names: Mapping[str, str] | None = None) -> list[str]:
     """Write every table found in a CSV export folder to `source_dir` as
     Parquet, replacing earlier copies; returns the names staged."""
-    files = {**CSV_FILE_NAMES, **(file_names or {})}
-    staged = []
-    for name in RAW_TABLES:
-        path = f"{csv_dir.rstrip('/')}/{files[name]}"
-        try:
-            df = read_export_csv(spark, path, name, extracted_at)
-            df.schema
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                continue
-            raise
+    found = read_csv_exports(spark, csv_dir, extracted_at, file_names, partial=True)
+    for name, df in found.items():
         df.write.mode("overwrite").parquet(table_path(source_dir, name))
-        staged.append(name)
-    return staged
+    return list(found)

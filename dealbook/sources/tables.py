@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dealbook.functions.text import normalize_header
+from dealbook.functions.text import normalize_headers
 
 RAW_TABLES = ("opportunities", "accounts", "sales_teams", "products", "data_dictionary")
 DIMENSIONS = ("accounts", "sales_teams", "products")
@@ -51,14 +51,18 @@ def default_manifest(source_dir: str, names: Iterable[str] = RAW_TABLES) -> dict
 
 
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one raw table under its declared column names and types. A stored
-    header counts as the declared name it normalises to (` Account ` is
-    account); a declared column that no header names is NULL."""
-    df = read_stored(spark, source_dir, name)
-    headers = {normalize_header(c): c for c in reversed(df.columns)}
-    return df.select([
-        (F.col(f"`{headers[f.name]}`") if f.name in headers else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in RAW_SCHEMAS[name].fields])
+    """Read one raw table under its declared column names and types."""
+    return as_declared(read_stored(spark, source_dir, name), name)
+
+
+def as_declared(df: DataFrame, name: str, aliases: Mapping[str, str] | None = None) -> DataFrame:
+    """A stored or streamed table under the declared column names and types of
+    `name`. A header counts as the declared name it normalises to (` Account ` is
+    account), or that its alias gives; a declared column that no header names is
+    NULL. Two headers for one name are an error."""
+    df = df.toDF(*normalize_headers(df.columns, aliases))
+    return df.select([(F.col(f"`{f.name}`") if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                      for f in RAW_SCHEMAS[name].fields])
 
 
 def read_stored(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

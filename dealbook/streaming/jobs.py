@@ -33,7 +33,7 @@ from dealbook.plans.quality_rules import FLAG_COLUMNS, OPPORTUNITY_RULES, flag_o
 from dealbook.plans.reports import EXECUTIVE, enrich
 from dealbook.plans.snapshot import current_snapshot
 from dealbook.sources.store import BucketedTable, VersionedTable, job_dir
-from dealbook.sources.tables import RAW_SCHEMAS
+from dealbook.sources.tables import as_declared, read_stored
 
 
 # Version of the layout of checkpoints and stores kept by these jobs. A job
@@ -54,11 +54,12 @@ def stream_path(source_dir: str, name: str) -> str:
 
 def opportunity_stream(spark: SparkSession, source_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """The export rows as a stream, in the order their files landed."""
-    reader = spark.readStream.schema(RAW_SCHEMAS["opportunities"])
+    """The export rows as a stream, in the order their files landed, with stored
+    headers read as in the batch jobs."""
+    reader = spark.readStream.schema(read_stored(spark, source_dir, "opportunities").schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_path(source_dir, "opportunities"))
+    return as_declared(reader.parquet(stream_path(source_dir, "opportunities")), "opportunities")
 
 
 def run_until_caught_up(writer, checkpoint: str) -> None:

@@ -3,15 +3,18 @@ views, exports and the end-to-end job."""
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
 
 import pytest
 from conftest import as_multiset
 
+from dealbook.functions.text import ColumnCollisionError
 from dealbook.plans import reporting, reports, snapshot
-from dealbook.sources.csv import read_csv, write_csv
-from dealbook.sources.tables import RAW_SCHEMAS, MissingInputError, default_manifest
+from dealbook.sources.csv import read_csv, read_lines, write_csv
+from dealbook.sources.exports import CSV_FILE_NAMES
+from dealbook.sources.tables import RAW_SCHEMAS, MissingInputError, default_manifest, read_raw
 
 UTC = dt.timezone.utc
 
@@ -72,7 +75,7 @@ def test_raw_to_reports_end_to_end_and_rerun(spark, sf001, tmp_path):
         "vw_product_performance": reports.product_performance(enr).count(),
         "vw_data_quality_summary": 15,
     }
-    stored = spark.table(f"{reporting.REPORTING_DATABASE}.opportunities")
+    stored = spark.table(f"{reporting.reporting_database(work)}.opportunities")
     assert as_multiset(stored.collect()) == as_multiset(snapshot.current(spark, sf001).collect())
     assert dict(stored.dtypes)["engage_date"] == "date"
     export = read_csv(spark, f"{work}/exports/vw_sales_performance",
@@ -112,3 +115,68 @@ def test_csv_exports_stage_into_a_source_folder(spark, tmp_path):
     assert ex.closed_won_revenue == 1054.0 and ex.estimated_open_pipeline_value == 0.0
     desc = spark.read.parquet(f"{src}/data_dictionary.parquet").first()
     assert desc.table_name == "accounts" and desc.description == 'the "company" name, as typed'
+
+
+def write_exports(folder, tables, line_end="\r\n"):
+    """Raw CSV exports as the source system writes them, from made-up rows."""
+    for name, rows in tables.items():
+        path = folder / CSV_FILE_NAMES[name]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        with open(path, "w", newline="", encoding="utf-8") as f:
+            csv.writer(f, lineterminator=line_end).writerows(rows)
+
+
+# Made-up exports for the tests. Values hold commas, quotes and line breaks.
+EXPORTS = {
+    "opportunities": [
+        (" Opportunity Id ", "Sales Agent", " Product", "Account", "Deal Stage", "Engage Date", "Close Date",
+         "Close Value", "Extracted At", "Ingested At"),
+        ("X1", "Ann\r\nBee", "GTX, Pro", 'The "A"\nCompany', "won", "2017-03-01", "2017-03-05", "1054.5",
+         "2018-01-01T00:00:00.000001Z", "2018-01-02T00:00:00Z"),
+        ("X1", "Ann\r\nBee", "GTX, Pro", 'The "A"\nCompany', "Engaging", "2017-03-01", "", "",
+         "2018-01-01T00:00:00.000000Z", "2018-01-03T00:00:00Z"),
+        ("X2", "Cy, Dee", "GTX, Pro", "\n,\"\r\n,", "Lost", "2017-03-01", "2017-03-11", "0",
+         "2018-01-01T00:00:00Z", "2018-01-02T00:00:00Z"),
+        ("X3", "", "GTX, Pro", "", "Engaging", "2017-03-01", "", "", "2018-01-01T00:00:00Z", "2018-01-02T00:00:00Z")],
+    "accounts": [("account ", "sector", "year_established", "revenue", "employees", "office_location", "subsidiary_of"),
+                 ('The "A"\nCompany', "technolgy", "1996", "1100.04", "2822", "Philipines", "")],
+    "products": [("product", "series", "sales_price"), ("GTX, Pro", "GTX", "4821")],
+    "sales_teams": [("sales_agent", "manager", "regional_office"), ("Ann\r\nBee", "Eve", "Central"), ("Cy, Dee", "Eve", "")],
+    "data_dictionary": [("Table", "Field", "Description"), ("accounts", "account", 'the "name",\nas typed')],
+}
+
+
+@pytest.mark.parametrize("line_end", ["\r\n", "\n"])
+def test_csv_exports_to_reports(spark, tmp_path, line_end):
+    write_exports(tmp_path / "raw", EXPORTS, line_end)
+    work = str(tmp_path / "work")
+    for _ in range(2):  # a second run replaces every output
+        got = [tuple(r) for r in reporting.csv_to_reports(spark, str(tmp_path / "raw"), work).orderBy("position").collect()]
+        assert got == [(1, None, None, None, 1, 0, 0, 1, 0.0, None, None),
+                       (2, "Ann\r\nBee", "Eve", "Central", 1, 1, 0, 0, 1054.5, 1.0, 4.0),
+                       (3, "Cy, Dee", "Eve", None, 1, 0, 1, 0, 0.0, 0.0, 10.0)]
+    stored = spark.table(f"{reporting.reporting_database(work)}.opportunities")
+    assert {(r.opportunity_id, r.account, r.extracted_at.microsecond) for r in stored.collect()} == {
+        ("X1", 'The "A"\nCompany', 1), ("X2", '\n,"\r\n,'.strip(), 0), ("X3", None, 0)}
+    assert spark.read.parquet(f"{work}/tables/data_quality_summary").count() == 15
+
+
+def test_csv_exports_name_every_missing_file(spark, tmp_path):
+    write_exports(tmp_path / "raw", {k: EXPORTS[k] for k in ("accounts", "products", "data_dictionary")})
+    with pytest.raises(MissingInputError, match="sales_pipeline.csv, sales_teams.csv"):
+        reporting.csv_to_reports(spark, str(tmp_path / "raw"), str(tmp_path / "work"))
+    assert not (tmp_path / "work").exists()
+
+
+def test_lines_are_numbered_across_part_files(spark, tmp_path):
+    df = spark.range(1000).selectExpr("id", "concat('a', char(10), id) as text").orderBy("id")
+    write_csv(df.repartitionByRange(7, "id").sortWithinPartitions("id"), str(tmp_path / "a"))
+    got = read_lines(spark, str(tmp_path / "a"), df.schema).collect()
+    assert sorted((r.position, r.id) for r in got) == [(i + 1, i) for i in range(1000)]
+
+
+def test_headers_for_the_same_column_are_an_error(spark, tmp_path):
+    spark.createDataFrame([("a", "b")], "`Product` string, `product ` string").write.parquet(
+        str(tmp_path / "products.parquet"))
+    with pytest.raises(ColumnCollisionError, match="product"):
+        read_raw(spark, str(tmp_path), "products")
