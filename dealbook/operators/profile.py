@@ -1,20 +1,23 @@
 """Table profiling as distributed aggregates.
 
 A profile reports, per table and column, the table's shape, the column's
-missing values and the table's repeated whole rows. All of it comes from one
-aggregation per table: rows are first grouped on every column (map-side
-combined, so even a hot group of identical rows costs one row per task), and
-the group sizes then give the row count, the repeats after the first copy
-and the NULL count of every column.
+missing values and the table's repeated whole rows. One aggregation counts rows
+by a 64-bit hash of the whole row and by which of its columns are missing; that
+gives the row count and the NULL count of every column. Only rows whose hash
+occurs more than once are then grouped on all their columns, so a table's rows
+are compared, but not shuffled, as a whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealbook.sources.store import materialize
+
 PROFILE_SCHEMA = ("table_name string, column_name string, column_position int, "
                   "row_count bigint, column_count int, null_count bigint, duplicate_rows bigint")
 
@@ -23,13 +26,28 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
     """One row per column of `df`: position from 1, row and column counts,
     NULL count and repeated whole rows (three equal rows give 2)."""
     cols = df.columns
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_n"))
+    quoted = [F.col(f"`{c}`") for c in cols]
+    # A long has room for 60 columns' missing-value marks.
+    chunks = [range(i, min(i + 60, len(cols))) for i in range(0, len(cols), 60)]
+    masks = [reduce(lambda a, b: a + b, [quoted[i].isNull().cast("bigint") * (1 << (i % 60)) for i in chunk])
+             .alias(f"_mask{j}") for j, chunk in enumerate(chunks)]
+    keys = ["_hash", *[f"_mask{j}" for j in range(len(chunks))]]
+    groups = df.select(F.xxhash64(*quoted).alias("_hash"), *masks).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    # Hashes that occur once are counted together. What is left is small, and once
+    # it is written the planner knows its size, so it can go to the rows.
+    groups = materialize(groups.withColumn("_hash", F.when(F.col("_n") > 1, F.col("_hash")))
+                         .groupBy(*keys).agg(F.sum("_n").alias("_n")))
     zero = F.lit(0).cast("bigint")
-    totals = groups.agg(
-        F.coalesce(F.sum("_n"), zero).alias("_rows"),
-        F.coalesce(F.sum(F.col("_n") - 1), zero).alias("_dups"),
-        *[F.coalesce(F.sum(F.when(F.col(f"`{c}`").isNull(), F.col("_n"))), zero).alias(f"_null{i}")
-          for i, c in enumerate(cols)])
+
+    def missing(i: int):
+        return F.sum(F.when(F.col(f"_mask{i // 60}").bitwiseAND(F.lit(1 << (i % 60))) != 0, F.col("_n")))
+    counts = groups.agg(F.sum("_n").alias("_rows"), zero.alias("_dups"),
+                        *[missing(i).alias(f"_null{i}") for i in range(len(cols))])
+    again = groups.where(F.col("_hash").isNotNull()).select(F.col("_hash").alias("_again"))
+    repeats = (df.join(again, F.xxhash64(*[df[f"`{c}`"] for c in cols]) == again["_again"], "left_semi")
+               .groupBy(*quoted).agg(F.count(F.lit(1)).alias("_n")).agg(F.sum(F.col("_n") - 1).alias("_dups")))
+    totals = counts.unionByName(repeats, allowMissingColumns=True).agg(
+        *[F.coalesce(F.sum(c), zero).alias(c) for c in counts.columns])
     per_column = F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("column_position"),
                  F.col(f"_null{i}").alias("null_count"))

@@ -16,6 +16,7 @@ from dealbook.operators.graph import connected_components, resolve_chains
 from dealbook.operators.similarity import similar_pairs
 from dealbook.plans.cleaning import cleaned
 from dealbook.plans.snapshot import current
+from dealbook.sources.store import materialize
 
 
 def account_parents(accounts: DataFrame) -> DataFrame:
@@ -72,6 +73,48 @@ def account_duplicate_candidates(accounts: DataFrame) -> DataFrame:
     return similar_pairs(accounts, "account", max_distance=2, fold=True)
 
 
+def master_accounts(accounts: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """The master name of every account name. Names that look alike (see
+    `account_duplicate_candidates`) are one company when rows of both agree in
+    founding year and head count; links may lead over other names. The master is
+    the name most current opportunities carry, the smallest in binary order if
+    several do. company_names counts the company's names."""
+    names = accounts.where(F.col("account").isNotNull()).select("account").distinct()
+    traits = (accounts.where(F.col("account").isNotNull()).select("account", "year_established", "employees")
+              .dropna().distinct())
+    a, b = [traits.toDF(f"name_{side}", "year_established", "employees") for side in "ab"]
+    links = (account_duplicate_candidates(accounts).join(a, "name_a").join(b, ["name_b", "year_established", "employees"])
+             .select("name_a", "name_b").distinct())
+    used = snapshot.where(F.col("account").isNotNull()).groupBy("account").agg(F.count(F.lit(1)).alias("_rows"))
+    companies = materialize(
+        connected_components(links, names, src="name_a", dst="name_b", node="account")
+        .withColumnRenamed("node", "account").join(used, "account", "left").na.fill(0, ["_rows"]))
+    masters = companies.groupBy("component").agg(
+        F.min(F.struct(-F.col("_rows"), "account"))["account"].alias("master_account"),
+        F.count(F.lit(1)).alias("company_names"))
+    return companies.join(masters, "component").select("account", "master_account", "company_names")
+
+
+def subsidiary_revenue_share(parents: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Closed-won revenue of each account, of its corporate group, and the first
+    over the second (NULL when the group has none). Accounts in a cycle belong to
+    no group and have no row."""
+    won = (snapshot.where((F.col("deal_stage") == "Won") & F.col("account").isNotNull())
+           .groupBy("account").agg(money_parts(F.col("close_value")).alias("_own")))
+    members = materialize(parents.where(F.col("ultimate_parent").isNotNull()).select("account", "ultimate_parent")
+                          .join(won, "account", "left"))
+    groups = members.groupBy("ultimate_parent").agg(
+        F.struct(F.sum("_own.exact").alias("exact"), F.sum("_own.large").alias("large")).alias("_all"))
+
+    def whole(parts: str):
+        return F.coalesce(F.col(f"{parts}.exact").cast("double"), F.lit(0.0)) + F.coalesce(f"{parts}.large", F.lit(0.0))
+    return members.join(groups, "ultimate_parent").select(
+        "account", "ultimate_parent",
+        *[F.coalesce(money_value(F.col(f"{p}.exact"), F.col(f"{p}.large")), F.lit(0.0)).alias(name)
+          for p, name in (("_own", "account_revenue"), ("_all", "group_revenue"))],
+        F.when(whole("_all") != 0, whole("_own") / whole("_all")).alias("revenue_share"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def account_ultimate_parent_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,3 +132,12 @@ def corporate_groups_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def account_duplicate_candidates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return account_duplicate_candidates(cleaned(spark, source_dir, "accounts"))
+
+
+def master_accounts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return master_accounts(cleaned(spark, source_dir, "accounts"), current(spark, source_dir))
+
+
+def subsidiary_revenue_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    parents = ultimate_parents(cleaned(spark, source_dir, "accounts"))
+    return subsidiary_revenue_share(parents, current(spark, source_dir))

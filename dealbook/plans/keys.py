@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealbook.functions.text import fold_name
+from dealbook.operators.joins import left_join_dimension
 from dealbook.plans.cleaning import (
     CLEAN_ACCOUNTS_SQL,
     CLEAN_OPPORTUNITIES_SQL,
@@ -18,7 +19,8 @@ from dealbook.plans.cleaning import (
     CLEAN_SALES_TEAMS_SQL,
     cleaned,
 )
-from dealbook.plans.snapshot import current
+from dealbook.plans.snapshot import CURRENT_OPPORTUNITIES_SQL, current, current_opportunities_job
+from dealbook.sources.store import job_dir, materialize, write_table
 
 # Fact column -> (dimension table, dimension key column).
 FACT_KEYS = {
@@ -76,6 +78,31 @@ def orphan_key_candidates_job(spark: SparkSession, source_dir: str) -> DataFrame
     return orphan_key_candidates(orphan_keys(cleaned(spark, source_dir, "opportunities"), dims), dims)
 
 
+def conform_keys(snapshot: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Opportunities with every key that no dimension lists replaced by its
+    candidate (see `orphan_key_candidates`), where there is exactly one, and
+    repaired_keys, the number replaced. Doing it again changes nothing, since a
+    candidate is a listed key."""
+    repairs = materialize(
+        orphan_key_candidates(orphan_keys(snapshot, dims), dims).groupBy("key_column", "key_value")
+        .agg(F.count(F.lit(1)).alias("_candidates"), F.min("candidate_value").alias("_repair"))
+        .where(F.col("_candidates") == 1))
+    df, columns = snapshot, snapshot.columns
+    for key in FACT_KEYS:
+        known = repairs.where(F.col("key_column") == key).select(F.col("key_value").alias(key), "_repair")
+        df = left_join_dimension(df, known, key, [("_repair", f"_new_{key}")], "opportunity_id")
+    return df.select(
+        *[F.coalesce(f"_new_{c}", c).alias(c) if c in FACT_KEYS else c for c in columns],
+        sum(F.col(f"_new_{key}").isNotNull().cast("int") for key in FACT_KEYS).alias("repaired_keys"))
+
+
+def conformed_opportunities_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repair the keys of the current snapshot and store the result beside it."""
+    snapshot = current_opportunities_job(spark, source_dir)
+    return write_table(conform_keys(snapshot, _dims(spark, source_dir)),
+                       job_dir(spark, source_dir, "conformed_opportunities"))
+
+
 def join_fanout_report(snapshot: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Dimension keys listed more than once, with the current opportunities
     they multiply and the extra enriched rows that causes."""
@@ -157,3 +184,25 @@ SELECT regional_office, CAST(COUNT(DISTINCT manager) AS BIGINT) AS managers,
        CAST(COUNT(DISTINCT sales_agent) AS BIGINT) AS agents, CAST(COUNT(*) AS BIGINT) AS roster_rows
 FROM ({CLEAN_SALES_TEAMS_SQL}) AS t GROUP BY regional_office
 """
+
+
+def _sql_repair(key: str, dimension: str) -> str:
+    fold = r"regexp_replace(lower({}), '[^\p{{L}}\p{{Nd}}]', '', 'g')"
+    return f"""(SELECT o.{key}, min(d.{key}) AS repaired
+      FROM (SELECT DISTINCT {key} FROM current WHERE {key} IS NOT NULL EXCEPT SELECT {key} FROM ({dimension})) AS o
+      JOIN (SELECT DISTINCT {key} FROM ({dimension}) WHERE {key} IS NOT NULL) AS d
+        ON {fold.format(f'o.{key}')} = {fold.format(f'd.{key}')}
+      GROUP BY 1 HAVING count(*) = 1)"""
+
+
+CONFORMED_OPPORTUNITIES_SQL = f"""
+WITH current AS ({CURRENT_OPPORTUNITIES_SQL})
+SELECT opportunity_id, coalesce(a.repaired, c.sales_agent) AS sales_agent, coalesce(p.repaired, c.product) AS product,
+       coalesce(k.repaired, c.account) AS account, deal_stage, engage_date, close_date, close_value, extracted_at,
+       ingested_at, CAST(count(a.repaired) OVER r + count(p.repaired) OVER r + count(k.repaired) OVER r AS INT) AS repaired_keys
+FROM current AS c
+LEFT JOIN {_sql_repair('sales_agent', CLEAN_SALES_TEAMS_SQL)} AS a USING (sales_agent)
+LEFT JOIN {_sql_repair('product', CLEAN_PRODUCTS_SQL)} AS p USING (product)
+LEFT JOIN {_sql_repair('account', CLEAN_ACCOUNTS_SQL)} AS k USING (account)
+WINDOW r AS (PARTITION BY opportunity_id)
+"""

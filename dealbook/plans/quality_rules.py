@@ -25,6 +25,7 @@ from dealbook.operators.quality import (
     required_when,
     summary_counts,
 )
+from dealbook.plans import reports
 from dealbook.plans.cleaning import (
     CLEAN_ACCOUNTS_SQL,
     CLEAN_OPPORTUNITIES_SQL,
@@ -32,7 +33,8 @@ from dealbook.plans.cleaning import (
     CLEAN_SALES_TEAMS_SQL,
     cleaned,
 )
-from dealbook.sources.store import job_dir, write_table
+from dealbook.plans.snapshot import current
+from dealbook.sources.store import job_dir, materialize, write_table
 
 STAGES = ("Prospecting", "Engaging", "Won", "Lost")
 
@@ -205,8 +207,54 @@ def daily_quality_trend(flagged_opps: DataFrame) -> DataFrame:
         ratio_half_up(F.col("failed_rows"), F.col("rows"), 4).alias("failure_rate"))
 
 
+def kpi_quality_impact(snapshot: DataFrame, accounts: DataFrame, products: DataFrame,
+                       sales_teams: DataFrame) -> DataFrame:
+    """The headline KPIs without the opportunities that fail rules: without none,
+    without those failing a Critical rule, a High one too, and a Medium one too.
+
+    Each opportunity is marked once with its gravest failure. Its enriched rows
+    then count at every level above that, in one pass."""
+    rules = [r for r in OPPORTUNITY_RULES if r.flag != "r1"]  # the snapshot repeats no id
+    flagged = flag_opportunities(snapshot, accounts, products, sales_teams, count_repeats=False)
+    worst = F.least(*[F.when(F.col(r.flag), F.lit(SEVERITY_RANK[r.severity])) for r in rules])
+    marked = materialize(flagged.withColumn("_worst", F.coalesce(worst, F.lit(len(SEVERITY_RANK) + 1)))
+                         .select(*snapshot.columns, "_worst"))
+    levels = {0: "none", **{rank: name for name, rank in SEVERITY_RANK.items()
+                            if name in {r.severity for r in rules}}}
+    ranks = F.array(*[F.lit(rank) for rank in levels])
+    kpis = [m for m in reports.EXECUTIVE if m != "opportunities_missing_account"]
+    remaining = reports.enrich(marked, accounts, products, sales_teams, keep=["_worst"]).withColumn(
+        "_level", F.explode(F.filter(ranks, lambda rank: rank < F.col("_worst"))))
+    out = marked.select(F.explode(F.filter(ranks, lambda rank: rank >= F.col("_worst"))).alias("_level")).groupBy(
+        "_level").agg(F.count(F.lit(1)).alias("left_out"))
+    named = snapshot.sparkSession.createDataFrame(list(levels.items()), "_level int, excluded string")
+    return (named.join(out, "_level", "left").join(reports.kpi_report(remaining, ["_level"], kpis), "_level", "left")
+            .na.fill(0, ["left_out", "total_opportunities"]).select("excluded", "left_out", *kpis))
+
+
+def missing_opportunity_ids(clean_opps: DataFrame, failing_path: str) -> DataFrame:
+    """Whether every cleaned opportunity row has an id: row_count, failed_count
+    and status. The failing rows are stored in full at `failing_path`, also when
+    there are none."""
+    failing = write_table(clean_opps.where(F.col("opportunity_id").isNull()), failing_path)
+    counts = clean_opps.agg(F.count(F.lit(1)).alias("row_count"), F.lit(failing.count()).alias("failed_count"))
+    return counts.withColumn("status", F.when(F.col("failed_count") == 0, "Pass").otherwise("Fail"))
+
+
 # ---------------------------------------------------------------- jobs
 
+def kpi_quality_impact_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline KPIs with failing opportunities left out, by severity."""
+    return kpi_quality_impact(current(spark, source_dir), cleaned(spark, source_dir, "accounts"),
+                              cleaned(spark, source_dir, "products"), cleaned(spark, source_dir, "sales_teams"))
+
+
+def missing_opportunity_ids_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check that every opportunity row has an id."""
+    return missing_opportunity_ids(cleaned(spark, source_dir, "opportunities"),
+                                   job_dir(spark, source_dir, "missing_opportunity_ids"))
+
+
 def opportunity_rule_flags_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The eleven opportunity rule flags on every cleaned opportunity row."""
     return opportunity_rule_flags(flagged_tables(spark, source_dir)["opportunities"])

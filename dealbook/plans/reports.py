@@ -9,6 +9,8 @@ combined inside each task before anything is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,10 +41,11 @@ def _flag(cond: Column) -> Column:
 
 
 def enrich(snapshot: DataFrame, accounts: DataFrame, products: DataFrame,
-           sales_teams: DataFrame) -> DataFrame:
+           sales_teams: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Current opportunities with team, product and account attributes, stage
     flags, days to close and estimated value. Left joins keep every
-    opportunity; a dimension key listed twice multiplies its rows."""
+    opportunity; a dimension key listed twice multiplies its rows. Further columns
+    of the snapshot named in `keep` come last."""
     df = left_join_dimension(snapshot, sales_teams, "sales_agent",
                              [("manager", "manager"), ("regional_office", "regional_office")], "opportunity_id")
     df = left_join_dimension(df, products, "product",
@@ -60,6 +63,7 @@ def enrich(snapshot: DataFrame, accounts: DataFrame, products: DataFrame,
         _flag(F.col("account").isNull()).alias("is_missing_account"),
         F.datediff("close_date", "engage_date").alias("days_to_close"),
         F.coalesce("close_value", "sales_price").alias("estimated_opportunity_value"),
+        *keep,
     )
 
 

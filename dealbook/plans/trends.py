@@ -9,14 +9,16 @@ over one row per calendar day or month, never over raw rows unpartitioned.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dealbook.functions.dates import month_start, quarter_start, utc_date
+from dealbook.functions.dates import MICROS_PER_DAY, month_start, quarter_start, utc_date
 from dealbook.functions.numeric import money_parts, money_total, money_value, ratio_half_up
-from dealbook.plans.cleaning import cleaned
-from dealbook.plans.reports import enriched, sales_performance
+from dealbook.operators.median import group_medians
+from dealbook.plans.cleaning import CLEAN_OPPORTUNITIES_SQL, cleaned
+from dealbook.plans.reports import OPEN_STAGES, enriched, sales_performance
 from dealbook.plans.snapshot import CURRENT_OPPORTUNITIES_SQL, current, stage_history
 
 
@@ -53,6 +55,74 @@ def monthly_closed_won_revenue(snapshot: DataFrame) -> DataFrame:
                  money_total(F.col("close_value")).alias("closed_won_revenue")))
 
 
+def revenue_as_reported(clean_opps: DataFrame) -> DataFrame:
+    """The monthly closed-won report as it stood at the first of each month, from
+    the month after the first row landed to the month after the last.
+
+    A report knows the rows that landed before its date, and takes the newest
+    version of each opportunity among them. So a version counts from the first
+    report after it landed until the first that knows a newer one. Versions are
+    added up by that range of reports and by closing month, and only these totals,
+    whose number depends on the months alone, are repeated for each report."""
+    landed = F.add_months(month_start(utc_date(F.col("ingested_at"))), 1)
+    newer = (Window.partitionBy("opportunity_id").orderBy(F.col("extracted_at").desc_nulls_last(), "ingested_at")
+             .rowsBetween(Window.unboundedPreceding, -1))
+    counted = _won() & F.col("close_date").isNotNull()
+    ranges = (clean_opps.where(F.col("ingested_at").isNotNull())
+              .select("opportunity_id", "extracted_at", "ingested_at", landed.alias("first_report"), "close_value",
+                      F.when(counted, month_start(F.col("close_date"))).alias("close_month"))
+              .withColumn("next_report", F.min("first_report").over(newer)))
+    totals = (ranges.groupBy("close_month", "first_report", "next_report")
+              .agg(F.count(F.lit(1)).alias("_n"), money_parts(F.col("close_value")).alias("_rev"))
+              .withColumn("_last", F.max("first_report").over(Window.partitionBy())))
+    until = F.coalesce(F.add_months("next_report", -1), F.col("_last"))
+    return (totals.where(F.col("close_month").isNotNull() & (F.col("first_report") <= until))
+            .select(F.explode(F.sequence("first_report", until, F.expr("interval 1 month"))).alias("report_date"),
+                    "close_month", "_n", "_rev")
+            .groupBy("report_date", "close_month")
+            .agg(F.sum("_n").alias("won_opportunities"),
+                 money_value(F.sum("_rev.exact"), F.sum("_rev.large")).alias("closed_won_revenue")))
+
+
+def stage_velocity(history: DataFrame, stages: Sequence[str] = OPEN_STAGES) -> DataFrame:
+    """How many opportunities have been in each of `stages` and left it, and the
+    median of the days they spent there, separate stays added up. An opportunity
+    has left a stage when its latest version has another one, or none."""
+    stay = F.unix_micros("valid_to") - F.unix_micros("valid_from")
+    per_deal = history.groupBy("opportunity_id").agg(
+        F.max(F.when(F.col("is_current"), F.col("deal_stage"))).alias("_now"),
+        *[F.sum(F.when(F.col("deal_stage") == s, stay)).alias(f"_in{i}") for i, s in enumerate(stages)])
+    stays = per_deal.select("_now", F.inline(F.array(*[
+        F.struct(F.lit(s).alias("deal_stage"), F.col(f"_in{i}").alias("_micros")) for i, s in enumerate(stages)])))
+    left = stays.where(F.col("_micros").isNotNull() & ~F.col("_now").eqNullSafe(F.col("deal_stage")))
+    medians = group_medians(left, "deal_stage", "_micros", 3_600_000_000)
+    named = history.sparkSession.createDataFrame([(s,) for s in stages], "deal_stage string")
+    return named.join(medians, "deal_stage", "left").select(
+        "deal_stage", F.coalesce("count", F.lit(0)).alias("opportunities"),
+        (F.col("median") / MICROS_PER_DAY).alias("median_days"))
+
+
+def agent_pipeline_coverage(enriched_df: DataFrame, as_of_date: str = "2026-06-30",
+                            window_days: int = 365) -> DataFrame:
+    """Each agent's open pipeline value, closed-won revenue of the `window_days`
+    days up to `as_of_date`, and the first over the second (NULL where there is no
+    revenue)."""
+    as_of = F.lit(dt.date.fromisoformat(as_of_date))
+    recent = F.col("close_date").between(F.date_sub(as_of, window_days - 1), as_of)
+    per_agent = enriched_df.groupBy("sales_agent").agg(
+        F.sum("is_open").cast("bigint").alias("open_opportunities"),
+        money_parts(F.when(F.col("is_open") == 1, F.col("estimated_opportunity_value"))).alias("_open"),
+        money_parts(F.when((F.col("is_won") == 1) & recent, F.col("close_value"))).alias("_won"))
+
+    def whole(parts: str):
+        return F.coalesce(F.col(f"{parts}.exact").cast("double"), F.lit(0.0)) + F.coalesce(f"{parts}.large", F.lit(0.0))
+    return per_agent.select(
+        "sales_agent", "open_opportunities",
+        *[F.coalesce(money_value(F.col(f"{p}.exact"), F.col(f"{p}.large")), F.lit(0.0)).alias(name)
+          for p, name in (("_open", "open_pipeline_value"), ("_won", "trailing_won_revenue"))],
+        F.when(whole("_won") > 0, whole("_open") / whole("_won")).alias("coverage_ratio"))
+
+
 def quarterly_win_rate_by_office(enriched_df: DataFrame) -> DataFrame:
     won, lost = F.sum("is_won"), F.sum("is_lost")
     return (enriched_df.where(((F.col("is_won") == 1) | (F.col("is_lost") == 1))
@@ -184,6 +254,18 @@ def monthly_closed_won_revenue_job(spark: SparkSession, source_dir: str) -> Data
     return monthly_closed_won_revenue(current(spark, source_dir))
 
 
+def revenue_as_reported_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue_as_reported(cleaned(spark, source_dir, "opportunities"))
+
+
+def stage_velocity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stage_velocity(stage_history(cleaned(spark, source_dir, "opportunities")))
+
+
+def agent_pipeline_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return agent_pipeline_coverage(enriched(spark, source_dir))
+
+
 def quarterly_win_rate_by_office_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return quarterly_win_rate_by_office(enriched(spark, source_dir))
 
@@ -269,3 +351,31 @@ SELECT CAST(date_trunc('month', engage_date) AS DATE) AS engage_month, CAST(COUN
            / 10000.0 AS conversion_rate
 FROM ({CURRENT_OPPORTUNITIES_SQL}) AS c WHERE engage_date IS NOT NULL GROUP BY 1
 """
+
+
+REVENUE_AS_REPORTED_SQL = f"""
+WITH c AS ({CLEAN_OPPORTUNITIES_SQL}),
+dates AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(ingested_at)) + INTERVAL 1 MONTH,
+                                     date_trunc('month', max(ingested_at)) + INTERVAL 1 MONTH,
+                                     INTERVAL 1 MONTH)) AS DATE) AS report_date FROM c),
+known AS (
+  SELECT report_date, c.* FROM dates JOIN c ON c.ingested_at < CAST(report_date AS TIMESTAMP)
+  QUALIFY row_number() OVER (PARTITION BY report_date, opportunity_id ORDER BY extracted_at DESC) = 1)
+SELECT report_date, CAST(date_trunc('month', close_date) AS DATE) AS close_month, count(*) AS won_opportunities,
+       CAST(round(sum(CAST(close_value AS DECIMAL(28,10))), 2) AS DOUBLE) AS closed_won_revenue
+FROM known WHERE deal_stage = 'Won' AND close_date IS NOT NULL GROUP BY 1, 2
+"""
+
+STAGE_VELOCITY_SQL = f"""
+WITH v AS (SELECT DISTINCT opportunity_id, extracted_at, deal_stage FROM ({CLEAN_OPPORTUNITIES_SQL}) AS c),
+h AS (
+  SELECT *, lead(extracted_at) OVER w AS valid_to, last_value(deal_stage) OVER (PARTITION BY opportunity_id
+         ORDER BY extracted_at ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS latest
+  FROM v WINDOW w AS (PARTITION BY opportunity_id ORDER BY extracted_at)),
+d AS (
+  SELECT deal_stage, opportunity_id, sum(epoch_us(valid_to) - epoch_us(extracted_at)) / 86400000000.0 AS days
+  FROM h WHERE latest IS DISTINCT FROM deal_stage GROUP BY 1, 2)
+SELECT s.deal_stage, count(opportunity_id) AS opportunities, median(days) AS median_days
+FROM (VALUES ('Prospecting'), ('Engaging')) AS s(deal_stage) LEFT JOIN d USING (deal_stage) GROUP BY 1
+"""
