@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -26,6 +27,24 @@ from pyspark.sql import functions as F
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 
+#: White space as the pattern has it.
+_SPACES = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+
+
+def encoded(encoding, text: str, longest: int = 100_000) -> np.ndarray:
+    """Tokens of a text, the same as when all of it is matched against the
+    pattern, which can't take very long runs of white space. Those of `longest`
+    characters or more are taken out and merged by themselves: what the pattern
+    does with a run is to leave its last character to a word that follows."""
+    parts, done = [], 0
+    for run in re.finditer(f"{_SPACES}{{{longest},}}", text):
+        end = run.end() - (run.end() < len(text))
+        parts += [encoding.encode_to_numpy(text[done:run.start()], disallowed_special=()),
+                  np.array(encoding._encode_single_piece(text[run.start():end]), np.uint32)]
+        done = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[done:], disallowed_special=())])
+
+
 def load_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and ids from a file of base-64 tokens and ranks."""
     with open(path, "rb") as lines:
@@ -95,7 +114,7 @@ def count_tokens(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
             for text in batch.column("text"):
                 text = text.as_py() or ""
                 data = text.encode()
-                ends = np.cumsum(sizes[encoding.encode_to_numpy(text, disallowed_special=())])
+                ends = np.cumsum(sizes[encoded(encoding, text)])
                 counts.append(allocate(ends, sections(data), len(data), rule) if data else np.zeros(0, np.int64))
             yield pa.record_batch([batch.column("doc_id"), pa.array([int(c.sum()) for c in counts], pa.int64()),
                                    pa.array(counts, pa.list_(pa.int32()))], schema=schema)

@@ -32,7 +32,7 @@ def held_out(doc_id: Column) -> Column:
 def _letters() -> np.ndarray:
     """For every code point: its lower-case letter, or a space if it is no letter."""
     table = np.full(0x110000, 32, np.uint32)
-    for c in range(0x30000):  # letters of later planes are none of today's alphabets
+    for c in range(len(table)):
         if chr(c).isalpha():
             lower = chr(c).lower()
             table[c] = ord(lower) if len(lower) == 1 else c
@@ -84,8 +84,9 @@ def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
 
 
 class Parser:
-    """Automata of several languages in one transition table. Row 0 is the
-    missing state; letters outside every sample have a column of their own."""
+    """Automata of several languages in one table of the transitions that exist,
+    each under the number state * width + letter. State 0 is the missing one;
+    letters outside every sample share a number of their own."""
 
     def __init__(self, samples: dict[str, list[str]]):
         self.languages = sorted(samples)
@@ -94,17 +95,58 @@ class Parser:
         self.width = len(self.alphabet) + 2
         # Texts are joined by a letter no text to parse can hold.
         joined = [np.concatenate([np.r_[self.symbols(t), self.width - 1] for t in ts]) for ts in texts]
-        automata = [suffix_automaton(t.tolist()) for t in joined]
-        starts = np.cumsum([1, *(len(a) for a in automata)])
-        self.next = np.zeros((int(starts[-1]), self.width), np.int32)
-        for begin, moves in zip(starts.tolist(), automata):
-            for state, out in enumerate(moves):
-                for c, to in out.items():
-                    self.next[begin + state, c] = begin + to
-        self.start = starts[:-1].astype(np.int32)
+        keys, targets, starts = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [1]
+        for t in joined:
+            begin, moves = starts[-1], suffix_automaton(t.tolist())
+            count = sum(map(len, moves))
+            keys.append(np.fromiter(((begin + s) * self.width + c for s, out in enumerate(moves) for c in out), np.int64, count))
+            targets.append(np.fromiter((begin + to for out in moves for to in out.values()), np.int32, count))
+            starts.append(begin + len(moves))
+        self.keys, self.targets, self.table = np.concatenate(keys), np.concatenate(targets), None
+        self.start = np.array(starts[:-1], np.int64)
         # A phrase is a place in the sample or else a letter, which keeps tiny samples from looking close.
         self.bits = np.array([math.log2(len(t) + len(self.alphabet)) for t in joined])
 
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"table": None}  # every worker builds its own
+
+    def _slots(self, keys: np.ndarray, bits: int) -> np.ndarray:
+        return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int64)
+
+    def _hashed(self) -> tuple[int, np.ndarray, np.ndarray]:
+        """A hash table of the transitions, at most a quarter full: a key lies in
+        its slot or, if others were there first, in the next free one."""
+        if self.table is None:
+            bits = max(4, int(4 * len(self.keys)).bit_length())
+            stored, to = np.full(1 << bits, -1, np.int64), np.zeros(1 << bits, np.int32)
+            left, slot = np.arange(len(self.keys)), self._slots(self.keys, bits)
+            while len(left):
+                free = stored[slot] < 0
+                stored[slot[free]] = self.keys[left[free]]  # of several keys the last one stays
+                lost = stored[slot] != self.keys[left]
+                to[slot[~lost]] = self.targets[left[~lost]]
+                left, slot = left[lost], (slot[lost] + 1) & ((1 << bits) - 1)
+            self.table = bits, stored, to
+        return self.table
+
+    def moved(self, states: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        """The state each state has after its letter, 0 if there is none."""
+        bits, stored, to = self._hashed()
+        keys = (states * self.width + letters).ravel()
+        slot = self._slots(keys, bits)
+        found = stored[slot]
+        result = np.where(found == keys, to[slot], 0)
+        left = np.flatnonzero((found != keys) & (found >= 0))
+        slot = slot[left]
+        while len(left):
+            slot = (slot + 1) & ((1 << bits) - 1)
+            found = stored[slot]
+            hit = found == keys[left]
+            result[left[hit]] = to[slot[hit]]
+            on = ~hit & (found >= 0)
+            left, slot = left[on], slot[on]
+        return result.reshape(np.broadcast_shapes(states.shape, letters.shape))
+
     def symbols(self, codes: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.alphabet, codes), len(self.alphabet) - 1)
         return np.where(self.alphabet[at] == codes, at, len(self.alphabet))
@@ -121,20 +163,20 @@ class Parser:
         order = np.argsort(-length, kind="stable")  # stretches that end early are cut off the end
         owner, length, begin = owner[order], length[order], begin[order]
         symbols = self.symbols(np.concatenate(texts)) if len(owner) else np.zeros(0, np.int64)
-        table, count = self.next.ravel(), np.ones((len(self.start), len(owner)), np.int32)
+        count = np.ones((len(self.start), len(owner)), np.int32)
         state = np.repeat(self.start[:, None], len(owner), 1)
+        first = self.moved(self.start[:, None], np.arange(self.width))
         active = np.searchsorted(-length, -np.arange(1, STRETCH + 1), "right")
         for step, n in enumerate(active.tolist()):
             if not n:
                 break
             letter = symbols[begin[:n] + step]
-            to = table[state[:, :n] * self.width + letter]
+            to = self.moved(state[:, :n], letter)
             lost = to == 0
             if step:
                 count[:, :n] += lost
-            again = table[self.start[:, None] * self.width + letter]
             # After an unknown letter the state is missing, so the next one starts a phrase.
-            state[:, :n] = np.where(lost, again, to)
+            state[:, :n] = np.where(lost, first[:, letter], to)
         return np.stack([np.bincount(owner, c, len(texts)) for c in count], 1)
 
     def best(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dealbook.llm.rows import row_key
 from dealbook.llm.words import fold_table, split_words, text_blocks
 from dealbook.sources.store import materialize
 
@@ -28,9 +29,9 @@ from dealbook.sources.store import materialize
 TERMS = fold_table(bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]), lower=True)
 
 _SHARD_BYTES = 1 << 22
-_SHARD = pa.schema([("doc_ids", pa.list_(pa.int64())), ("doc_words", pa.list_(pa.int64())),
+_SHARD = pa.schema([("doc_ids", pa.list_(pa.int64())), ("doc_keys", pa.list_(pa.int64())), ("doc_words", pa.list_(pa.int64())),
                     ("terms", pa.binary()), ("counts", pa.binary()), ("places", pa.binary())])
-_HITS = pa.schema([("doc_id", pa.int64()), ("item", pa.int64()), ("start", pa.int64()),
+_HITS = pa.schema([("doc_id", pa.int64()), ("key", pa.int64()), ("item", pa.int64()), ("start", pa.int64()),
                    ("stop", pa.int64()), ("exact", pa.bool_())])
 _NONE = np.iinfo(np.int64).max
 _NO_ID = np.iinfo(np.int64).min
@@ -50,12 +51,13 @@ def build_index(docs: DataFrame, gap: int = 64) -> DataFrame:
                 order = np.argsort(words.hashes, kind="stable")
                 terms, counts = np.unique(words.hashes[order], return_counts=True)
                 yield pa.record_batch([
-                    pa.array([batch.column("doc_id").slice(a, b - a).to_pylist()], pa.list_(pa.int64())),
+                    *[pa.array([batch.column(c).slice(a, b - a).to_pylist()], pa.list_(pa.int64())) for c in ("doc_id", "key")],
                     pa.array([count], pa.list_(pa.int64())), pa.array([terms.tobytes()]),
                     pa.array([counts.astype(np.uint32).tobytes()]),
                     pa.array([places[order].astype(np.uint32).tobytes()])], schema=_SHARD)
-    return materialize(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
-        run, "doc_ids array<bigint>, doc_words array<bigint>, terms binary, counts binary, places binary"))
+    return materialize(docs.select(
+        F.col("doc_id").cast("bigint").alias("doc_id"), row_key(F.col("doc_id"), F.col("text")).alias("key"), "text").mapInArrow(
+        run, "doc_ids array<bigint>, doc_keys array<bigint>, doc_words array<bigint>, terms binary, counts binary, places binary"))
 
 
 class Phrases:
@@ -133,7 +135,7 @@ def _search(phrases, slop: int, gap: int):
                 terms, counts, places = (
                     np.frombuffer(batch.column(c)[r].as_py(), kind)
                     for c, kind in (("terms", np.uint64), ("counts", np.uint32), ("places", np.uint32)))
-                ids = batch.column("doc_ids")[r].values
+                ids, keys = batch.column("doc_ids")[r].values, batch.column("doc_keys")[r].values
                 size = batch.column("doc_words")[r].values.to_numpy()
                 origin = np.cumsum(size) - size + gap * np.arange(1, len(size) + 1)
                 found = list(_positions(query, terms, counts.astype(np.int64), places.astype(np.int64), slop))
@@ -150,7 +152,7 @@ def _search(phrases, slop: int, gap: int):
                 new = np.flatnonzero(new)
                 if len(new):
                     yield pa.record_batch([
-                        ids.take(pa.array(doc[new])), pa.array(item[new]),
+                        ids.take(pa.array(doc[new])), keys.take(pa.array(doc[new])), pa.array(item[new]),
                         pa.array(np.maximum(start[new] - origin[doc[new]], 0)),
                         pa.array(np.minimum(np.maximum.reduceat(stop, new) - origin[doc[new]], size[doc[new]])),
                         pa.array(exact[new])], schema=_HITS)
@@ -162,9 +164,10 @@ def find_phrases(index: DataFrame, items: DataFrame, window: int = 10, slop: int
     """Find every window of `window` consecutive words of the items (item, an
     integer, and text) in the indexed documents.
 
-    Returns doc_id, item, start and stop (word places of a matched stretch in
-    the document) and exact, false where words stood up to `slop` places off.
-    About `block_bytes` of item text are searched for at a time."""
+    Returns doc_id, key (see `row_key`), item, start and stop (word places of a
+    matched stretch in the document) and exact, false where words stood up to
+    `slop` places off. About `block_bytes` of item text are searched for at a time;
+    what is found is stored before the next block is read."""
     if window + 2 * slop >= gap:
         raise ValueError("window and slop must fit in the gap between documents")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -174,32 +177,33 @@ def find_phrases(index: DataFrame, items: DataFrame, window: int = 10, slop: int
     for k in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == k).select("item", "text").collect()
         phrases = sc.broadcast(Phrases([tuple(r) for r in block], window))
-        found.append(index.mapInArrow(_search(phrases, slop, gap),
-                                      "doc_id bigint, item bigint, start bigint, stop bigint, exact boolean"))
+        found.append(materialize(index.mapInArrow(
+            _search(phrases, slop, gap), "doc_id bigint, key bigint, item bigint, start bigint, stop bigint, exact boolean")))
+        phrases.destroy()
     return reduce(DataFrame.unionByName, found)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """Per document, how much of it stands in the benchmark: doc_id, n_words,
-    n_hit (words inside any occurrence of a benchmark window), items (sorted
+    """Per document, how much of it stands in the benchmark: doc_id, key (see
+    `row_key`), n_words, n_hit (words inside any occurrence of a benchmark window), items (sorted
     ids, as text, of the items found in it). A null or empty text has no words.
     Items without an id still mark words but are not listed."""
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text")
     # Rows that repeat an item are searched for once.
     items = items.where(F.col("text").isNotNull()).distinct().withColumn("item", F.coalesce("item_id", F.lit(int(_NO_ID))))
     index = build_index(docs)
-    hits = materialize(find_phrases(index, items, window))
-    before = Window.partitionBy("doc_id").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
+    hits = find_phrases(index, items, window)
+    before = Window.partitionBy("key").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
     reached = F.greatest("start", F.coalesce(F.max("stop").over(before), F.lit(0)))
-    words = (hits.groupBy("doc_id", "start").agg(F.max("stop").alias("stop"))
-             .select("doc_id", F.greatest(F.col("stop") - reached, F.lit(0)).alias("new"))
-             .groupBy("doc_id").agg(F.sum("new").alias("n_hit")))
-    named = (hits.where(F.col("item") != int(_NO_ID)).select("doc_id", F.col("item").cast("string").alias("item")).distinct()
-             .groupBy("doc_id").agg(F.array_sort(F.collect_list("item")).alias("items")))
-    sizes = (index.select(F.explode(F.arrays_zip("doc_ids", "doc_words")).alias("d"))
-             .select(F.col("d.doc_ids").alias("doc_id"), F.col("d.doc_words").alias("n_words")))
-    return (sizes.join(words, "doc_id", "left").join(named, "doc_id", "left")
-            .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+    words = (hits.groupBy("key", "start").agg(F.max("stop").alias("stop"))
+             .select("key", F.greatest(F.col("stop") - reached, F.lit(0)).alias("new"))
+             .groupBy("key").agg(F.sum("new").alias("n_hit")))
+    named = (hits.where(F.col("item") != int(_NO_ID)).select("key", F.col("item").cast("string").alias("item")).distinct()
+             .groupBy("key").agg(F.array_sort(F.collect_list("item")).alias("items")))
+    sizes = (index.select(F.explode(F.arrays_zip("doc_ids", "doc_keys", "doc_words")).alias("d"))
+             .select(F.col("d.doc_ids").alias("doc_id"), F.col("d.doc_keys").alias("key"), F.col("d.doc_words").alias("n_words")))
+    return (sizes.join(words, "key", "left").join(named, "key", "left")
+            .select("doc_id", "key", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))
 
 

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealbook.llm.rows import packed
+from dealbook.llm.rows import packed, row_key
 from dealbook.llm.words import gram_hashes, split_words, text_blocks
 from dealbook.sources.store import materialize
 
@@ -212,14 +212,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lengthened. Returns one row per input row: doc_id, text
     (the kept words joined by a space), n_words, n_removed and `others`, a
     struct of the remaining columns. A null or empty text gives an empty text
-    and zeros; a repeated row is another copy of its document. Without `rejoin`,
-    a text that loses no word stays as it was given."""
+    and zeros; a repeated row is another copy of its document, as are a text
+    without id and another text under the same id. Without `rejoin`, a text that
+    loses no word stays as it was given."""
     if window < PREFIX_WORDS:
         raise ValueError(f"window must be at least {PREFIX_WORDS} words")
-    docs = packed(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("bigint"))
+    # The steps below know a document by its key; its id waits among the other columns.
+    docs = packed(docs, id_col, text_col).select(
+        row_key(F.col("doc_id"), F.col("text")).alias("doc_id"), "text",
+        F.struct(F.col("doc_id").cast("bigint").alias("id"), "others").alias("others"))
     prefixes = materialize(docs.select("doc_id", "text").mapInArrow(
         _prefixes(window), "doc_id bigint, place int, prefix bigint"))
-    seen = prefixes.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Written first, the counts don't fix how the join is dealt out, and Spark can split a very common prefix.
+    seen = materialize(prefixes.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     shared = materialize(prefixes.join(seen, "prefix").select("doc_id", "place", "n"))
     groups = max(1, math.ceil(shared.count() / group_rows))
 
@@ -241,8 +246,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     joined = docs.join(cuts, "doc_id", "left")
     others = joined.schema["others"].dataType.simpleString()
     return joined.mapInArrow(lambda batches: _remove(batches, rejoin),
-                             f"doc_id bigint, text string, n_words bigint, "
-                             f"n_removed bigint, others {others}")
+                             f"doc_id bigint, text string, n_words bigint, n_removed bigint, others {others}").select(
+        F.col("others.id").alias("doc_id"), "text", "n_words", "n_removed", F.col("others.others").alias("others"))
 
 
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:

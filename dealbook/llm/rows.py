@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def row_key(doc_id: Column, text: Column) -> Column:
+    """A number that tells documents apart by id and text. It is never null, so
+    rows without an id, and different texts under one id, join with themselves
+    alone; only rows equal in both share it."""
+    return F.xxhash64(doc_id.cast("bigint"), text)
+
+
 def packed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Columns doc_id, text and `others`, a struct of every other column under
     its own name, which can therefore never clash with an operator's columns."""

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealbook.llm.rows import row_key
 from dealbook.llm.tiles import in_chunk_pairs, join_labels, spread
 from dealbook.llm.words import WHITE_SPACE, fold_table, text_blocks
 from dealbook.operators.graph import connected_components
@@ -53,16 +54,17 @@ def fingerprint(text: bytes, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """doc_id and fingerprint (as a signed 64-bit integer) of each document."""
+    """doc_id, key and fingerprint (as a signed 64-bit integer) of each document."""
     def run(batches):
         for batch in batches:
             values = [fingerprint(data[bounds[i]:bounds[i + 1]], shingle)
                       for _, _, data, bounds in text_blocks(batch.column("text"))
                       for i in range(len(bounds) - 1)]
-            yield pa.record_batch([batch.column("doc_id"),
+            yield pa.record_batch([batch.column("doc_id"), batch.column("key"),
                                    pa.array(np.array(values, np.uint64).view(np.int64))],
-                                  names=["doc_id", "fingerprint"])
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, fingerprint bigint")
+                                  names=["doc_id", "key", "fingerprint"])
+    return docs.select("doc_id", row_key(F.col("doc_id"), F.col("text")).alias("key"), "text").mapInArrow(
+        run, "doc_id bigint, key bigint, fingerprint bigint")
 
 
 def close_pairs(keys: np.ndarray, prints: np.ndarray, radius: int):
@@ -103,7 +105,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     shingle: int = 3, radius: int = 3, task_rows: int = 50_000) -> DataFrame:
     """Group documents whose fingerprints link, directly or through others.
 
-    Returns one row per input row: doc_id, fingerprint (signed 64-bit) and
+    Returns one row per input row: doc_id, key (see `row_key`), fingerprint
+    (signed 64-bit), component, a fingerprint that names the group, and
     component_id, the smallest doc_id of the group, null if none of its
     documents has one. Null and empty texts share
     the fingerprint zero and link with each other. `task_rows` bounds the
@@ -128,8 +131,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = connected_components(links, distinct.select(F.col("fingerprint").alias("node")))
     groups = materialize(distinct.join(groups, F.col("fingerprint") == F.col("node")).drop("node"))
     names = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = groups.join(names, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = groups.join(names, "component").select("fingerprint", "component", "component_id")
+    return prints.join(named, "fingerprint").select("doc_id", "key", "fingerprint", "component", "component_id")
 
 
 def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from dealbook.sources.store import materialize
 
+_PART = 1000
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -47,9 +49,11 @@ def _grams(urls: DataFrame, order: int, *keep: str) -> DataFrame:
     """One row per character of each url: the character after its context of
     `order` characters, the beginning padded with line feeds."""
     text = F.concat(F.lit("\n" * order), F.col("url"))
-    places = F.sequence(F.lit(1), F.length("url"))
-    return (urls.where(F.length("url") > 0)
-            .select(*keep, F.explode(F.transform(places, lambda i: F.substring(text, i, order + 1))).alias("gram")))
+    # To find its i-th character a string is read from the start, so long ones are cut first.
+    parts = F.transform(F.sequence(F.lit(1), F.length("url"), F.lit(_PART)), lambda i: F.substring(text, i, _PART + order))
+    grams = F.flatten(F.transform(parts, lambda part: F.transform(
+        F.sequence(F.lit(1), F.length(part) - order), lambda i: F.substring(part, i, order + 1))))
+    return urls.where(F.length("url") > 0).select(*keep, F.explode(grams).alias("gram"))
 
 
 def log_ratios(labelled: DataFrame, wanted: DataFrame, order: int = 4) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dealbook.sources.store import workspace_dir
+from dealbook.sources.store import materialize, workspace_dir
 
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _MARK = re.compile(rb"WARC/1\.|\x1f\x8b\x08")
@@ -60,17 +60,20 @@ def _members(records: pd.Series) -> pd.Series:
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url",
                    payload_col: str = "html", date: str = "1970-01-01T00:00:00Z",
                    records_per_file: int = 1_000) -> None:
-    """Write one record per page into a new folder. A null payload is empty. A
+    """Write one record per page into a new folder. A null payload is empty. A page
+    without id gets a record whose id names none; it may revisit another's payload. A
     null url is left out of the record; white space and control characters in
     one are percent-encoded. `date` stands for the unknown time of capture."""
     pages = pages.select(F.col(id_col).cast("bigint").alias("page_id"), F.col(url_col).alias("url"),
                          F.coalesce(F.col(payload_col), F.lit("")).alias("payload"))
     pages = pages.withColumn("digest", sha1_base32(F.col("payload")))
-    firsts = (pages.groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
-              .where("n > 1").drop("n"))
+    # Written first, so that Spark knows their size: few repeated digests go to the
+    # pages, and with many it can split a very common one.
+    firsts = materialize(pages.groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
+                         .where("n > 1").drop("n"))
     pages = pages.join(firsts, "digest", "left").withColumn(
-        "revisit", F.coalesce(F.col("first") != F.col("page_id"), F.lit(False)))
-    url = F.col("url")
+        "revisit", F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("page_id")))
+    url, nothing = F.col("url"), F.lit("")
     for c in [*range(33), 127]:
         url = F.replace(url, F.lit(chr(c)), F.lit(f"%{c:02X}"))
 
@@ -79,11 +82,10 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"),
                     field("Content-Length", F.octet_length("payload").cast("string")), F.lit("\r\n"))
     block = F.concat(http, F.when(F.col("revisit"), "").otherwise(F.col("payload")))
-    nothing = F.lit("")
     record = F.concat(
         F.lit("WARC/1.1\r\n"),
         F.when(F.col("revisit"), field("WARC-Type", "revisit")).otherwise(field("WARC-Type", "response")),
-        field("WARC-Record-ID", "<urn:page:", F.col("page_id").cast("string"), ">"),
+        field("WARC-Record-ID", "<urn:page:", F.coalesce(F.col("page_id").cast("string"), nothing), ">"),
         field("WARC-Date", date),
         F.coalesce(field("WARC-Target-URI", url), nothing),
         field("WARC-Payload-Digest", "sha1:", F.col("digest")),
@@ -227,7 +229,7 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     write_archives(spark.read.parquet(f"{source_dir}/pages.parquet"), path)
 
     def page(column: str) -> Column:
-        return F.regexp_extract(column, "<urn:page:(-?[0-9]+)>", 1).cast("bigint")
+        return F.regexp_extract(column, "<urn:page:(-?[0-9]+)>", 1).try_cast("bigint")
     return read_archives(spark, path, payloads=False).where("record_type != 'gap'").select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page("refers_to").alias("refers_to"))

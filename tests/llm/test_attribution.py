@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from dealbook.llm.attribution import _encoding, allocate, count_tokens, lines_of, load_ranks
+from dealbook.llm.attribution import _encoding, allocate, count_tokens, encoded, lines_of, load_ranks
 
 TEXTS = [None, "", "\n", "one line", "First.\n\nThird\n", "\n\n\n  spaced\t\nünï 漢字\n🎉", "a\r\nb", "word " * 40_000,
          "x\n" * 3_000]
@@ -33,6 +33,15 @@ def test_allocation_rules(rule):
         assert allocate(ends, starts, size, rule).tolist() == expected
 
 
+def test_long_runs_of_white_space(ranks):
+    encoding, _ = _encoding(ranks)
+    rng = random.Random(9)
+    for _ in range(500):
+        text = "".join(rng.choices([" ", "  ", "\n", "\t\r", "\u3000", "a", "don't", "5", "!", "é\x1c"], k=rng.randrange(40)))
+        assert encoded(encoding, text, 3).tolist() == encoding.encode_ordinary(text)
+    assert len(encoded(encoding, "a" + " " * 2_000_000 + "b")) == 2_000_001
+
+
 def test_documents(spark, ranks):
     rows = [(i, t, 1) for i, t in enumerate(TEXTS)] + [(3, TEXTS[3], 1)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_tokens int")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import random
 
 from pyspark.sql import functions as F
@@ -80,3 +81,13 @@ def test_nothing_learnt_and_empty_table(spark):
     parser = train(docs)
     assert identify(docs, parser).first().lang_pred == "und"
     assert identify(docs.limit(0), parser).collect() == []
+
+
+def test_large_alphabets_stay_small():
+    rng = random.Random(7)
+    letters = [chr(c) for c in range(0x4E00, 0x4E00 + 3000)] + [chr(0x30000 + i) for i in range(100)]
+    texts = ["".join(rng.choices(letters, k=5000)) for _ in range(40)]
+    parser = Parser({"han": texts, "abc": ["some plain words"]})
+    assert len(pickle.dumps(parser)) + sum(x.nbytes for x in parser._hashed()[1:]) < 100 << 20
+    assert parser.best([texts[7][100:200], "plain", "12"])[0] == ["han", "abc", "und"]
+    assert parser.best([chr(0x30000)])[0] != ["und"]

@@ -67,6 +67,16 @@ def test_blocks_and_proximity(spark):
     assert sorted((r.doc_id, r.exact) for r in near) == [(1, True), (2, False)]
 
 
+def test_documents_without_id_or_with_one_id_for_two_texts(spark):
+    texts = [(None, "a b c d"), (None, "x y"), (1, "a b c d e a b c"), (1, "q r s"), (None, None), (1, "q r s")]
+    items = [(5, "a b c"), (6, "r s")]
+    got = contamination(spark.createDataFrame(texts, "doc_id bigint, text string"),
+                        spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    found = plain({i: t for i, (_, t) in enumerate(texts)}, items, 10)
+    assert sorted((str(r.doc_id), r.n_words, r.n_hit, r["items"]) for r in got) == sorted(
+        (str(d), *found[i]) for i, (d, _) in enumerate(texts))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id bigint, text string")
     items = spark.createDataFrame([(1, "some text")], "item_id bigint, text string")

@@ -48,6 +48,19 @@ def test_every_stage_takes_effect(spark):
     assert set(pieces) == set(clean) and pieces[1].restored
 
 
+def test_no_document_is_lost_for_its_id(spark):
+    rng = random.Random(12)
+    texts = [" ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(80)) for _ in range(60)]
+    rows = [(None if i % 3 else i // 9, t, None, None, 1) for i, t in enumerate(texts)]
+    rows += [(None, texts[0], None, None, 1), (None, texts[1], None, None, 1), (None, texts[1], None, None, 1)]
+    folder = f"{workspace_dir(spark)}/{uuid.uuid4().hex}"
+    spark.createDataFrame([], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs = spark.createDataFrame(rows, COLUMNS)
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeats, corpus_pipeline.drop_contaminated):
+        docs = corpus_pipeline.materialize(stage(spark, docs, folder))
+        assert sorted((str(r.doc_id), r.text) for r in docs.collect()) == sorted((str(r[0]), r[1]) for r in rows[:60])
+
+
 def test_empty_documents(spark):
     folder = f"{workspace_dir(spark)}/{uuid.uuid4().hex}"
     spark.createDataFrame([], COLUMNS).write.parquet(f"{folder}/documents.parquet")

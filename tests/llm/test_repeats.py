@@ -70,6 +70,16 @@ def test_repeated_row_is_a_copy(spark):
     assert got == [(1, 50), (1, 50), (2, 0), (2, 0)]
 
 
+def test_documents_without_id_or_with_one_id_for_two_texts(spark):
+    words = [str(i) for i in range(200)]
+    texts = [(None, " ".join(words[:60])), (None, "z " + " ".join(words[10:50])), (1, " ".join(words[100:150])),
+             (1, " ".join(words[90:140]) + " end"), (1, "short"), (None, None), (2, " ".join(words[150:190]))]
+    got = remove_repeats(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    plain = brute({i: t for i, (_, t) in enumerate(texts)}, 35)
+    assert sorted((str(r.doc_id), r.text, r.n_words, r.n_removed) for r in got) == sorted(
+        (str(d), *plain[i]) for i, (d, _) in enumerate(texts))
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
 

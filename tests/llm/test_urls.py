@@ -67,5 +67,12 @@ def test_ratio_and_verdict_of_unruled_urls(spark):
         assert math.isclose(got[i].ratio, plain_ratio(u, labelled), rel_tol=1e-9, abs_tol=1e-9)
 
 
+def test_long_url(spark):
+    long = "http://a.org/" + "abcé\U0001f600" * 200_000
+    pages = spark.createDataFrame([(1, "http://a.org/x"), (2, "http://a.com/de/"), (3, long.replace("org", "net"))],
+                                  "page_id bigint, url string")
+    assert {r.page_id: r.ratio is not None for r in judge(pages, RULES).collect()} == {1: True, 2: True, 3: True}
+
+
 def test_empty_table(spark):
     assert judge(spark.createDataFrame([], "page_id bigint, url string"), RULES).collect() == []

@@ -38,6 +38,16 @@ def test_pages_come_back(spark):
         first.setdefault(payload, i)
 
 
+def test_pages_without_id(spark):
+    rows = [(None, None, "same", "x"), (3, None, "same", "x"), (2, None, "same", "x"), (None, None, "own", "x"),
+            (None, None, "own", "x"), (4, None, "one", "x"), (4, None, "one", "x")]
+    got = read_archives(spark, written(spark, rows)).collect()
+    assert sorted((r.record_id, r.record_type, str(r.refers_to)) for r in got) == [
+        ("<urn:page:2>", "response", "None"), ("<urn:page:3>", "revisit", "<urn:page:2>"),
+        ("<urn:page:4>", "response", "None"), ("<urn:page:4>", "response", "None"),
+        ("<urn:page:>", "response", "None"), ("<urn:page:>", "response", "None"), ("<urn:page:>", "revisit", "<urn:page:2>")]
+
+
 def test_empty_table(spark):
     assert read_archives(spark, written(spark, [])).collect() == []
 
