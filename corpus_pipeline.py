@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealbook.llm import phrases, pieces, quality, repeats, simhash
-from dealbook.llm.rows import unpacked
+from dealbook.llm.rows import row_key, unpacked
 from dealbook.sources.store import materialize
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    dropped = ids.select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The documents whose key is not among those found."""
+    dropped = found.select(F.col("key").alias("_dropped")).distinct()
+    return docs.join(dropped, row_key(F.col("doc_id"), F.col("text")) == F.col("_dropped"), "left_anti")
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,10 +31,13 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group, once if
-    its row is repeated."""
-    groups = simhash.near_duplicates(docs)
-    return _without(docs, groups.where("doc_id != component_id")).dropDuplicates(["doc_id"])
+    """Keep one document of each SimHash group: that with the smallest id, or
+    any if none has one, and once if its row is repeated."""
+    groups = materialize(simhash.near_duplicates(docs).select("doc_id", "key", "component"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"]
+    kept = groups.groupBy("component").agg(first.alias("kept"))
+    rest = _without(docs, groups.join(kept, "component").where("key != kept"))
+    return rest.withColumn("_key", row_key(F.col("doc_id"), F.col("text"))).dropDuplicates(["_key"]).drop("_key")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
