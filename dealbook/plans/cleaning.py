@@ -163,15 +163,19 @@ def clean_sales_teams_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 _SQL_WS = (r"[\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
            r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
-_SQL_TOKENS = ", ".join("'" + t + "'" for t in (
+SQL_NULL_TOKENS = ", ".join("'" + t + "'" for t in (
     "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan",
     "#N/A", "#N/A N/A", "#NA", "<NA>", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"))
 _SQL_DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 
+def sql_stripped(col: str) -> str:
+    return f"regexp_replace(CAST({col} AS VARCHAR), '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')"
+
+
 def _sql_text(col: str) -> str:
-    s = f"regexp_replace(CAST({col} AS VARCHAR), '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')"
-    return f"(CASE WHEN {s} = '' OR {s} IN ({_SQL_TOKENS}) THEN NULL ELSE {s} END)"
+    s = sql_stripped(col)
+    return f"(CASE WHEN {s} = '' OR {s} IN ({SQL_NULL_TOKENS}) THEN NULL ELSE {s} END)"
 
 
 def _sql_double(col: str) -> str:

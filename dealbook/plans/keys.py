@@ -206,3 +206,35 @@ LEFT JOIN {_sql_repair('product', CLEAN_PRODUCTS_SQL)} AS p USING (product)
 LEFT JOIN {_sql_repair('account', CLEAN_ACCOUNTS_SQL)} AS k USING (account)
 WINDOW r AS (PARTITION BY opportunity_id)
 """
+
+_SQL_DIMENSION_KEYS = f"""(
+  SELECT 'product' AS key_column, 'products' AS dimension, product AS key_value FROM ({CLEAN_PRODUCTS_SQL}) AS p
+  UNION ALL SELECT 'sales_agent', 'sales_teams', sales_agent FROM ({CLEAN_SALES_TEAMS_SQL}) AS t
+  UNION ALL SELECT 'account', 'accounts', account FROM ({CLEAN_ACCOUNTS_SQL}) AS a)"""
+_SQL_FOLD = r"regexp_replace(lower({}), '[^\p{{L}}\p{{Nd}}]', '', 'g')"
+
+ORPHAN_KEY_CANDIDATES_SQL = f"""
+SELECT DISTINCT o.key_column, o.key_value, d.key_value AS candidate_value, o.opportunity_rows
+FROM ({ORPHAN_KEYS_SQL}) AS o JOIN {_SQL_DIMENSION_KEYS} AS d
+  ON o.key_column = d.key_column AND {_SQL_FOLD.format("o.key_value")} = {_SQL_FOLD.format("d.key_value")}
+"""
+
+JOIN_FANOUT_REPORT_SQL = f"""
+WITH c AS ({CURRENT_OPPORTUNITIES_SQL}),
+r AS (SELECT key_column, dimension, key_value, COUNT(*) AS dimension_rows FROM {_SQL_DIMENSION_KEYS} AS d
+      WHERE key_value IS NOT NULL GROUP BY ALL HAVING COUNT(*) > 1),
+n AS (SELECT r.*, (SELECT COUNT(*) FROM c WHERE CASE r.key_column WHEN 'product' THEN c.product
+                   WHEN 'account' THEN c.account ELSE c.sales_agent END = r.key_value) AS opportunity_rows FROM r)
+SELECT dimension, key_value, dimension_rows, opportunity_rows, opportunity_rows * (dimension_rows - 1) AS extra_enriched_rows
+FROM n
+"""
+
+AGENTS_WITHOUT_DEALS_SQL = f"""
+SELECT sales_agent, CASE WHEN COUNT(DISTINCT COALESCE(manager, chr(1))) = 1 THEN min(manager) END AS manager,
+       CASE WHEN COUNT(DISTINCT COALESCE(regional_office, chr(1))) = 1 THEN min(regional_office) END AS regional_office,
+       COUNT(*) AS roster_rows
+FROM ({CLEAN_SALES_TEAMS_SQL}) AS t
+WHERE sales_agent IS NOT NULL AND sales_agent NOT IN (
+  SELECT sales_agent FROM ({CURRENT_OPPORTUNITIES_SQL}) AS c WHERE sales_agent IS NOT NULL)
+GROUP BY sales_agent
+"""

@@ -19,13 +19,15 @@ from dealbook.operators.profile import distinct_values, profile_tables
 from dealbook.plans.cleaning import (
     CLEAN_COLUMNS,
     CLEAN_OPPORTUNITIES_SQL,
+    SQL_NULL_TOKENS,
     TEXT_COLUMNS,
     cleaned,
     cleaning_expressions,
     normalize_columns,
+    sql_stripped,
 )
-from dealbook.plans.snapshot import current
-from dealbook.sources.tables import RAW_TABLES, read_raw, read_stored
+from dealbook.plans.snapshot import CURRENT_OPPORTUNITIES_SQL, current
+from dealbook.sources.tables import RAW_SCHEMAS, RAW_TABLES, read_raw, read_stored
 
 CLEANED_TABLES = ("opportunities", "accounts", "sales_teams", "products")
 
@@ -246,3 +248,19 @@ SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS ingest_day, CAST(COUNT(*) A
        MAX((epoch_us(ingested_at) - epoch_us(extracted_at)) / 3600000000.0) AS max_delay_hours
 FROM opportunities GROUP BY 1
 """
+
+PREVIEW_ROWS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY opportunity_id) AS INTEGER) AS position, *
+FROM ({CURRENT_OPPORTUNITIES_SQL}) AS c ORDER BY opportunity_id LIMIT 5
+"""
+
+
+def _sql_tokens(table: str, column: str) -> str:
+    value = sql_stripped(column)
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, {value} AS token, COUNT(*) AS occurrences "
+            f"FROM {table} WHERE {value} IN ('', {SQL_NULL_TOKENS}) GROUP BY 3")
+
+
+NULL_TOKEN_USAGE_SQL = "\nUNION ALL ".join(
+    _sql_tokens(table, field.name) for table in ("opportunities", "accounts", "sales_teams", "products")
+    for field in RAW_SCHEMAS[table] if field.dataType.simpleString() == "string")

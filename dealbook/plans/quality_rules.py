@@ -361,3 +361,20 @@ SELECT table_name, severity, CAST(COUNT(*) AS BIGINT) AS rules,
        CAST(SUM(failed_count) AS BIGINT) AS failed_rows
 FROM ({DATA_QUALITY_SUMMARY_SQL}) AS s GROUP BY table_name, severity
 """
+
+
+DAILY_QUALITY_TREND_SQL = f"""
+WITH o AS (SELECT *, COUNT(*) OVER (PARTITION BY opportunity_id) AS copies FROM ({CLEAN_OPPORTUNITIES_SQL}) AS c),
+f AS (
+  SELECT CAST(extracted_at AS DATE) AS extract_day, [
+    copies > 1, COALESCE(deal_stage NOT IN ('Prospecting', 'Engaging', 'Won', 'Lost'), true),
+    product NOT IN (SELECT product FROM ({CLEAN_PRODUCTS_SQL}) AS p WHERE product IS NOT NULL),
+    sales_agent NOT IN (SELECT sales_agent FROM ({CLEAN_SALES_TEAMS_SQL}) AS t WHERE sales_agent IS NOT NULL),
+    account NOT IN (SELECT account FROM ({CLEAN_ACCOUNTS_SQL}) AS a WHERE account IS NOT NULL), account IS NULL,
+    deal_stage IN ('Engaging', 'Won', 'Lost') AND engage_date IS NULL, deal_stage = 'Won' AND close_date IS NULL,
+    deal_stage = 'Lost' AND close_date IS NULL, deal_stage = 'Won' AND COALESCE(close_value <= 0, true),
+    close_date < engage_date] AS fails FROM o)
+SELECT extract_day, 'R' || rule AS rule_id, COUNT(*) AS rows, COUNT(*) FILTER (fails[rule]) AS failed_rows,
+       CAST((COUNT(*) FILTER (fails[rule]) * 20000 + COUNT(*)) // (2 * COUNT(*)) AS DOUBLE) / 10000 AS failure_rate
+FROM f, range(1, 12) AS r(rule) GROUP BY 1, 2
+"""

@@ -408,3 +408,31 @@ FROM (SELECT account,
       FROM ({CURRENT_OPPORTUNITIES_SQL}) AS c WHERE account IS NOT NULL GROUP BY account) AS a
 ORDER BY rev DESC, account LIMIT 10
 """
+
+_SQL_ESTIMATED = "CAST(round(SUM(CAST(estimated_opportunity_value AS DECIMAL(38,10))), 2) AS DOUBLE)"
+
+
+def _sql_mean(value: str) -> str:
+    """Mean of amounts in whole cents, rounded half up."""
+    cents = f"SUM(CAST({value} * 100 AS HUGEINT))"
+    return f"CAST(({cents} * 2 + COUNT({value})) // (2 * COUNT({value})) AS DOUBLE) / 100"
+
+
+STAGE_ANALYSIS_SQL = f"""
+SELECT deal_stage, COUNT(*) AS opportunities,
+       {_sql_ratio("COUNT(*)", "SUM(COUNT(*)) OVER ()", 10000)} AS share_of_rows, {_SQL_ESTIMATED} AS estimated_value,
+       {_sql_mean("estimated_opportunity_value")} AS avg_estimated_value
+FROM ({ENRICHED_OPPORTUNITIES_SQL}) AS e GROUP BY deal_stage
+"""
+DEAL_SIZE_SUMMARY_SQL = f"""
+SELECT {_SQL_ESTIMATED} AS total_pipeline_value, COUNT(won_value) AS won_deals_with_value,
+       {_sql_mean("won_value")} AS average_deal_size
+FROM (SELECT *, CASE WHEN is_won = 1 THEN close_value END AS won_value FROM ({ENRICHED_OPPORTUNITIES_SQL}) AS e) AS e
+"""
+REPORT_RECONCILIATION_SQL = "\nUNION ALL ".join(f"""
+SELECT '{m}' AS measure, CAST(x.{m} AS DOUBLE) AS executive_value, a.total AS agent_sum, p.total AS product_sum,
+       abs(a.total - x.{m}) <= a.slack AND abs(p.total - x.{m}) <= p.slack AS agrees
+FROM ({EXECUTIVE_SUMMARY_SQL}) AS x, {", ".join(f"""
+     (SELECT CAST(SUM(COALESCE({m}, 0)) AS DOUBLE) AS total, {0.005 if m == "closed_won_revenue" else 0} * COUNT(*) AS slack
+      FROM ({sql}) AS r) AS {name}""" for name, sql in (("a", SALES_PERFORMANCE_SQL), ("p", PRODUCT_PERFORMANCE_SQL)))}
+""" for m in RECONCILED)

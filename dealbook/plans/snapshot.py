@@ -70,3 +70,17 @@ CURRENT_OPPORTUNITIES_SQL = f"""
 SELECT * FROM ({CLEAN_OPPORTUNITIES_SQL}) AS cleaned
 QUALIFY row_number() OVER (PARTITION BY opportunity_id ORDER BY extracted_at DESC, ingested_at) = 1
 """
+
+OPPORTUNITY_STAGE_HISTORY_SQL = f"""
+SELECT opportunity_id, CAST(row_number() OVER w AS INTEGER) AS version, extracted_at AS valid_from,
+       lead(extracted_at) OVER w AS valid_to, lead(extracted_at) OVER w IS NULL AS is_current,
+       deal_stage, sales_agent, account, close_value
+FROM (SELECT DISTINCT * EXCLUDE (ingested_at) FROM ({CLEAN_OPPORTUNITIES_SQL}) AS c) AS c
+WINDOW w AS (PARTITION BY opportunity_id ORDER BY extracted_at)
+"""
+STAGE_TRANSITIONS_SQL = f"""
+WITH h AS ({OPPORTUNITY_STAGE_HISTORY_SQL})
+SELECT a.deal_stage AS from_stage, b.deal_stage AS to_stage, COUNT(*) AS transitions,
+       COUNT(DISTINCT a.opportunity_id) AS opportunities
+FROM h AS a JOIN h AS b ON a.opportunity_id = b.opportunity_id AND b.version = a.version + 1 GROUP BY 1, 2
+"""

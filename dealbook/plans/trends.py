@@ -18,7 +18,13 @@ from dealbook.functions.dates import MICROS_PER_DAY, month_start, quarter_start,
 from dealbook.functions.numeric import money_parts, money_total, money_value, ratio_half_up
 from dealbook.operators.median import group_medians
 from dealbook.plans.cleaning import CLEAN_OPPORTUNITIES_SQL, cleaned
-from dealbook.plans.reports import OPEN_STAGES, enriched, sales_performance
+from dealbook.plans.reports import (
+    ENRICHED_OPPORTUNITIES_SQL,
+    OPEN_STAGES,
+    SALES_PERFORMANCE_SQL,
+    enriched,
+    sales_performance,
+)
 from dealbook.plans.snapshot import CURRENT_OPPORTUNITIES_SQL, current, stage_history
 
 
@@ -379,3 +385,37 @@ d AS (
 SELECT s.deal_stage, count(opportunity_id) AS opportunities, median(days) AS median_days
 FROM (VALUES ('Prospecting'), ('Engaging')) AS s(deal_stage) LEFT JOIN d USING (deal_stage) GROUP BY 1
 """
+
+
+_SQL_WON_DAYS = f"""(SELECT * FROM ({CURRENT_OPPORTUNITIES_SQL}) AS c
+  WHERE deal_stage = 'Won' AND close_date IS NOT NULL AND close_value IS NOT NULL)"""
+
+RUNNING_REVENUE_BY_AGENT_SQL = f"""
+SELECT sales_agent, close_date, CAST(round(day, 2) AS DOUBLE) AS day_revenue,
+       CAST(round(SUM(day) OVER (PARTITION BY sales_agent ORDER BY close_date), 2) AS DOUBLE) AS cumulative_revenue
+FROM (SELECT sales_agent, close_date, SUM(CAST(close_value AS DECIMAL(28,10))) AS day
+      FROM {_SQL_WON_DAYS} AS w GROUP BY 1, 2) AS d
+"""
+
+ROLLING_WON_REVENUE_30D_SQL = f"""
+WITH w AS {_SQL_WON_DAYS}
+SELECT d.close_date, COUNT(*) AS won_opportunities_30d,
+       CAST(round(SUM(CAST(close_value AS DECIMAL(28,10))), 2) AS DOUBLE) AS revenue_30d
+FROM (SELECT DISTINCT close_date FROM w) AS d JOIN w ON w.close_date BETWEEN d.close_date - 29 AND d.close_date
+GROUP BY 1
+"""
+
+AGENT_RANK_IN_OFFICE_SQL = f"""
+WITH p AS ({SALES_PERFORMANCE_SQL})
+SELECT regional_office, sales_agent, manager, closed_won_revenue,
+       CAST(1 + (SELECT COUNT(*) FROM p AS q WHERE q.regional_office IS NOT DISTINCT FROM p.regional_office
+                 AND q.closed_won_revenue > COALESCE(p.closed_won_revenue, '-inf'::DOUBLE)) AS INTEGER) AS office_rank
+FROM p
+"""
+
+QUARTERLY_WIN_RATE_BY_OFFICE_SQL = f"""
+SELECT regional_office, CAST(date_trunc('quarter', close_date) AS DATE) AS close_quarter,
+       SUM(is_won) AS won_opportunities, SUM(is_lost) AS lost_opportunities,
+       CAST((SUM(is_won) * 20000 + COUNT(*)) // (2 * COUNT(*)) AS DOUBLE) / 10000 AS win_rate
+FROM ({ENRICHED_OPPORTUNITIES_SQL}) AS e WHERE is_won + is_lost = 1 AND close_date IS NOT NULL GROUP BY 1, 2
+"""

@@ -30,6 +30,21 @@ PAIRS = {
     "engage_cohort_conversion": (trends.ENGAGE_COHORT_CONVERSION_SQL, trends.engage_cohort_conversion_job),
     "data_quality_summary": (quality_rules.DATA_QUALITY_SUMMARY_SQL, quality_rules.data_quality_summary_job),
     "data_quality_monitor": (quality_rules.DATA_QUALITY_MONITOR_SQL, quality_rules.data_quality_monitor_job),
+    "daily_quality_trend": (quality_rules.DAILY_QUALITY_TREND_SQL, quality_rules.daily_quality_trend_job),
+    "stage_analysis": (reports.STAGE_ANALYSIS_SQL, reports.stage_analysis_job),
+    "deal_size_summary": (reports.DEAL_SIZE_SUMMARY_SQL, reports.deal_size_summary_job),
+    "report_reconciliation": (reports.REPORT_RECONCILIATION_SQL, reports.report_reconciliation_job),
+    "running_revenue_by_agent": (trends.RUNNING_REVENUE_BY_AGENT_SQL, trends.running_revenue_by_agent_job),
+    "rolling_won_revenue_30d": (trends.ROLLING_WON_REVENUE_30D_SQL, trends.rolling_won_revenue_30d_job),
+    "agent_rank_in_office": (trends.AGENT_RANK_IN_OFFICE_SQL, trends.agent_rank_in_office_job),
+    "quarterly_win_rate_by_office": (trends.QUARTERLY_WIN_RATE_BY_OFFICE_SQL, trends.quarterly_win_rate_by_office_job),
+    "opportunity_stage_history": (snapshot.OPPORTUNITY_STAGE_HISTORY_SQL, snapshot.opportunity_stage_history_job),
+    "stage_transitions": (snapshot.STAGE_TRANSITIONS_SQL, snapshot.stage_transitions_job),
+    "orphan_key_candidates": (keys.ORPHAN_KEY_CANDIDATES_SQL, keys.orphan_key_candidates_job),
+    "join_fanout_report": (keys.JOIN_FANOUT_REPORT_SQL, keys.join_fanout_report_job),
+    "agents_without_deals": (keys.AGENTS_WITHOUT_DEALS_SQL, keys.agents_without_deals_job),
+    "preview_rows": (profiling.PREVIEW_ROWS_SQL, profiling.preview_rows_job),
+    "null_token_usage": (profiling.NULL_TOKEN_USAGE_SQL, profiling.null_token_usage_job),
     "quality_trust_indicators": (quality_rules.QUALITY_TRUST_INDICATORS_SQL,
                                  quality_rules.quality_trust_indicators_job),
 }

@@ -172,3 +172,19 @@ def test_coverage_and_revenue_shares(spark, sf001):
         assert r.revenue_share is None if r.group_revenue == 0 else r.revenue_share == pytest.approx(r.account_revenue / r.group_revenue)
         total[r.ultimate_parent] += r.account_revenue
     assert set(total) == set(groups) and all(total[g] == pytest.approx(v) for g, v in groups.items())
+
+
+def test_very_large_amounts_are_in_every_total(spark):
+    rows = [(*version(i, "Won", v, "2025-01-01", "2025-01-01")[:3], "A", *version(i, "Won", v, "2025-01-01", "2025-01-01")[4:])
+            for i, v in (("a", 1e29), ("b", 5.0), ("c", None))]
+    deals = spark.createDataFrame(rows, OPPORTUNITIES)
+    none = spark.createDataFrame([], "account string, sector string, revenue double, employees bigint, office_location string, "
+                                     "sales_agent string, manager string, regional_office string, product string, "
+                                     "series string, sales_price double")
+    full = reports.enrich(deals, none, none, none)
+    assert tuple(reports.stage_analysis(full).first())[3:] == (1e29, 5e28)
+    assert tuple(reports.deal_size_summary(full).first()) == (1e29, 2, 5e28)
+    assert trends.running_revenue_by_agent(deals).first().cumulative_revenue == 1e29
+    assert trends.rolling_won_revenue_30d(deals).first().revenue_30d == 1e29
+    parents = spark.createDataFrame([("A", "A")], "account string, ultimate_parent string")
+    assert hierarchy.group_revenue_rollup(parents, deals).first().closed_won_revenue == 1e29
