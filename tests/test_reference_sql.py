@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from conftest import as_multiset, duckdb_over
 
-from dealbook.plans import cleaning, keys, profiling, quality_rules, reports, snapshot, trends
+from dealbook.plans import cleaning, keys, outcomes, profiling, quality_rules, reports, snapshot, trends
 
 PAIRS = {
     "clean_opportunities": (cleaning.CLEAN_OPPORTUNITIES_SQL, lambda s, d: cleaning.cleaned(s, d, "opportunities")),
@@ -45,6 +45,8 @@ PAIRS = {
     "agents_without_deals": (keys.AGENTS_WITHOUT_DEALS_SQL, keys.agents_without_deals_job),
     "preview_rows": (profiling.PREVIEW_ROWS_SQL, profiling.preview_rows_job),
     "null_token_usage": (profiling.NULL_TOKEN_USAGE_SQL, profiling.null_token_usage_job),
+    "deal_history_features": (outcomes.DEAL_HISTORY_FEATURES_SQL, outcomes.deal_history_features_job),
+    "deal_outcome_curve": (outcomes.DEAL_OUTCOME_CURVE_SQL, outcomes.deal_outcome_curve_job),
     "quality_trust_indicators": (quality_rules.QUALITY_TRUST_INDICATORS_SQL,
                                  quality_rules.quality_trust_indicators_job),
 }
