@@ -28,7 +28,7 @@ from dealbook.sources.store import materialize
 #: Words are runs of letters, digits and non-ASCII characters, A-Z lower-cased.
 TERMS = fold_table(bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]), lower=True)
 
-_SHARD_BYTES = 1 << 22
+_SHARD_BYTES = 1 << 20
 _SHARD = pa.schema([("doc_ids", pa.list_(pa.int64())), ("doc_keys", pa.list_(pa.int64())), ("doc_words", pa.list_(pa.int64())),
                     ("terms", pa.binary()), ("counts", pa.binary()), ("places", pa.binary())])
 _HITS = pa.schema([("doc_id", pa.int64()), ("key", pa.int64()), ("item", pa.int64()), ("start", pa.int64()),

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
