@@ -4,14 +4,15 @@ Every run of `window` consecutive words that also starts somewhere else is a
 repeat, and each word it covers is removed. Repeats are the deep internal
 nodes of the corpus's suffix tree, which is built in parts:
 
-1. A run of `window` words is placed in the tree by the 8-word prefix at its
-   anchor, the 8 words of it with the smallest hash. Equal runs have equal
-   anchors, and runs that follow each other mostly share theirs, so about one
-   word in 14 is an anchor. Prefixes that occur once lead to leaves only and
+1. A run of `window` words is placed in the tree by the prefix at its anchor:
+   of all runs of 8 words in it, the one with the smallest hash. Equal runs have
+   equal anchors, and runs that follow each other mostly share theirs, so about
+   one word in 14 is an anchor. Prefixes that occur once lead to leaves only and
    are dropped.
 2. The remaining suffixes go to groups of a bounded number of passages by
-   their prefix. Prefixes too frequent for that are lengthened to the whole
-   window, where counting them is all that is left to do.
+   their prefix. The runs under a prefix too frequent for that are placed anew by
+   one of twice the length, and so on. A prefix as long as the window is itself a
+   node of that depth, so nothing is left to build below it.
 3. Each group builds its part of the tree by naming suffixes at word depths 1,
    2, 4, ... up to the window; a node of that depth with two leaves or more is
    a repeat.
@@ -22,6 +23,7 @@ Words are compared by 64-bit hashes.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,15 +38,16 @@ PREFIX_WORDS = 8
 _PLACE = np.uint64((1 << 28) - 1)
 
 
-def _anchors(hashes: np.ndarray, first: np.ndarray, window: int):
-    """Start of every window that lies within one text, and its anchor."""
+def _anchors(hashes: np.ndarray, first: np.ndarray, window: int, size: int):
+    """Start of every window that lies within one text, its anchor for prefixes
+    of `size` words, and the hashes of all such prefixes."""
     n = len(hashes) - window + 1
     if n <= 0:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    grams = gram_hashes(hashes, PREFIX_WORDS)
+    grams = gram_hashes(hashes, size)
     # Hash above, place below: the smallest value is the leftmost smallest hash.
     low = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)
-    span, width = window - PREFIX_WORDS + 1, 1
+    span, width = window - size + 1, 1
     while width * 2 <= span:
         low = np.minimum(low[:-width], low[width:])
         width *= 2
@@ -54,47 +57,52 @@ def _anchors(hashes: np.ndarray, first: np.ndarray, window: int):
     return starts, (low[starts] & _PLACE).astype(np.int64), grams
 
 
-def _prefixes(window: int):
+def _marked_windows(batches, window: int, size: int):
+    """For each block of texts: ids, words, the windows whose anchor is among the
+    text's `places`, those anchors, and the prefix hashes. Without a column
+    `places`, all windows."""
+    for batch in batches:
+        chosen = "places" in batch.schema.names
+        if chosen:
+            batch = batch.filter(batch.column("places").is_valid())
+        for a, b, data, bounds in text_blocks(batch.column("text")):
+            words = split_words(data, bounds)
+            starts, anchors, grams = _anchors(words.hashes, words.first, window, size)
+            if chosen:
+                places = batch.column("places").slice(a, b - a)
+                marked = np.zeros(len(words.hashes) + 1, bool)
+                marked[np.repeat(words.first[:-1], places.value_lengths().to_numpy(zero_copy_only=False))
+                       + places.flatten().to_numpy()] = True
+                keep = marked[anchors]
+                starts, anchors = starts[keep], anchors[keep]
+            yield batch.column("doc_id").slice(a, b - a), words, starts, anchors, grams
+
+
+def _prefixes(window: int, size: int, before: int):
+    """Prefixes of `size` words at the anchors of all windows that are marked by
+    their anchors for prefixes of `before` words."""
     schema = pa.schema([("doc_id", pa.int64()), ("place", pa.int32()), ("prefix", pa.int64())])
 
     def run(batches):
-        for batch in batches:
-            ids = batch.column("doc_id")
-            for a, b, data, bounds in text_blocks(batch.column("text")):
-                words = split_words(data, bounds)
-                _, anchors, grams = _anchors(words.hashes, words.first, window)
-                anchors = np.unique(anchors)
-                text = np.searchsorted(words.first, anchors, "right") - 1
-                yield pa.record_batch([
-                    ids.slice(a, b - a).take(pa.array(text)),
-                    pa.array((anchors - words.first[text]).astype(np.int32)),
-                    pa.array(grams[anchors].view(np.int64))], schema=schema)
+        for ids, words, starts, anchors, grams in _marked_windows(batches, window, before):
+            if size != before:
+                every, anchors, grams = _anchors(words.hashes, words.first, window, size)
+                anchors = anchors[np.searchsorted(every, starts)]
+            anchors = np.unique(anchors)
+            text = np.searchsorted(words.first, anchors, "right") - 1
+            yield pa.record_batch([
+                ids.take(pa.array(text)), pa.array((anchors - words.first[text]).astype(np.int32)),
+                pa.array(grams[anchors].view(np.int64))], schema=schema)
     return run
 
 
-def _marked_windows(batches, window: int):
-    """For each block of texts with marked anchors: ids, words, the windows
-    whose anchor is marked, those anchors, and the prefix hashes."""
-    for batch in batches:
-        batch = batch.filter(batch.column("places").is_valid())
-        for a, b, data, bounds in text_blocks(batch.column("text")):
-            words = split_words(data, bounds)
-            starts, anchors, grams = _anchors(words.hashes, words.first, window)
-            places = batch.column("places").slice(a, b - a)
-            marked = np.zeros(len(words.hashes) + 1, bool)
-            marked[np.repeat(words.first[:-1], places.value_lengths().to_numpy(zero_copy_only=False))
-                   + places.flatten().to_numpy()] = True
-            keep = marked[anchors]
-            yield batch.column("doc_id").slice(a, b - a), words, starts[keep], anchors[keep], grams
-
-
-def _passages(window: int, groups: int):
+def _passages(window: int, size: int, groups: int):
     """One row per run of neighbouring windows with one anchor: its words."""
     schema = pa.schema([("part", pa.int32()), ("doc_id", pa.int64()), ("start", pa.int32()),
                         ("windows", pa.int32()), ("passage", pa.binary())])
 
     def run(batches):
-        for ids, words, starts, anchors, grams in _marked_windows(batches, window):
+        for ids, words, starts, anchors, grams in _marked_windows(batches, window, size):
             if not len(starts):
                 continue
             new = np.flatnonzero(np.r_[True, (np.diff(anchors) != 0) | (np.diff(starts) != 1)])
@@ -111,18 +119,6 @@ def _passages(window: int, groups: int):
     return run
 
 
-def _whole_windows(window: int):
-    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("words", pa.int64())])
-
-    def run(batches):
-        for ids, words, starts, _, _ in _marked_windows(batches, window):
-            text = np.searchsorted(words.first, starts, "right") - 1
-            yield pa.record_batch([
-                ids.take(pa.array(text)), pa.array((starts - words.first[text]).astype(np.int32)),
-                pa.array(gram_hashes(words.hashes, window)[starts].view(np.int64))], schema=schema)
-    return run
-
-
 def deep_nodes(words: np.ndarray, first: np.ndarray, depth: int) -> np.ndarray:
     """Name the node at word depth `depth` under which each suffix of the texts
     words[first[i]:first[i + 1]] lies; -1 for a suffix that is alone there or
@@ -202,6 +198,37 @@ def _remove(batches, rejoin: bool):
                               names=["doc_id", "text", "n_words", "n_removed", "others"])
 
 
+def _repeats(docs: DataFrame, window: int, group_rows: int) -> DataFrame:
+    """Spans of words that repeat, by doc_id: start and stop."""
+    found, marked, before, size = [], docs.select("doc_id", "text"), PREFIX_WORDS, PREFIX_WORDS
+    while True:
+        prefixes = materialize(marked.mapInArrow(
+            _prefixes(window, size, before), "doc_id bigint, place int, prefix bigint"))
+        # Written first, the counts don't fix how the join is dealt out, and Spark can split a very common prefix.
+        seen = materialize(prefixes.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+        shared = prefixes.join(seen, "prefix").select("doc_id", "place", "n")
+        if size == window:
+            found.append(shared.select("doc_id", F.col("place").alias("start"), (F.col("place") + window).alias("stop")))
+            break
+        shared = materialize(shared)
+
+        def under(condition: str) -> DataFrame:
+            places = shared.where(condition).groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+            # Left joins throughout: the texts are then shuffled once and read by all.
+            return docs.join(places, "doc_id", "left")
+
+        groups = max(1, math.ceil(shared.where(f"n <= {group_rows}").count() / group_rows))
+        found.append(under(f"n <= {group_rows}")
+                     .mapInArrow(_passages(window, size, groups),
+                                 "part int, doc_id bigint, start int, windows int, passage binary")
+                     .groupBy("part").applyInArrow(_subtree(window), "doc_id bigint, start int, stop int"))
+        if seen.where(f"n > {group_rows}").isEmpty():
+            break
+        marked = under(f"n > {group_rows}").where("places is not null").select("doc_id", "text", "places")
+        before, size = size, 2 * size if 3 * size <= window else window
+    return reduce(DataFrame.unionByName, found)
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    window: int = 35, group_rows: int = 30_000, rejoin: bool = True) -> DataFrame:
     """Remove every word covered by `window` consecutive words that also start
@@ -221,27 +248,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     docs = packed(docs, id_col, text_col).select(
         row_key(F.col("doc_id"), F.col("text")).alias("doc_id"), "text",
         F.struct(F.col("doc_id").cast("bigint").alias("id"), "others").alias("others"))
-    prefixes = materialize(docs.select("doc_id", "text").mapInArrow(
-        _prefixes(window), "doc_id bigint, place int, prefix bigint"))
-    # Written first, the counts don't fix how the join is dealt out, and Spark can split a very common prefix.
-    seen = materialize(prefixes.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
-    shared = materialize(prefixes.join(seen, "prefix").select("doc_id", "place", "n"))
-    groups = max(1, math.ceil(shared.count() / group_rows))
-
-    def marked(condition: str) -> DataFrame:
-        places = shared.where(condition).groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-        # Left joins throughout: the texts are then shuffled once and read by all three.
-        return docs.join(places, "doc_id", "left")
-
-    repeated = (marked(f"n <= {group_rows}")
-                .mapInArrow(_passages(window, groups),
-                            "part int, doc_id bigint, start int, windows int, passage binary")
-                .groupBy("part").applyInArrow(_subtree(window), "doc_id bigint, start int, stop int"))
-    whole = marked(f"n > {group_rows}").mapInArrow(
-        _whole_windows(window), "doc_id bigint, start int, words bigint")
-    often = whole.groupBy("words").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("words")
-    repeated = repeated.unionByName(
-        whole.join(often, "words").select("doc_id", "start", (F.col("start") + window).alias("stop")))
+    repeated = _repeats(docs, window, group_rows)
     cuts = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("cuts"))
     joined = docs.join(cuts, "doc_id", "left")
     others = joined.schema["others"].dataType.simpleString()

@@ -51,13 +51,13 @@ def built_texts() -> dict:
                     506: " ".join(words(30_000)), 507: "the " * 9 + "end"}
 
 
-@pytest.mark.parametrize("group_rows", [30_000, 20])
-def test_matches_brute_force(spark, group_rows):
+@pytest.mark.parametrize("window, group_rows", [(10, 30_000), (10, 20), (27, 10)])
+def test_matches_brute_force(spark, window, group_rows):
     texts = built_texts()
     docs = spark.createDataFrame([(t, k, "x", k) for k, t in texts.items()],
                                  "text string, doc_id bigint, n_words string, cuts int").repartition(3)
-    got = remove_repeats(docs, window=10, group_rows=group_rows)
-    assert {r.doc_id: (r.text, r.n_words, r.n_removed) for r in got.collect()} == brute(texts, 10)
+    got = remove_repeats(docs, window=window, group_rows=group_rows)
+    assert {r.doc_id: (r.text, r.n_words, r.n_removed) for r in got.collect()} == brute(texts, window)
     row = got.where("doc_id = 505").first()
     assert (row.others.n_words, row.others.cuts) == ("x", 505)
 
