@@ -57,43 +57,44 @@ def _anchors(hashes: np.ndarray, first: np.ndarray, window: int, size: int):
     return starts, (low[starts] & _PLACE).astype(np.int64), grams
 
 
+def _prefixes(window: int, size: int, before: int):
+    """Prefixes of `size` words at the anchors of all windows, each with the
+    prefix of `before` words that the same windows have."""
+    schema = pa.schema([("doc_id", pa.int64()), ("place", pa.int32()), ("prefix", pa.int64()), ("shorter", pa.int64())])
+
+    def run(batches):
+        for batch in batches:
+            for a, b, data, bounds in text_blocks(batch.column("text")):
+                words = split_words(data, bounds)
+                _, anchors, grams = _anchors(words.hashes, words.first, window, size)
+                shorter = grams[anchors]
+                if before != size:
+                    _, places, others = _anchors(words.hashes, words.first, window, before)
+                    shorter = others[places]
+                new = np.flatnonzero(np.r_[True, (np.diff(anchors) != 0) | (np.diff(shorter) != 0)][:len(anchors)])
+                anchors, shorter = anchors[new], shorter[new]
+                text = np.searchsorted(words.first, anchors, "right") - 1
+                yield pa.record_batch([
+                    batch.column("doc_id").slice(a, b - a).take(pa.array(text)),
+                    pa.array((anchors - words.first[text]).astype(np.int32)),
+                    pa.array(grams[anchors].view(np.int64)), pa.array(shorter.view(np.int64))], schema=schema)
+    return run
+
+
 def _marked_windows(batches, window: int, size: int):
-    """For each block of texts: ids, words, the windows whose anchor is among the
-    text's `places`, those anchors, and the prefix hashes. Without a column
-    `places`, all windows."""
+    """For each block of texts with marked anchors: ids, words, the windows
+    whose anchor is marked, those anchors, and the prefix hashes."""
     for batch in batches:
-        chosen = "places" in batch.schema.names
-        if chosen:
-            batch = batch.filter(batch.column("places").is_valid())
+        batch = batch.filter(batch.column("places").is_valid())
         for a, b, data, bounds in text_blocks(batch.column("text")):
             words = split_words(data, bounds)
             starts, anchors, grams = _anchors(words.hashes, words.first, window, size)
-            if chosen:
-                places = batch.column("places").slice(a, b - a)
-                marked = np.zeros(len(words.hashes) + 1, bool)
-                marked[np.repeat(words.first[:-1], places.value_lengths().to_numpy(zero_copy_only=False))
-                       + places.flatten().to_numpy()] = True
-                keep = marked[anchors]
-                starts, anchors = starts[keep], anchors[keep]
-            yield batch.column("doc_id").slice(a, b - a), words, starts, anchors, grams
-
-
-def _prefixes(window: int, size: int, before: int):
-    """Prefixes of `size` words at the anchors of all windows that are marked by
-    their anchors for prefixes of `before` words."""
-    schema = pa.schema([("doc_id", pa.int64()), ("place", pa.int32()), ("prefix", pa.int64())])
-
-    def run(batches):
-        for ids, words, starts, anchors, grams in _marked_windows(batches, window, before):
-            if size != before:
-                every, anchors, grams = _anchors(words.hashes, words.first, window, size)
-                anchors = anchors[np.searchsorted(every, starts)]
-            anchors = np.unique(anchors)
-            text = np.searchsorted(words.first, anchors, "right") - 1
-            yield pa.record_batch([
-                ids.take(pa.array(text)), pa.array((anchors - words.first[text]).astype(np.int32)),
-                pa.array(grams[anchors].view(np.int64))], schema=schema)
-    return run
+            places = batch.column("places").slice(a, b - a)
+            marked = np.zeros(len(words.hashes) + 1, bool)
+            marked[np.repeat(words.first[:-1], places.value_lengths().to_numpy(zero_copy_only=False))
+                   + places.flatten().to_numpy()] = True
+            keep = marked[anchors]
+            yield batch.column("doc_id").slice(a, b - a), words, starts[keep], anchors[keep], grams
 
 
 def _passages(window: int, size: int, groups: int):
@@ -200,31 +201,29 @@ def _remove(batches, rejoin: bool):
 
 def _repeats(docs: DataFrame, window: int, group_rows: int) -> DataFrame:
     """Spans of words that repeat, by doc_id: start and stop."""
-    found, marked, before, size = [], docs.select("doc_id", "text"), PREFIX_WORDS, PREFIX_WORDS
+    found, frequent, before, size = [], None, PREFIX_WORDS, PREFIX_WORDS
     while True:
-        prefixes = materialize(marked.mapInArrow(
-            _prefixes(window, size, before), "doc_id bigint, place int, prefix bigint"))
+        prefixes = docs.select("doc_id", "text").mapInArrow(
+            _prefixes(window, size, before), "doc_id bigint, place int, prefix bigint, shorter bigint")
+        if frequent is not None:
+            prefixes = prefixes.join(frequent, "shorter", "left_semi")
+        prefixes = materialize(prefixes.drop("shorter"))
         # Written first, the counts don't fix how the join is dealt out, and Spark can split a very common prefix.
         seen = materialize(prefixes.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
-        shared = prefixes.join(seen, "prefix").select("doc_id", "place", "n")
+        shared = materialize(prefixes.join(seen, "prefix").select("doc_id", "place", "n"))
         if size == window:
             found.append(shared.select("doc_id", F.col("place").alias("start"), (F.col("place") + window).alias("stop")))
             break
-        shared = materialize(shared)
-
-        def under(condition: str) -> DataFrame:
-            places = shared.where(condition).groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-            # Left joins throughout: the texts are then shuffled once and read by all.
-            return docs.join(places, "doc_id", "left")
-
-        groups = max(1, math.ceil(shared.where(f"n <= {group_rows}").count() / group_rows))
-        found.append(under(f"n <= {group_rows}")
-                     .mapInArrow(_passages(window, size, groups),
+        few = shared.where(f"n <= {group_rows}")
+        places = few.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+        # A left join, as for the cuts below: the texts are then shuffled once and read by all.
+        found.append(docs.join(places, "doc_id", "left")
+                     .mapInArrow(_passages(window, size, max(1, math.ceil(few.count() / group_rows))),
                                  "part int, doc_id bigint, start int, windows int, passage binary")
                      .groupBy("part").applyInArrow(_subtree(window), "doc_id bigint, start int, stop int"))
-        if seen.where(f"n > {group_rows}").isEmpty():
+        frequent = materialize(seen.where(f"n > {group_rows}").select(F.col("prefix").alias("shorter")))
+        if frequent.isEmpty():
             break
-        marked = under(f"n > {group_rows}").where("places is not null").select("doc_id", "text", "places")
         before, size = size, 2 * size if 3 * size <= window else window
     return reduce(DataFrame.unionByName, found)
 
