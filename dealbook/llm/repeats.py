@@ -57,27 +57,49 @@ def _anchors(hashes: np.ndarray, first: np.ndarray, window: int, size: int):
     return starts, (low[starts] & _PLACE).astype(np.int64), grams
 
 
-def _prefixes(window: int, size: int, before: int):
-    """Prefixes of `size` words at the anchors of all windows, each with the
-    prefix of `before` words that the same windows have."""
-    schema = pa.schema([("doc_id", pa.int64()), ("place", pa.int32()), ("prefix", pa.int64()), ("shorter", pa.int64())])
+def _prefixes(window: int, size: int):
+    """Prefixes of `size` words at the anchors of all windows."""
+    schema = pa.schema([("doc_id", pa.int64()), ("place", pa.int32()), ("prefix", pa.int64())])
 
     def run(batches):
         for batch in batches:
             for a, b, data, bounds in text_blocks(batch.column("text")):
                 words = split_words(data, bounds)
                 _, anchors, grams = _anchors(words.hashes, words.first, window, size)
-                shorter = grams[anchors]
-                if before != size:
-                    _, places, others = _anchors(words.hashes, words.first, window, before)
-                    shorter = others[places]
-                new = np.flatnonzero(np.r_[True, (np.diff(anchors) != 0) | (np.diff(shorter) != 0)][:len(anchors)])
-                anchors, shorter = anchors[new], shorter[new]
+                anchors = np.unique(anchors)
                 text = np.searchsorted(words.first, anchors, "right") - 1
                 yield pa.record_batch([
                     batch.column("doc_id").slice(a, b - a).take(pa.array(text)),
                     pa.array((anchors - words.first[text]).astype(np.int32)),
-                    pa.array(grams[anchors].view(np.int64)), pa.array(shorter.view(np.int64))], schema=schema)
+                    pa.array(grams[anchors].view(np.int64))], schema=schema)
+    return run
+
+
+def _longer_prefixes(window: int, before: int, size: int):
+    """One row per anchor for prefixes of `before` words: that prefix, and those
+    of `size` words that the same windows have."""
+    longer = pa.struct([("place", pa.int32()), ("prefix", pa.int64())])
+    schema = pa.schema([("doc_id", pa.int64()), ("shorter", pa.int64()), ("longer", pa.list_(longer))])
+
+    def run(batches):
+        for batch in batches:
+            for a, b, data, bounds in text_blocks(batch.column("text")):
+                words = split_words(data, bounds)
+                _, short, short_grams = _anchors(words.hashes, words.first, window, before)
+                _, anchors, grams = _anchors(words.hashes, words.first, window, size)
+                if not len(anchors):
+                    continue
+                new = np.flatnonzero(np.r_[True, (np.diff(anchors) != 0) | (np.diff(short) != 0)])
+                short, anchors = short[new], anchors[new]
+                row = np.flatnonzero(np.r_[True, np.diff(short) != 0])
+                text = np.searchsorted(words.first, anchors, "right") - 1
+                found = pa.StructArray.from_arrays(
+                    [pa.array((anchors - words.first[text]).astype(np.int32)), pa.array(grams[anchors].view(np.int64))],
+                    fields=list(longer))
+                yield pa.record_batch([
+                    batch.column("doc_id").slice(a, b - a).take(pa.array(text[row])),
+                    pa.array(short_grams[short[row]].view(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(np.r_[row, len(short)].astype(np.int32)), found)], schema=schema)
     return run
 
 
@@ -201,13 +223,10 @@ def _remove(batches, rejoin: bool):
 
 def _repeats(docs: DataFrame, window: int, group_rows: int) -> DataFrame:
     """Spans of words that repeat, by doc_id: start and stop."""
-    found, frequent, before, size = [], None, PREFIX_WORDS, PREFIX_WORDS
+    texts, size, found = docs.select("doc_id", "text"), PREFIX_WORDS, []
+    prefixes = texts.mapInArrow(_prefixes(window, size), "doc_id bigint, place int, prefix bigint")
     while True:
-        prefixes = docs.select("doc_id", "text").mapInArrow(
-            _prefixes(window, size, before), "doc_id bigint, place int, prefix bigint, shorter bigint")
-        if frequent is not None:
-            prefixes = prefixes.join(frequent, "shorter", "left_semi")
-        prefixes = materialize(prefixes.drop("shorter"))
+        prefixes = materialize(prefixes)
         # Written first, the counts don't fix how the join is dealt out, and Spark can split a very common prefix.
         seen = materialize(prefixes.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
         shared = materialize(prefixes.join(seen, "prefix").select("doc_id", "place", "n"))
@@ -225,6 +244,9 @@ def _repeats(docs: DataFrame, window: int, group_rows: int) -> DataFrame:
         if frequent.isEmpty():
             break
         before, size = size, 2 * size if 3 * size <= window else window
+        prefixes = (texts.mapInArrow(_longer_prefixes(window, before, size),
+                                     "doc_id bigint, shorter bigint, longer array<struct<place: int, prefix: bigint>>")
+                    .join(frequent, "shorter", "left_semi").select("doc_id", F.inline("longer")))
     return reduce(DataFrame.unionByName, found)
 
 
