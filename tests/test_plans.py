@@ -61,3 +61,12 @@ def test_enrichment_shuffles_the_fact_once(spark, sf001):
     fact_scans = [line for line in plan.splitlines()
                   if line.startswith("Location") and "opportunities.parquet" in line]
     assert len(fact_scans) == 1
+
+
+def test_name_variants_are_dealt_out_and_never_broadcast(spark, sf001):
+    plan = physical_plan(hierarchy.account_duplicate_candidates_job(spark, sf001))
+    on_variants = [line for line in plan.splitlines() if line.startswith("Left keys") and "vh#" in line]
+    assert on_variants and "SortMergeJoin" in plan
+    assert "REPARTITION_BY_NUM" in plan
+    joins = plan.split("\n\n")
+    assert not any("BroadcastHashJoin" in part and "vh#" in part for part in joins)
