@@ -5,6 +5,7 @@ read only the columns they use."""
 from __future__ import annotations
 
 import io
+import re
 from contextlib import redirect_stdout
 
 import pytest
@@ -70,3 +71,14 @@ def test_name_variants_are_dealt_out_and_never_broadcast(spark, sf001):
     assert "REPARTITION_BY_NUM" in plan
     joins = plan.split("\n\n")
     assert not any("BroadcastHashJoin" in part and "vh#" in part for part in joins)
+
+
+def operators(df) -> list[str]:
+    """Operators of the plan, the last to run first."""
+    return re.findall(r"([A-Za-z]+)(?: [A-Za-z]+)* \(\d+\)$", physical_plan(df).split("\n\n")[0], re.M)
+
+
+def test_orphan_keys_are_counted_before_the_dimension_join(spark, sf001):
+    found = operators(keys.orphan_keys_job(spark, sf001))
+    join = next(i for i, name in enumerate(found) if name.endswith("Join"))
+    assert "HashAggregate" in found[join:] and "HashAggregate" not in found[:join]
