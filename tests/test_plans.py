@@ -82,3 +82,9 @@ def test_orphan_keys_are_counted_before_the_dimension_join(spark, sf001):
     found = operators(keys.orphan_keys_job(spark, sf001))
     join = next(i for i, name in enumerate(found) if name.endswith("Join"))
     assert "HashAggregate" in found[join:] and "HashAggregate" not in found[:join]
+
+
+def test_account_sketches_are_made_where_the_agent_is(spark, sf001):
+    found = operators(estimates.approx_distinct_accounts_per_agent_job(spark, sf001))
+    made = found.index("HashAggregate")
+    assert found[made:made + 3] == ["HashAggregate", "HashAggregate", "Exchange"]
