@@ -180,3 +180,12 @@ def test_headers_for_the_same_column_are_an_error(spark, tmp_path):
         str(tmp_path / "products.parquet"))
     with pytest.raises(ColumnCollisionError, match="product"):
         read_raw(spark, str(tmp_path), "products")
+
+
+def test_csv_part_files_hold_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("dealbook.sources.csv.ROWS_PER_FILE", 10)
+    rows = spark.range(35).coalesce(1)
+    assert write_csv(rows, f"{tmp_path}/rows") == 35
+    assert len(list((tmp_path / "rows").glob("*.csv"))) == 4
+    back = read_lines(spark, f"{tmp_path}/rows", rows.schema).collect()
+    assert sorted((r.position, r.id) for r in back) == [(i + 1, i) for i in range(35)]
