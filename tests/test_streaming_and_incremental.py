@@ -136,3 +136,21 @@ def test_small_merge_rewrites_only_its_bucket(spark, sf001, tmp_path):
     assert got.count() == snap.count()
     first_id = one.first().opportunity_id
     assert got.where(F.col("opportunity_id") == first_id).first().deal_stage == "Lost"
+
+
+def test_runs_write_only_the_rows_that_landed(spark, sf001, tmp_path):
+    raw = read_raw(spark, sf001, "opportunities")
+    root = str(tmp_path / "store")
+    got = incremental.upsert_opportunity_extracts(spark, raw, root, period_months=3)
+    assert spark.read.parquet(f"{root}/data").count() <= raw.count()
+    assert as_multiset(got.collect()) == as_multiset(snapshot.current(spark, sf001).collect())
+
+
+def test_buckets_of_many_versions_are_brought_into_one(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "BUCKET_VERSIONS", 3)
+    raw = read_raw(spark, sf001, "opportunities")
+    store = incremental.snapshot_store(spark, str(tmp_path / "store"))
+    for cut in incremental.run_cutoffs(raw, 3):
+        incremental.upsert_run(spark, raw, store, cut)
+        assert all(len(versions) <= 3 for versions in store.layout().values())
+    assert as_multiset(store.current().collect()) == as_multiset(snapshot.current(spark, sf001).collect())
