@@ -10,6 +10,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from dealbook.operators.quality import repeated_key
 from dealbook.plans import estimates, hierarchy, keys, profiling, quality_rules, reports, snapshot, trends
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
@@ -64,6 +65,27 @@ def test_enrichment_shuffles_the_fact_once(spark, sf001):
     assert len(fact_scans) == 1
 
 
+def test_opportunities_meet_large_dimensions_while_narrow(spark, sf001):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = physical_plan(reports.enriched_opportunities_job(spark, sf001))
+    finally:
+        spark.conf.set(threshold, before)
+    shuffled = [part for part in plan.split("\n\n") if "hashpartitioning(account#" in part and "opportunity_id#" in part]
+    assert len(shuffled) == 1
+    assert "manager#" not in shuffled[0] and "series#" not in shuffled[0]
+
+
+def test_only_repeated_keys_are_joined_back(spark):
+    rows = spark.createDataFrame([("a",), ("b",), ("a",), (None,), (None,), ("c",)], "id string")
+    flagged = repeated_key(rows, ["id"], "repeated")
+    assert sorted(map(tuple, flagged.collect()), key=str) == [
+        ("a", True), ("a", True), ("b", False), ("c", False), (None, True), (None, True)]
+    assert re.search(r"Condition : \(_n#\d+L > 1\)", physical_plan(flagged))
+
+
 def test_name_variants_are_dealt_out_and_never_broadcast(spark, sf001):
     plan = physical_plan(hierarchy.account_duplicate_candidates_job(spark, sf001))
     on_variants = [line for line in plan.splitlines() if line.startswith("Left keys") and "vh#" in line]
